@@ -37,3 +37,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder for one run of one job."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet below the work folder and read it back.
+
+    Used for the state of iterative fitters and for inputs they scan many
+    times: the lineage is cut, the data lives on shared storage (so a lost
+    executor loses nothing), and unlike ``checkpoint()`` the input is
+    computed only once.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
