@@ -26,6 +26,12 @@ def stack(column: pd.Series) -> np.ndarray:
     return np.vstack([np.asarray(v, dtype=float) for v in column])
 
 
+def key_schema(df: DataFrame, columns: list[str]) -> str:
+    """DDL of ``columns`` as typed in ``df``, for ``mapInPandas`` output schemas."""
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    return ", ".join(f"`{c}` {types[c]}" for c in columns)
+
+
 def partial_sums(df: DataFrame, key: list[str], terms: list[str],
                  compute: Callable[[pd.DataFrame], dict[str, np.ndarray]],
                  carry: list[str] | None = None) -> DataFrame:
