@@ -63,3 +63,25 @@ def partial_sums(df: DataFrame, key: list[str], terms: list[str],
     aggs = [F.first(c).alias(c) for c in carry]
     aggs += [vector_to_array(Summarizer.sum(array_to_vector(F.col(t)))).alias(t) for t in terms]
     return parts.groupBy(*key).agg(*aggs)
+
+
+# Largest parameter table shipped to every task as a broadcast variable.
+BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+
+
+def broadcast_params(params: DataFrame, key: list[str], columns: list[str]):
+    """Per-dataset parameters as a broadcast ``{key tuple: row dict}``, or None.
+
+    Parameters are a few numbers per dataset, but their total still grows
+    with the number of datasets, so the size is measured first (rows times
+    array lengths) and ``None`` is returned above ``BROADCAST_LIMIT_BYTES``;
+    callers then join the parameters to the rows instead.
+    """
+    sizes = params.select(*[F.coalesce(F.size(c), F.lit(0)) for c in columns])
+    total = sizes.groupBy().sum().first()
+    n_values = sum(v or 0 for v in total) if total is not None else 0
+    if n_values * 8 > BROADCAST_LIMIT_BYTES:
+        return None
+    table = {tuple(r[k] for k in key): {c: r[c] for c in columns}
+             for r in params.select(*key, *columns).collect()}
+    return params.sparkSession.sparkContext.broadcast(table)

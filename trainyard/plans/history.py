@@ -37,11 +37,11 @@ LEFT JOIN t ON t.user_id IS NOT DISTINCT FROM u.user_id
 """
 
 LATEST_MODEL_PER_DATASET_SQL = """
-SELECT user_id, train_dataset, algorithm,
-       arg_max(model_id, (ended_at, model_id)) AS model_id, max(ended_at) AS ended_at,
-       arg_max(model_path, (ended_at, model_id)) AS model_path, count(*) AS n_succeeded
-FROM model_runs WHERE status = 1 AND ended_at IS NOT NULL
-GROUP BY user_id, train_dataset, algorithm
+SELECT user_id, train_dataset, algorithm, model_id, ended_at, model_path, n_succeeded FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, train_dataset, algorithm
+                               ORDER BY ended_at DESC, model_id DESC) AS rn,
+         count(*) OVER (PARTITION BY user_id, train_dataset, algorithm) AS n_succeeded
+  FROM model_runs WHERE status = 1 AND ended_at IS NOT NULL) WHERE rn = 1
 """
 
 ALGORITHM_OUTCOME_COUNTS_SQL = """
@@ -181,21 +181,21 @@ FROM s JOIN model_runs m ON m.model_id = s.model_id AND m.status = 1
 """
 
 MERGE_RUN_OUTCOMES_SQL = """
-WITH o AS (SELECT DISTINCT * FROM run_outcomes),
-w AS (SELECT kind, coalesce(model_id, task_id) AS run_id,
-             arg_max(status, (reported_at, ended_at, status, artifact_path)) AS w_status,
-             arg_max(ended_at, (reported_at, ended_at, status, artifact_path)) AS w_ended,
-             arg_max(artifact_path, (reported_at, ended_at, status, artifact_path)) AS w_path
-      FROM o WHERE (kind = 'model' AND model_id IS NOT NULL)
-                OR (kind = 'task' AND task_id IS NOT NULL)
-      GROUP BY kind, coalesce(model_id, task_id)),
+WITH o AS (SELECT DISTINCT kind, coalesce(model_id, task_id) AS run_id, status, ended_at,
+                  artifact_path, reported_at
+           FROM run_outcomes WHERE (kind = 'model' AND model_id IS NOT NULL)
+                                OR (kind = 'task' AND task_id IS NOT NULL)),
+w AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY kind, run_id ORDER BY reported_at DESC,
+                                     ended_at DESC, status DESC, artifact_path DESC NULLS LAST) AS rn
+        FROM o) WHERE rn = 1),
 r AS (SELECT 'model' AS kind, model_id AS run_id, status, ended_at, model_path AS path
       FROM model_runs
       UNION ALL SELECT 'task', task_id, status, ended_at, result_path FROM task_runs)
 SELECT r.kind, r.run_id,
-       CASE WHEN w.run_id IS NULL THEN r.status ELSE w.w_status END AS status,
-       CASE WHEN w.run_id IS NULL THEN r.ended_at ELSE w.w_ended END AS ended_at,
-       CASE WHEN w.run_id IS NOT NULL AND w.w_status = 1 THEN w.w_path ELSE r.path END AS path
+       CASE WHEN w.run_id IS NULL THEN r.status ELSE w.status END AS status,
+       CASE WHEN w.run_id IS NULL THEN r.ended_at ELSE w.ended_at END AS ended_at,
+       CASE WHEN w.run_id IS NOT NULL AND w.status = 1 THEN w.artifact_path ELSE r.path END AS path
 FROM r LEFT JOIN w ON w.kind = r.kind AND w.run_id = r.run_id
 """
 
