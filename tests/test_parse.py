@@ -20,6 +20,8 @@ CASES = [
     ("+1 .5 -2e3 4E-1", True, 1.0, [0.5, -2000.0, 0.4]),
     ("7", True, 7.0, []),
     ("1 2:5 12:7", False, None, None),
+    ("1 01:4 2:5", True, 1.0, [4.0, 5.0]),
+    ("1 1:4 3:5 2:6", False, None, None),
     ("1 1:abc", False, None, None),
     ("1 2:5 1:7", False, None, None),
     ("1 0:5 1:7", False, None, None),

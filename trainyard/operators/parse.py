@@ -52,7 +52,14 @@ def parse_lines(lines: DataFrame, value: str = "value", has_label: bool = True,
     df = df.select("*", norm.rlike(_DENSE).alias("_dense"),
                    (norm.rlike(_INDEXED) if has_label else F.lit(False)).alias("_indexed"))
     # Indices of more than 9 digits cannot be a position, so they are not cast.
-    indices = F.when(~norm.rlike(" [0-9]{10,}:"),
+    # Indices run 1..n exactly when they rise strictly from 1 and the last is n.
+    # Lines whose first index is not 1 or whose last index is not the token
+    # count (most sparse lines) are rejected without extracting every index.
+    n_tokens = F.size(F.split(norm, " ")) - 1
+    first_idx = F.regexp_extract(norm, r"^[^ ]+ 0*([0-9]{1,9}):", 1)
+    last_idx = F.regexp_extract(norm, r" 0*([0-9]{1,9}):[^ ]*$", 1)
+    may_be_ordered = (first_idx == "1") & (last_idx == n_tokens.cast("string"))
+    indices = F.when(may_be_ordered,
                      F.regexp_extract_all(norm, F.lit(_INDEX_TOKEN), 1).cast("array<int>"))
     df = df.select("*", F.when(F.col("_indexed"), indices).alias("_idx"))
     in_order = F.coalesce(F.col("_idx") == F.sequence(F.lit(1), F.size("_idx")), F.lit(False))
