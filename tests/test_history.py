@@ -105,3 +105,19 @@ def test_stale_runs_use_no_clock(spark, sf0001):
     a = history.stale_queued_runs(spark, sf0001).collect()
     b = history.stale_queued_runs(spark, sf0001).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_task_results_rerun_replaces_own_partition(spark):
+    import tempfile
+
+    from trainyard.plans.datasets import read_task_results, write_task_results
+
+    out = tempfile.mkdtemp(prefix="results-") + "/r"
+    schema = "task_id bigint, chunk int, line_no bigint, value string"
+    first = spark.createDataFrame([(1, 0, 0, "a"), (1, 0, 1, "b"), (2, 0, 0, "c")], schema)
+    write_task_results(first, out)
+    again = spark.createDataFrame([(1, 0, 0, "a2")], schema)
+    write_task_results(again, out)
+    rows = sorted((r.task_id, r.line_no, r.value) for r in read_task_results(spark, out).collect())
+    assert rows == [(1, 0, "a2"), (2, 0, "c")]
+    assert read_task_results(spark, out, task_id=99).count() == 0

@@ -362,12 +362,22 @@ def record_model_submissions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_task_submissions(spark: SparkSession, root: str) -> DataFrame:
-    """Queued task runs for new submissions; writes task_runs with them appended."""
+    """Queued task runs for new submissions.
+
+    Writes task_runs with the new runs appended (ids already present are not
+    added again, so a rerun appends nothing twice) and, beside it, the task
+    submissions that were not recorded because their model is unknown or has
+    not succeeded.
+    """
     models, tasks = _models(spark, root), _tasks(spark, root)
     subs = read_table(spark, root, "submissions")
     new = history.task_runs_from_submissions(subs, models)
     out = new_work_dir(spark, "task-runs")
-    _write(history.append_runs(tasks, new, "task_id"), out)
+    _write(history.append_runs(tasks, new, "task_id"), f"{out}/task_runs")
+    task_subs = subs.where(F.col("kind") == "task")
+    unrecorded = (rejected(task_subs, models, dataset_catalog(read_table(spark, root, "dataset_lines")))
+                  .where(F.col("reason").isin("unknown_model", "model_not_succeeded")))
+    _write(unrecorded, f"{out}/rejected")
     return new
 
 
