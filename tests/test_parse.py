@@ -10,7 +10,7 @@ from trainyard.plans import datasets
 from tests.helpers import duck, same_as_sql
 
 CASES = [
-    # (line, ok, label, x)
+    # Made-up dataset lines for the test: (line, ok, label, x).
     ("1 1:2.5 2:-3", True, 1.0, [2.5, -3.0]),
     ("1 2.5 -3", True, 1.0, [2.5, -3.0]),
     ("0 1:1 2:2 3:3 4:4 5:5 6:6 7:7 8:8 9:9 10:4", True, 0.0,

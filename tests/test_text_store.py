@@ -11,6 +11,8 @@ SCHEMA = "user_id string, split string, name string, chunk int, line_no bigint,
 
 
 def test_round_trip_and_pruning(spark):
+    # Made-up lines for the test: an owner id with leading zeros, a name with a
+    # space, blank and whitespace-only lines, a carriage return, repeats and chunks.
     rows = [("007", "train", "a b.txt", 0, i, v) for i, v in
             enumerate(["1 2 3", "", "  x\r", "1\t2", "dup", "dup"])]
     rows += [("8", "test", "c.txt", c, i, f"{c}-{i}") for c in (0, 1, 2) for i in range(50)]
