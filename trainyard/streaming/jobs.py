@@ -161,37 +161,59 @@ def run_outcome_merge(spark: SparkSession, source: str, models: DataFrame, tasks
                       max_files_per_trigger: int | None = None) -> tuple[str, str]:
     """Keep model and task runs current from a stream of worker reports.
 
-    Each batch stores its own winning report per run (replaced on replay);
-    the winner of a run over all batches so far is the maximum by
+    State is a cumulative table of each run's winning report, one version
+    per micro-batch (``out/winners/batch=N``): the batch's best report per
+    run is merged with the previous version by taking the maximum by
     (reported_at, ended_at, status), which does not depend on batching,
-    order or repeats.  The updated run tables are written per batch to
-    ``out/model_runs/batch=N`` and ``out/task_runs/batch=N``.
+    order or repeats.  A replayed batch rebuilds its own version from the
+    one before it, so nothing is applied twice.  The run tables are then
+    rewritten from the winners (``out/model_runs/batch=N``,
+    ``out/task_runs/batch=N``): Parquet has no in-place update.
     """
     reports = read_stream(spark, source, "run_outcomes", max_files_per_trigger)
+    winners = f"{out}/winners"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The batch's best report per run, with reported_at kept for later batches.
         best = F.max(F.struct("reported_at", "ended_at", "status", "artifact_path"))
         per_run = (batch.where(((F.col("kind") == "model") & F.col("model_id").isNotNull())
                                | ((F.col("kind") == "task") & F.col("task_id").isNotNull()))
-                   .groupBy("kind", F.when(F.col("kind") == "model", F.col("model_id"))
-                            .otherwise(F.col("task_id")).alias("run_id"))
-                   .agg(best.alias("_w"))
+                   .select("kind", F.when(F.col("kind") == "model", F.col("model_id"))
+                           .otherwise(F.col("task_id")).alias("run_id"),
+                           "reported_at", "ended_at", "status", "artifact_path"))
+        earlier = _previous_version(spark, winners, batch_id)
+        if earlier is not None:
+            per_run = per_run.unionByName(earlier)
+        current = (per_run.groupBy("kind", "run_id").agg(best.alias("_w"))
                    .select("kind", "run_id", "_w.reported_at", "_w.ended_at", "_w.status",
                            "_w.artifact_path"))
-        per_run.write.mode("overwrite").parquet(f"{out}/winners/batch={batch_id}")
-        log = spark.read.schema(WINNER_SCHEMA).parquet(f"{out}/winners") \
-            .where(F.col("batch") <= batch_id).drop("batch")
-        current = outcomes_from_winners(log)
-        history.apply_outcomes(models, current, "model").write.mode("overwrite") \
+        current.write.mode("overwrite").parquet(f"{winners}/batch={batch_id}")
+        state = spark.read.schema(WINNER_SCHEMA).parquet(winners) \
+            .where(F.col("batch") == batch_id).drop("batch")
+        applied = outcomes_from_winners(state)
+        history.apply_outcomes(models, applied, "model").write.mode("overwrite") \
             .parquet(f"{out}/model_runs/batch={batch_id}")
-        history.apply_outcomes(tasks, current, "task").write.mode("overwrite") \
+        history.apply_outcomes(tasks, applied, "task").write.mode("overwrite") \
             .parquet(f"{out}/task_runs/batch={batch_id}")
 
     run_available(reports.writeStream.foreachBatch(write), checkpoint, "outcome_merge")
     return f"{out}/model_runs", f"{out}/task_runs"
 
 
+def _previous_version(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """The newest ``batch=N`` version below ``batch_id``, or None before the first."""
+    try:
+        versions = spark.read.schema(WINNER_SCHEMA).parquet(folder)
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            return None
+        raise
+    # Only the partition column is needed to find the newest earlier version.
+    prev = versions.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+    if prev is None:
+        return None
+    return versions.where(F.col("batch") == prev).drop("batch")
+
+
 def outcomes_from_winners(log: DataFrame) -> DataFrame:
     """Winner rows (kind, run_id, ...) back in the shape of run_outcomes."""
     return log.select(
