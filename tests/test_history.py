@@ -18,6 +18,7 @@ JOBS = [
      history.ALGORITHM_OUTCOME_COUNTS_SQL),
     ("run_integrity_issues", history.run_integrity_issues, history.RUN_INTEGRITY_ISSUES_SQL),
     ("orphan_tasks", history.orphan_tasks, history.ORPHAN_TASKS_SQL),
+    ("task_model_mismatches", history.task_model_mismatches, history.task_model_mismatches_sql()),
     ("stale_queued_runs", history.stale_queued_runs, history.STALE_QUEUED_RUNS_SQL),
     ("missing_train_datasets", history.missing_train_datasets,
      history.MISSING_TRAIN_DATASETS_SQL),

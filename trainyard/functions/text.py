@@ -42,11 +42,6 @@ def is_number_text(token) -> Column:
     return col_of(token).rlike(f"^{NUMBER}$")
 
 
-def to_double(token) -> Column:
-    """The double value of a token already checked with ``is_number_text``."""
-    return col_of(token).try_cast("double")
-
-
 def is_finite(x) -> Column:
     x = col_of(x)
     return (F.abs(x) < F.lit(INFINITY)) & ~F.isnan(x)

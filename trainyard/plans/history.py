@@ -229,6 +229,33 @@ WHERE s.kind IN ('model', 'task') AND reason IS NOT NULL
 """
 
 
+def task_model_mismatches_sql() -> str:
+    """DuckDB statement of task_model_mismatches, built on the parse statement."""
+    from trainyard.plans.datasets import PARSE_DENSE_FEATURES_SQL
+
+    return f"""
+WITH p AS ({PARSE_DENSE_FEATURES_SQL}),
+w AS (SELECT user_id, split, name,
+             CASE WHEN min(width) = max(width) THEN min(width) END AS width
+      FROM p WHERE ok GROUP BY user_id, split, name),
+j AS (SELECT t.task_id, t.model_id, t.user_id AS t_user, m.user_id AS m_user,
+             t.algorithm AS t_alg, m.algorithm AS m_alg, t.input_dataset,
+             CASE WHEN t.input_dataset = m.train_dataset THEN 'train' ELSE 'test' END AS t_split,
+             m.train_dataset
+      FROM task_runs t JOIN model_runs m ON m.model_id = t.model_id),
+r AS (SELECT j.task_id, j.model_id,
+             j.t_user IS DISTINCT FROM j.m_user AS user_differs,
+             j.t_alg IS DISTINCT FROM j.m_alg AS algorithm_differs,
+             tw.width AS task_width, mw.width AS model_width
+      FROM j
+      LEFT JOIN w tw ON tw.user_id = j.t_user AND tw.split = j.t_split AND tw.name = j.input_dataset
+      LEFT JOIN w mw ON mw.user_id = j.m_user AND mw.split = 'train' AND mw.name = j.train_dataset)
+SELECT task_id, model_id, user_differs, algorithm_differs, task_width, model_width,
+       coalesce(task_width <> model_width, false) AS width_differs
+FROM r WHERE user_differs OR algorithm_differs OR coalesce(task_width <> model_width, false)
+"""
+
+
 def _models(spark, root):
     return read_table(spark, root, "model_runs")
 
@@ -312,6 +339,45 @@ def user_task_history(spark: SparkSession, root: str) -> DataFrame:
     return reports.task_history_docs(_tasks(spark, root))
 
 
+def mismatches(tasks: DataFrame, models: DataFrame, widths: DataFrame) -> DataFrame:
+    """Tasks whose owner or algorithm differs from their model's, or whose width does.
+
+    A task reads its own owner's file named ``input_dataset``, from the
+    training split when that is the model's training file, else from the
+    test split; the model's width is that of its training file.
+    """
+    t = tasks.alias("t")
+    m = models.select("model_id", F.col("user_id").alias("_m_user"),
+                      F.col("algorithm").alias("_m_alg"), F.col("train_dataset").alias("_m_train"))
+    j = t.join(m, "model_id", "inner").withColumn(
+        "_t_split", F.when(F.col("input_dataset") == F.col("_m_train"), F.lit("train"))
+        .otherwise(F.lit("test")))
+    tw = widths.select(F.col("user_id").alias("_tw_user"), F.col("split").alias("_tw_split"),
+                       F.col("name").alias("_tw_name"), F.col("width").alias("task_width"))
+    mw = widths.where(F.col("split") == "train").select(
+        F.col("user_id").alias("_mw_user"), F.col("name").alias("_mw_name"),
+        F.col("width").alias("model_width"))
+    j = (j.join(tw, (F.col("user_id") == F.col("_tw_user")) & (F.col("_t_split") == F.col("_tw_split"))
+                & (F.col("input_dataset") == F.col("_tw_name")), "left")
+         .join(mw, (F.col("_m_user") == F.col("_mw_user")) & (F.col("_m_train") == F.col("_mw_name")),
+               "left"))
+    out = j.select(
+        "task_id", "model_id",
+        (~F.col("user_id").eqNullSafe(F.col("_m_user"))).alias("user_differs"),
+        (~F.col("algorithm").eqNullSafe(F.col("_m_alg"))).alias("algorithm_differs"),
+        "task_width", "model_width",
+        F.coalesce(F.col("task_width") != F.col("model_width"), F.lit(False)).alias("width_differs"))
+    return out.where(F.col("user_differs") | F.col("algorithm_differs") | F.col("width_differs"))
+
+
+def task_model_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    from trainyard.operators.profiles import dataset_widths
+    from trainyard.sources.tables import read_lines
+
+    return mismatches(_tasks(spark, root), _models(spark, root),
+                      dataset_widths(read_lines(spark, root)))
+
+
 def rejected(submissions: DataFrame, models: DataFrame, catalog: DataFrame) -> DataFrame:
     """Submissions that cannot become runnable runs, with the first reason that applies."""
     from trainyard.functions.runs import is_known_algorithm
