@@ -89,3 +89,28 @@ def test_submissions_recorded_once(spark, odd):
     n_models = history.model_runs_from_submissions(subs).count()
     n_tasks = history.task_runs_from_submissions(subs, models).count()
     assert got.count() == n_models + n_tasks
+
+
+def test_scoring_stream_equals_batch_across_restart(spark, sf0001):
+    from trainyard.operators.kmeans import cluster_rows
+    from trainyard.plans.streams import largest_clean_training_model
+    from trainyard.sources.tables import read_lines
+
+    lines = read_table(spark, sf0001, "dataset_lines")
+    centers = largest_clean_training_model(read_lines(spark, sf0001)).cache()
+    first, second = _halves(lines, "value")
+    work = tempfile.mkdtemp(prefix="stream-score-")
+    land, out, ckpt = (os.path.join(work, d) for d in ("land", "out", "ckpt"))
+    _land(first, land, 0)
+    jobs.run_scoring(spark, land + "/*", centers, out, ckpt)
+    _land(second, land, 1)
+    scored_dir, rejected_dir = jobs.run_scoring(spark, land + "/*", centers, out, ckpt)
+    got = spark.read.parquet(scored_dir).drop("batch")
+    width = len(centers.first()["c0"])
+    parsed = parse_lines(lines).where(F.col("ok") & (F.col("width") == width))
+    c = centers.select(F.lit(1).alias("_k"), "c0", "c1")
+    exp = cluster_rows(parsed.withColumn("_k", F.lit(1)), c, ["_k"])
+    cols = ["user_id", "split", "name", "chunk", "line_no", "cluster"]
+    assert _bag(got, cols) == _bag(exp, cols)
+    rejected = spark.read.parquet(rejected_dir)
+    assert rejected.count() + got.count() == parse_lines(lines).count()
