@@ -10,36 +10,142 @@ from trainyard.session import new_work_dir
 from trainyard.sources import formats
 from trainyard.sources.tables import read_lines, read_table
 
-# DuckDB statement of what parse_dense_features returns, used to test it.
-PARSE_DENSE_FEATURES_SQL = r"""
-WITH n AS (
-  SELECT user_id, split, name, chunk, line_no,
+# DuckDB number syntax, line shapes and the parse of every line (blank lines
+# flagged), shared by the statements below that test the jobs.
+_NUM_SQL = r"[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+PARSED_LINES_CTE = rf"""
+n AS (
+  SELECT user_id, split, name, chunk, line_no, value,
          trim(regexp_replace(value, '[\t\r\n ]+', ' ', 'g')) AS t
   FROM dataset_lines),
 k AS (
-  SELECT *,
-    regexp_full_match(t, '[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?(?: [+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)*') AS dense,
-    regexp_full_match(t, '[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?(?: [0-9]+:[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)+') AS indexed
-  FROM n WHERE t <> ''),
+  SELECT *, t = '' AS blank,
+    regexp_full_match(t, '{_NUM_SQL}(?: {_NUM_SQL})*') AS dense,
+    regexp_full_match(t, '{_NUM_SQL}(?: [0-9]+:{_NUM_SQL})+') AS indexed
+  FROM n),
 v AS (
   SELECT *,
-    CASE WHEN dense THEN t
+    CASE WHEN blank THEN NULL
+         WHEN dense THEN t
          WHEN indexed AND TRY_CAST(regexp_extract_all(t, ' ([0-9]+):', 1) AS INTEGER[])
                           = range(1, len(regexp_extract_all(t, ' ([0-9]+):', 1)) + 1)
          THEN regexp_replace(t, ' [0-9]+:', ' ', 'g') END AS nums_text
   FROM k),
-d AS (
-  SELECT *, CAST(string_split(nums_text, ' ') AS DOUBLE[]) AS nums FROM v),
+d AS (SELECT *, CAST(string_split(nums_text, ' ') AS DOUBLE[]) AS nums FROM v),
 o AS (
-  SELECT *, nums IS NOT NULL AND list_bool_and(list_transform(nums, lambda e: isfinite(e))) AS ok
+  SELECT *,
+    CASE WHEN NOT blank THEN nums IS NOT NULL
+         AND list_bool_and(list_transform(nums, lambda e: isfinite(e))) END AS ok
   FROM d)
+"""
+
+# DuckDB statement of what parse_dense_features returns, used to test it.
+PARSE_DENSE_FEATURES_SQL = f"""
+WITH {PARSED_LINES_CTE}
 SELECT user_id, split, name, chunk, line_no,
        CASE WHEN ok THEN nums[1] END AS label,
        CASE WHEN ok THEN nums[2:] END AS x,
        CASE WHEN ok THEN CAST(len(nums) - 1 AS INTEGER) END AS width,
        ok,
        CASE WHEN NOT ok THEN 'not ok' END AS error
-FROM o
+FROM o WHERE NOT blank
+"""
+
+# DuckDB statement of quarantine_bad_lines, used to test it.
+QUARANTINE_BAD_LINES_SQL = f"""
+WITH {PARSED_LINES_CTE}
+SELECT user_id, split, name, chunk, line_no, value, 'not ok' AS reason
+FROM o WHERE NOT blank AND NOT ok
+"""
+
+# DuckDB statement of dataset_profiles, used to test it.
+DATASET_PROFILES_SQL = f"""
+WITH {PARSED_LINES_CTE}
+SELECT user_id, split, name, count(*) AS n_lines,
+       count(*) FILTER (WHERE blank) AS n_blank,
+       count(*) FILTER (WHERE ok) AS n_ok,
+       count(*) FILTER (WHERE NOT blank AND NOT ok) AS n_bad,
+       count(DISTINCT value) AS n_distinct,
+       CAST(min(len(nums) - 1) FILTER (WHERE ok) AS INTEGER) AS min_width,
+       CAST(max(len(nums) - 1) FILTER (WHERE ok) AS INTEGER) AS max_width,
+       count(*) FILTER (WHERE ok AND nums[1] = 0) AS n_label0,
+       count(*) FILTER (WHERE ok AND nums[1] = 1) AS n_label1
+FROM o GROUP BY user_id, split, name
+"""
+
+# DuckDB statement of the per-dataset line counts kept by the line-count stream.
+LINE_COUNTS_SQL = f"""
+WITH {PARSED_LINES_CTE}
+SELECT user_id, split, name, count(*) AS n_lines,
+       count(*) FILTER (WHERE blank) AS n_blank,
+       count(*) FILTER (WHERE NOT blank AND NOT ok) AS n_bad
+FROM o GROUP BY user_id, split, name
+"""
+
+_TRIMMED_SQL = r"regexp_replace(value, '^[\t\r\n ]+|[\t\r\n ]+$', '', 'g')"
+_PAIR_SQL = rf"^({_NUM_SQL}) *, *({_NUM_SQL})$"
+_RATING_SQL = rf"^([0-9]+)::([0-9]+)::({_NUM_SQL})$"
+
+# DuckDB statement of read_label_feature_pairs, used to test it.
+READ_PAIRS_SQL = f"""
+WITH s AS (SELECT *, {_TRIMMED_SQL} AS s FROM dataset_lines),
+p AS (SELECT user_id, split, name, chunk, line_no,
+             TRY_CAST(regexp_extract(s, '{_PAIR_SQL}', 1) AS DOUBLE) AS label,
+             TRY_CAST(regexp_extract(s, '{_PAIR_SQL}', 2) AS DOUBLE) AS feature
+      FROM s WHERE regexp_matches(s, '{_PAIR_SQL}'))
+SELECT * FROM p WHERE isfinite(label) AND isfinite(feature)
+"""
+
+# DuckDB statement of read_ratings, used to test it.
+READ_RATINGS_SQL = f"""
+WITH s AS (SELECT *, {_TRIMMED_SQL} AS s FROM dataset_lines),
+r AS (SELECT user_id, split, name, chunk, line_no,
+             TRY_CAST(regexp_extract(s, '{_RATING_SQL}', 1) AS INTEGER) AS rater,
+             TRY_CAST(regexp_extract(s, '{_RATING_SQL}', 2) AS INTEGER) AS item,
+             TRY_CAST(regexp_extract(s, '{_RATING_SQL}', 3) AS DOUBLE) AS rating
+      FROM s WHERE regexp_matches(s, '{_RATING_SQL}'))
+SELECT user_id, split, name, chunk, line_no, rater, item, CAST(rating AS FLOAT) AS rating
+FROM r WHERE rater IS NOT NULL AND item IS NOT NULL AND isfinite(rating)
+"""
+
+# DuckDB statement of read_sparse_libsvm, used to test it.
+READ_SPARSE_SQL = rf"""
+WITH n AS (
+  SELECT user_id, split, name, chunk, line_no,
+         trim(regexp_replace(value, '[\t\r\n ]+', ' ', 'g')) AS t
+  FROM dataset_lines),
+s AS (
+  SELECT user_id, split, name, chunk, line_no,
+         TRY_CAST(split_part(t, ' ', 1) AS DOUBLE) AS label,
+         TRY_CAST(regexp_extract_all(t, ' ([0-9]+):', 1) AS INTEGER[]) AS indices,
+         TRY_CAST(regexp_extract_all(t, ':({_NUM_SQL})', 1) AS DOUBLE[]) AS vals
+  FROM n WHERE regexp_full_match(t, '{_NUM_SQL}(?: [0-9]+:{_NUM_SQL})*')),
+f AS (
+  SELECT * FROM s
+  WHERE isfinite(label)
+    AND coalesce(list_bool_and(list_transform(indices, lambda i: i IS NOT NULL AND i > 0)), true)
+    AND indices = list_sort(list_distinct(indices))
+    AND coalesce(list_bool_and(list_transform(vals, lambda e: isfinite(e))), true))
+SELECT user_id, split, name, chunk, line_no, label,
+       CAST(coalesce(max(list_max(indices)) OVER (PARTITION BY user_id, split, name), 0)
+            AS INTEGER) AS size,
+       indices, vals
+FROM f
+"""
+
+# DuckDB statement of train_test_overlap, used to test it.
+TRAIN_TEST_OVERLAP_SQL = r"""
+WITH n AS (SELECT user_id, split, name, trim(regexp_replace(value, '[\t\r\n ]+', ' ', 'g')) AS t
+           FROM dataset_lines),
+tr AS (SELECT DISTINCT user_id, t FROM n WHERE split = 'train' AND t <> ''),
+te AS (SELECT DISTINCT user_id, name FROM dataset_lines WHERE split = 'test'),
+c AS (SELECT n.user_id, n.name, count(*) AS n_lines, count(tr.t) AS n_in_train
+      FROM n LEFT JOIN tr ON tr.user_id = n.user_id AND tr.t = n.t
+      WHERE n.split = 'test' AND n.t <> '' GROUP BY n.user_id, n.name)
+SELECT te.user_id, te.name, coalesce(c.n_lines, 0) AS n_lines,
+       coalesce(c.n_in_train, 0) AS n_in_train,
+       CASE WHEN coalesce(c.n_lines, 0) > 0 THEN c.n_in_train / c.n_lines END AS share
+FROM te LEFT JOIN c ON c.user_id = te.user_id AND c.name = te.name
 """
 
 # DuckDB statement of duplicate_lines_report, used to test it.

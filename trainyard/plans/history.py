@@ -208,6 +208,27 @@ SELECT 'task', task_id FROM task_runs
 WHERE task_id NOT IN (SELECT * FROM dt) AND model_id NOT IN (SELECT * FROM dm)
 """
 
+REFRESH_MODEL_HISTORY_SQL = f"""
+WITH new AS ({RECORD_MODEL_SUBMISSIONS_SQL}),
+r AS (SELECT * FROM model_runs
+      UNION ALL SELECT * FROM new WHERE model_id NOT IN (SELECT model_id FROM model_runs)),
+o AS (SELECT DISTINCT model_id, status, ended_at, artifact_path, reported_at FROM run_outcomes
+      WHERE kind = 'model' AND model_id IS NOT NULL),
+w AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY reported_at DESC,
+                                     ended_at DESC, status DESC, artifact_path DESC NULLS LAST) AS rn
+        FROM o) WHERE rn = 1),
+u AS (SELECT r.model_id, r.user_id, r.algorithm, r.train_dataset, r.comment, r.submitted_at,
+             CASE WHEN w.model_id IS NULL THEN r.ended_at ELSE w.ended_at END AS ended_at,
+             CASE WHEN w.model_id IS NULL THEN r.status ELSE w.status END AS status,
+             r.category,
+             CASE WHEN w.model_id IS NOT NULL AND w.status = 1 THEN w.artifact_path
+                  ELSE r.model_path END AS model_path
+      FROM r LEFT JOIN w ON w.model_id = r.model_id)
+SELECT * FROM u WHERE model_id NOT IN (
+  SELECT model_id FROM delete_requests WHERE kind = 'model' AND model_id IS NOT NULL)
+"""
+
 REJECTED_SUBMISSIONS_SQL = """
 WITH s AS (SELECT DISTINCT * FROM submissions),
 d AS (SELECT DISTINCT user_id, split, name FROM dataset_lines)

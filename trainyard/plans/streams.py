@@ -19,6 +19,22 @@ from trainyard.sources.tables import read_lines, read_table
 from trainyard.streaming import jobs
 
 
+def _record_submissions_sql() -> str:
+    from trainyard.plans.history import (RECORD_MODEL_SUBMISSIONS_SQL,
+                                         RECORD_TASK_SUBMISSIONS_SQL)
+
+    return f"""
+SELECT 'model' AS kind, model_id AS run_id, user_id, train_dataset AS dataset, comment
+FROM ({RECORD_MODEL_SUBMISSIONS_SQL})
+UNION ALL
+SELECT 'task', task_id, user_id, input_dataset, comment FROM ({RECORD_TASK_SUBMISSIONS_SQL})
+"""
+
+
+# DuckDB statement of the runs the submission stream records, used to test it.
+RECORDED_SUBMISSIONS_SQL = _record_submissions_sql()
+
+
 def stream_source(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
