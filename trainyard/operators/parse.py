@@ -45,13 +45,10 @@ def parse_lines(lines: DataFrame, value: str = "value", has_label: bool = True,
     """
     keep = [c for c in lines.columns if c not in ("blank", "label", "x", "width", "ok", "error")]
     df = lines.withColumn("_norm", normalise_ws(value))
-    df = df.withColumn("blank", F.col("_norm") == "")
-    if not keep_blank:
-        df = df.where(~F.col("blank"))
+    df = df.withColumn("_blank", F.col("_norm") == "")
     norm = F.col("_norm")
     df = df.select("*", norm.rlike(_DENSE).alias("_dense"),
                    (norm.rlike(_INDEXED) if has_label else F.lit(False)).alias("_indexed"))
-    # Indices of more than 9 digits cannot be a position, so they are not cast.
     # Indices run 1..n exactly when they rise strictly from 1 and the last is n.
     # Lines whose first index is not 1 or whose last index is not the token
     # count (most sparse lines) are rejected without extracting every index.
@@ -87,13 +84,17 @@ def parse_lines(lines: DataFrame, value: str = "value", has_label: bool = True,
                  .otherwise(F.lit(REASON_RANGE)))
         label = F.lit(None).cast("double")
         x = F.when(ok, nums)
-    not_blank = ~F.col("blank")
-    parsed = F.struct(F.when(not_blank, label).alias("label"),
+    not_blank = ~F.col("_blank")
+    parsed = F.struct(F.col("_blank").alias("blank"),
+                      F.when(not_blank, label).alias("label"),
                       F.when(not_blank, x).alias("x"),
                       F.when(not_blank, ok).alias("ok"),
                       F.when(not_blank, error).alias("error"))
     # The results come out of a generator: Catalyst cannot push a filter on
-    # them (say ``ok``) below it, which would inline every step above into
-    # the filter and evaluate each one many times per row.
-    df = df.select(*keep, "blank", F.inline(F.array(parsed)))
+    # them (``blank``, or a caller's ``ok``) below it, which would inline every
+    # step above into the filter, evaluate each one many times per row, and
+    # run them before the rows are spread over the cluster.
+    df = df.select(*keep, F.inline(F.array(parsed)))
+    if not keep_blank:
+        df = df.where(~F.col("blank"))
     return df.withColumn("width", F.when(F.col("x").isNotNull(), F.size("x")).cast("int"))
