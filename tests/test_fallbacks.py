@@ -61,3 +61,16 @@ def test_tree_binning_paths_agree(prepared, monkeypatch):
     monkeypatch.setattr(partials, "BROADCAST_LIMIT_BYTES", 0)
     slow = sorted(map(tuple, trees.bin_features(lpoints, key, max_bins=4).collect()))
     assert fast == slow
+
+
+def test_fitters_accept_no_datasets(spark):
+    key = ["user_id", "name"]
+    empty_w = spark.createDataFrame([], "user_id string, name string, x array<double>, w double")
+    empty_l = spark.createDataFrame([], "user_id string, name string, x array<double>, "
+                                        "n0 double, n1 double")
+    centers = kmeans.fit_two_means(empty_w, key)
+    assert centers.count() == 0
+    assert gmm.fit_gmm(empty_w, centers, key).count() == 0
+    assert logistic.fit_logistic(empty_l, key).count() == 0
+    splits, leaves = trees.fit_trees(empty_l, key)
+    assert leaves.count() == 0
