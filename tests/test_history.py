@@ -122,3 +122,24 @@ def test_task_results_rerun_replaces_own_partition(spark):
     rows = sorted((r.task_id, r.line_no, r.value) for r in read_task_results(spark, out).collect())
     assert rows == [(1, 0, "a2"), (2, 0, "c")]
     assert read_task_results(spark, out, task_id=99).count() == 0
+
+
+def test_record_outcomes_touches_only_processed_runs(spark):
+    import datetime as dt
+
+    from trainyard.plans.service import record_outcomes
+    from trainyard.schemas import MODEL_RUNS
+
+    # Made-up model runs for the test: one queued, one already finished.
+    t = dt.datetime(2026, 2, 1, 8, 0, 0)
+    runs = spark.createDataFrame(
+        [(1, "7", "KMeans", "a.txt", None, t, None, 0, 0, None),
+         (2, "7", "KMeans", "a.txt", " ", t, t, 1, 0, "store/7/model/2")], MODEL_RUNS)
+    outcome = spark.createDataFrame([(1, 1, "models/KMeans/model_id=1")],
+                                    "model_id bigint, status int, model_path string")
+    done = dt.datetime(2026, 2, 1, 9, 0, 0)
+    rows = {r.model_id: r for r in record_outcomes(runs, outcome, "model_id", "model_path",
+                                                   done).collect()}
+    assert (rows[1].status, rows[1].ended_at, rows[1].model_path) == (
+        1, done, "models/KMeans/model_id=1")
+    assert rows[2] == runs.where("model_id = 2").first()
