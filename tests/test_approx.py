@@ -60,7 +60,7 @@ def test_feature_quartiles(spark, sf0001):
             target = math.ceil(p * n)
             ranks = np.nonzero(v == q)[0] + 1
             assert len(ranks) > 0, "a quartile is a value of the feature"
-            assert np.min(np.abs(ranks - target)) <= max(1, 0.01 * n)
+            assert np.min(np.abs(ranks - target)) <= 0.01 * n
 
 
 def test_random_start_kmeans(spark, sf0001):
