@@ -48,4 +48,5 @@ def result_location(root: str, user_id, task_id) -> Column:
 
 
 def format_time(ts) -> Column:
+    """A time as ``yyyy-MM-dd HH:mm:ss``."""
     return F.date_format(col_of(ts), TIME_FORMAT)

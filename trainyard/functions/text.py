@@ -24,6 +24,7 @@ INFINITY = float("inf")
 
 
 def col_of(c) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -43,6 +44,7 @@ def is_number_text(token) -> Column:
 
 
 def is_finite(x) -> Column:
+    """True for a double that is neither infinite nor NaN."""
     x = col_of(x)
     return (F.abs(x) < F.lit(INFINITY)) & ~F.isnan(x)
 

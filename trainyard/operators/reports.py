@@ -21,6 +21,7 @@ def runs_of_both_kinds(models: DataFrame, tasks: DataFrame) -> DataFrame:
 
 
 def result_provenance(tasks: DataFrame, models: DataFrame) -> DataFrame:
+    """Succeeded tasks with their model's algorithm, training file, status and path."""
     m = models.select("model_id", F.col("algorithm").alias("model_algorithm"),
                       F.col("train_dataset").alias("model_train_dataset"),
                       F.col("status").alias("model_status"), "model_path")
@@ -68,6 +69,7 @@ def latest_models(models: DataFrame) -> DataFrame:
 
 
 def algorithm_outcomes(models: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Run counts by kind and stored algorithm name, per outcome."""
     runs = runs_of_both_kinds(models, tasks)
     s = F.col("status")
     return (runs.groupBy("kind", "algorithm").agg(
@@ -96,6 +98,7 @@ def integrity_issues(models: DataFrame, tasks: DataFrame) -> DataFrame:
 
 
 def orphan_tasks(tasks: DataFrame, models: DataFrame) -> DataFrame:
+    """Tasks whose model is missing or not succeeded, with the problem."""
     m = models.select("model_id", F.col("status").alias("_model_status"), F.lit(True).alias("_has"))
     j = tasks.join(m, "model_id", "left")
     problem = (F.when(F.col("_has").isNull(), F.lit("missing_model"))
@@ -131,6 +134,7 @@ def missing_train(models: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def duration_stats(models: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Durations of finished runs per kind, algorithm and status; negative ones counted apart."""
     runs = runs_of_both_kinds(models, tasks)
     d = F.timestamp_diff("SECOND", F.col("submitted_at"), F.col("ended_at"))
     done = (runs.where(F.col("status").isin(1, 2) & F.col("submitted_at").isNotNull()
@@ -145,6 +149,7 @@ def duration_stats(models: DataFrame, tasks: DataFrame) -> DataFrame:
 
 
 def daily_counts(models: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Runs per submission day, kind and status label."""
     runs = runs_of_both_kinds(models, tasks)
     return (runs.groupBy("kind", F.to_date("submitted_at").alias("day"),
                          status_label("status").alias("status_label"))
@@ -152,6 +157,7 @@ def daily_counts(models: DataFrame, tasks: DataFrame) -> DataFrame:
 
 
 def queue_backlog(models: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Queued models and tasks per user and the oldest queued submission."""
     runs = runs_of_both_kinds(models, tasks).where(F.col("status") == 0)
     return (runs.groupBy("user_id").agg(
         F.count_if(F.col("kind") == "model").alias("queued_models"),
@@ -160,12 +166,14 @@ def queue_backlog(models: DataFrame, tasks: DataFrame) -> DataFrame:
 
 
 def usable_models(models: DataFrame) -> DataFrame:
+    """Succeeded models with whether they need a separate test set."""
     return (models.where(F.col("status") == 1)
             .select("model_id", "user_id", "algorithm",
                     F.coalesce(F.col("category") == 1, F.lit(False)).alias("needs_test_set")))
 
 
 def artifact_paths(models: DataFrame, tasks: DataFrame, root: str = "store") -> DataFrame:
+    """Expected against recorded model and result paths for every run."""
     m = models.select(F.lit("model").alias("kind"), F.col("model_id").alias("run_id"),
                       model_location(root, "user_id", "model_id").alias("expected"),
                       F.col("model_path").alias("recorded"))
@@ -179,6 +187,7 @@ def artifact_paths(models: DataFrame, tasks: DataFrame, root: str = "store") ->
 
 
 def runs_per_user(models: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Model and task runs per non-NULL user."""
     one, zero = F.lit(1), F.lit(0)
     both = (models.select("user_id", one.alias("_m"), zero.alias("_t"))
             .unionByName(tasks.select("user_id", zero.alias("_m"), one.alias("_t")))
@@ -188,6 +197,7 @@ def runs_per_user(models: DataFrame, tasks: DataFrame) -> DataFrame:
 
 
 def lookup_models(models: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Model runs named by model reports (semi join, so unknown ids vanish)."""
     ids = (outcomes.where((F.col("kind") == "model") & F.col("model_id").isNotNull())
            .select("model_id").distinct())
     return (models.join(ids, "model_id", "left_semi")

@@ -203,47 +203,58 @@ def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dataset_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset: line counts (all, blank, parsed, bad, distinct), width range and label balance."""
     return profiles.dataset_profiles(_lines(spark, root))
 
 
 def read_sparse_libsvm(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled sparse LIBSVM lines as 1-based indices and values, with each dataset's width."""
     return formats.read_sparse_libsvm(_lines(spark, root))
 
 
 def read_label_feature_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Headerless ``label,feature`` lines as two doubles; other lines are skipped."""
     return formats.read_label_feature_pairs(_lines(spark, root))
 
 
 def read_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """``user::item::rating`` lines as rater, item and rating; other lines are skipped."""
     return formats.read_ratings(_lines(spark, root))
 
 
 def duplicate_lines_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every exact line text occurring more than once in a dataset, with its count and first position."""
     return profiles.duplicate_lines(_lines(spark, root))
 
 
 def train_test_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """For each test dataset, how many of its lines also occur in the owner's training data."""
     return profiles.train_test_overlap(_lines(spark, root))
 
 
 def dataset_index_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Datasets listed in the index but not stored, and stored datasets the index does not list."""
     return profiles.index_reconciliation(read_table(spark, root, "dataset_files"),
                                          _lines(spark, root))
 
 
 def user_dataset_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Each owner's training and test file names, sorted, as offered for selection."""
     return profiles.dataset_name_lists(read_table(spark, root, "dataset_files"))
 
 
 def approx_distinct_lines(spark: SparkSession, root: str) -> DataFrame:
+    """A HyperLogLog estimate of each dataset's distinct line texts, cheap for the largest datasets."""
     return profiles.approx_distinct_lines(_lines(spark, root))
 
 
 def approx_frequent_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Line texts making up more than 1% of their dataset, with their counts."""
     return profiles.frequent_lines(_lines(spark, root))
 
 
 def approx_feature_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of every feature of each cleanly parsed dataset."""
     return profiles.feature_quartiles(profiles.parsed_positions(_lines(spark, root)))
 
 
@@ -273,6 +284,8 @@ def read_task_results(spark: SparkSession, out: str, task_id: int | None = None)
 
 
 def copy_task_inputs_to_results(spark: SparkSession, root: str) -> DataFrame:
+    """Each queued task's result as the service produces it today: a copy of its training file,
+    written partitioned by task id and read back."""
     out = new_work_dir(spark, "task-copies")
     results = copy_task_inputs(read_table(spark, root, "task_runs"), _lines(spark, root))
     write_task_results(results, out)

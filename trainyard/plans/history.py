@@ -291,72 +291,89 @@ def dataset_catalog(lines: DataFrame) -> DataFrame:
 
 
 def result_provenance(spark: SparkSession, root: str) -> DataFrame:
+    """Each succeeded task's result traced to its model and the model's training data."""
     return reports.result_provenance(_tasks(spark, root), _models(spark, root))
 
 
 def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: stored datasets and lines, model and task runs, and how many succeeded."""
     return reports.user_activity(read_table(spark, root, "dataset_lines"),
                                  _models(spark, root), _tasks(spark, root))
 
 
 def latest_model_per_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """The most recently finished succeeded model per owner, training file and algorithm."""
     return reports.latest_models(_models(spark, root))
 
 
 def algorithm_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Runs by kind and algorithm name as stored, split by outcome, flagging unknown names."""
     return reports.algorithm_outcomes(_models(spark, root), _tasks(spark, root))
 
 
 def run_integrity_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Run rows breaking the history's rules on paths, end times and status codes."""
     return reports.integrity_issues(_models(spark, root), _tasks(spark, root))
 
 
 def orphan_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Task runs whose model is missing or never succeeded."""
     return reports.orphan_tasks(_tasks(spark, root), _models(spark, root))
 
 
 def stale_queued_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs still queued more than a day before the newest submission (no clock is read)."""
     return reports.stale_queued(_models(spark, root), _tasks(spark, root))
 
 
 def missing_train_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Model runs whose training file has no stored lines, with a hint when a near name exists."""
     catalog = dataset_catalog(read_table(spark, root, "dataset_lines"))
     return reports.missing_train(_models(spark, root), catalog)
 
 
 def run_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    """How long finished runs took, by kind, algorithm and outcome."""
     return reports.duration_stats(_models(spark, root), _tasks(spark, root))
 
 
 def daily_run_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Submitted runs per day, kind and status label."""
     return reports.daily_counts(_models(spark, root), _tasks(spark, root))
 
 
 def queue_backlog_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's queued models and tasks and the oldest waiting submission."""
     return reports.queue_backlog(_models(spark, root), _tasks(spark, root))
 
 
 def usable_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Succeeded model runs that tasks may use, flagging those that need a separate test set."""
     return reports.usable_models(_models(spark, root))
 
 
 def artifact_paths(spark: SparkSession, root: str, store_root: str = "store") -> DataFrame:
+    """Where each run's model or result should live under ``store_root``, against what is recorded."""
     return reports.artifact_paths(_models(spark, root), _tasks(spark, root), store_root)
 
 
 def count_runs_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """Model and task runs per user."""
     return reports.runs_per_user(_models(spark, root), _tasks(spark, root))
 
 
 def lookup_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The model runs that worker reports refer to; unknown ids are skipped."""
     return reports.lookup_models(_models(spark, root), read_table(spark, root, "run_outcomes"))
 
 
 def user_model_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's model history document: a count and every run with its labelled status."""
     return reports.model_history_docs(_models(spark, root))
 
 
 def user_task_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's task history document; the dataset is hidden where the category says so."""
     return reports.task_history_docs(_tasks(spark, root))
 
 
@@ -392,6 +409,7 @@ def mismatches(tasks: DataFrame, models: DataFrame, widths: DataFrame) -> DataFr
 
 
 def task_model_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Tasks whose owner, algorithm or dataset width disagrees with their model's."""
     from trainyard.operators.profiles import dataset_widths
     from trainyard.sources.tables import read_lines
 
@@ -431,6 +449,7 @@ def rejected(submissions: DataFrame, models: DataFrame, catalog: DataFrame) -> D
 
 
 def rejected_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Submissions that cannot become runnable runs, with the first reason that applies."""
     catalog = dataset_catalog(read_table(spark, root, "dataset_lines"))
     return rejected(read_table(spark, root, "submissions"), _models(spark, root), catalog)
 

@@ -36,16 +36,19 @@ RECORDED_SUBMISSIONS_SQL = _record_submissions_sql()
 
 
 def stream_source(root: str, name: str) -> str:
+    """The streaming source path of table ``name`` below ``root``."""
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
 def stream_dataset_line_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per-dataset line, blank and bad counts kept up to date as lines land."""
     work = new_work_dir(spark, "line-counts")
     return jobs.run_line_counts(spark, stream_source(root, "dataset_lines"), f"{work}/out",
                                 f"{work}/checkpoint")
 
 
 def stream_quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Unparseable lines diverted to a quarantine table as they land."""
     work = new_work_dir(spark, "quarantine-stream")
     bad, _ = jobs.run_quarantine(spark, stream_source(root, "dataset_lines"), f"{work}/out",
                                  f"{work}/checkpoint")
@@ -67,6 +70,7 @@ def largest_clean_training_model(lines: DataFrame) -> DataFrame:
 
 
 def stream_score_dataset_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Landing lines scored with one fixed 2-means model; rejected lines go to a side output."""
     work = new_work_dir(spark, "score-stream")
     centers = largest_clean_training_model(read_lines(spark, root))
     scored, _ = jobs.run_scoring(spark, stream_source(root, "dataset_lines"), centers,
@@ -78,6 +82,7 @@ def stream_score_dataset_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_merge_run_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Run states kept current from the stream of worker reports."""
     from trainyard.operators.history import run_states
     from trainyard.schemas import MODEL_RUNS, TASK_RUNS
 
@@ -90,6 +95,7 @@ def stream_merge_run_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_record_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Submissions recorded once each as queued runs as they arrive."""
     work = new_work_dir(spark, "submission-stream")
     models = read_table(spark, root, "model_runs")
     out = jobs.run_submission_recorder(spark, stream_source(root, "submissions"), models,

@@ -8,6 +8,7 @@ from trainyard.schemas import TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """The Parquet path of table ``name`` below ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

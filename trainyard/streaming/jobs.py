@@ -78,6 +78,7 @@ def run_line_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
 
 
 def current_line_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The latest counts per dataset written by the line-count stream."""
     schema = ("user_id string, split string, name string, n_lines bigint, n_blank bigint, "
               "n_bad bigint, version bigint, batch bigint")
     rows = spark.read.schema(schema).parquet(out)
@@ -262,6 +263,7 @@ def run_submission_recorder(spark: SparkSession, source: str, models: DataFrame,
 
 
 def recorded_runs(spark: SparkSession, out: str) -> DataFrame:
+    """All runs the submission stream has recorded."""
     from trainyard.schemas import MODEL_RUNS, TASK_RUNS
 
     m = read_batches(spark, f"{out}/model_runs", MODEL_RUNS)
