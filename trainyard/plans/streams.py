@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.operators import kmeans
-from trainyard.plans.models import TRAIN_KEY, clean_training_rows
+from trainyard.plans.models import TRAIN_KEY
 from trainyard.schemas import POSITION_COLUMNS
 from trainyard.session import new_work_dir
 from trainyard.sources.tables import read_lines, read_table
@@ -57,16 +57,33 @@ def stream_quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(bad).drop("batch")
 
 
-def largest_clean_training_model(lines: DataFrame) -> DataFrame:
-    """2-means centres of the largest clean training dataset (ties: smallest owner, name)."""
-    rows, clean = clean_training_rows(lines)
-    sizes = (lines.where(F.col("split") == "train").groupBy(*TRAIN_KEY)
-             .agg(F.count(F.lit(1)).alias("_lines"))
-             .join(clean.select(*TRAIN_KEY), TRAIN_KEY, "left_semi"))
-    pick = sizes.orderBy(F.desc("_lines"), "user_id", "name").limit(1).select(*TRAIN_KEY)
-    chosen = rows.join(pick, TRAIN_KEY, "left_semi")
-    points = kmeans.weighted_points(chosen, TRAIN_KEY)
-    return kmeans.fit_two_means(points, TRAIN_KEY)
+def largest_clean_training_model(lines: DataFrame, batch: int = 8) -> DataFrame:
+    """2-means centres of the largest clean training dataset (ties: smallest owner, name).
+
+    Training datasets are ranked by line count without parsing anything;
+    only the leading candidates, a few at a time, are parsed and checked, so
+    the usual case parses one dataset rather than the whole store.
+    """
+    from trainyard.plans.models import parsed_training_rows, training_datasets
+
+    train = lines.where(F.col("split") == "train")
+    ranked = (train.groupBy(*TRAIN_KEY).agg(F.count(F.lit(1)).alias("_lines"))
+              .orderBy(F.desc("_lines"), "user_id", "name"))
+    offset = 0
+    while True:
+        candidates = ranked.offset(offset).limit(batch).select(*TRAIN_KEY, "_lines")
+        names = candidates.collect()
+        if not names:
+            raise ValueError("no training dataset qualifies for a 2-cluster fit")
+        chosen = lines.join(candidates.select(*TRAIN_KEY), TRAIN_KEY, "left_semi")
+        parsed = parsed_training_rows(chosen)
+        clean = training_datasets(parsed).where(F.col("clusterable")).select(*TRAIN_KEY).collect()
+        clean_keys = {(r.user_id, r.name) for r in clean}
+        best = next(((r.user_id, r.name) for r in names if (r.user_id, r.name) in clean_keys), None)
+        if best is not None:
+            rows = parsed.where((F.col("user_id") == best[0]) & (F.col("name") == best[1]))
+            return kmeans.fit_two_means(kmeans.weighted_points(rows, TRAIN_KEY), TRAIN_KEY)
+        offset += batch
 
 
 def stream_score_dataset_lines(spark: SparkSession, root: str) -> DataFrame:
