@@ -67,3 +67,17 @@ def test_score_queued_tasks(spark, root):
     results = spark.read.parquet(got[100].result_path.replace("file:", ""))
     assert sorted(r.line_no for r in results.collect()) == [0, 1, 2, 4]
     assert {r.prediction for r in results.collect()} <= {0.0, 1.0}
+
+
+def test_rerun_on_new_table_trains_nothing(spark, root):
+    work = tempfile.mkdtemp(prefix="service-out-")
+    first = service.train_queued_models(spark, root, out=f"{work}/first")
+    assert first.count() == 10
+    again_root = f"{work}/tables"
+    spark.read.parquet(f"{root}/dataset_lines.parquet").write.parquet(
+        f"{again_root}/dataset_lines.parquet")
+    updated = spark.read.parquet(f"{work}/first/model_runs")
+    assert updated.where("status = 0").count() == 0
+    assert updated.count() == 11
+    updated.write.parquet(f"{again_root}/model_runs.parquet")
+    assert service.train_queued_models(spark, again_root, out=f"{work}/second").count() == 0

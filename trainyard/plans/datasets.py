@@ -195,9 +195,9 @@ def parse_dense_features(spark: SparkSession, root: str) -> DataFrame:
     return profiles.parsed_positions(_lines(spark, root))
 
 
-def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_bad_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write every unparseable non-blank line to a quarantine table and return it."""
-    out = new_work_dir(spark, "quarantine")
+    out = out or new_work_dir(spark, "quarantine")
     profiles.bad_lines(_lines(spark, root)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
@@ -283,10 +283,11 @@ def read_task_results(spark: SparkSession, out: str, task_id: int | None = None)
     return df
 
 
-def copy_task_inputs_to_results(spark: SparkSession, root: str) -> DataFrame:
+def copy_task_inputs_to_results(spark: SparkSession, root: str,
+                                out: str | None = None) -> DataFrame:
     """Each queued task's result as the service produces it today: a copy of its training file,
     written partitioned by task id and read back."""
-    out = new_work_dir(spark, "task-copies")
+    out = out or new_work_dir(spark, "task-copies")
     results = copy_task_inputs(read_table(spark, root, "task_runs"), _lines(spark, root))
     write_task_results(results, out)
     return read_task_results(spark, out).select("task_id", "chunk", "line_no", "value")

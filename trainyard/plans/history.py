@@ -455,19 +455,24 @@ def rejected_submissions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str) -> None:
+    """Write a new table version; an existing folder is never overwritten.
+
+    Jobs that write take ``out``, the folder for their new table versions
+    (a fresh folder below the work folder when not given).
+    """
     df.write.mode("errorifexists").parquet(path)
 
 
-def record_model_submissions(spark: SparkSession, root: str) -> DataFrame:
+def record_model_submissions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Queued model runs for new submissions; writes model_runs with them appended."""
     models = _models(spark, root)
     new = history.model_runs_from_submissions(read_table(spark, root, "submissions"))
-    out = new_work_dir(spark, "model-runs")
+    out = out or new_work_dir(spark, "model-runs")
     _write(history.append_runs(models, new, "model_id"), out)
     return new
 
 
-def record_task_submissions(spark: SparkSession, root: str) -> DataFrame:
+def record_task_submissions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Queued task runs for new submissions.
 
     Writes task_runs with the new runs appended (ids already present are not
@@ -478,7 +483,7 @@ def record_task_submissions(spark: SparkSession, root: str) -> DataFrame:
     models, tasks = _models(spark, root), _tasks(spark, root)
     subs = read_table(spark, root, "submissions")
     new = history.task_runs_from_submissions(subs, models)
-    out = new_work_dir(spark, "task-runs")
+    out = out or new_work_dir(spark, "task-runs")
     _write(history.append_runs(tasks, new, "task_id"), f"{out}/task_runs")
     task_subs = subs.where(F.col("kind") == "task")
     unrecorded = (rejected(task_subs, models, dataset_catalog(read_table(spark, root, "dataset_lines")))
@@ -487,24 +492,24 @@ def record_task_submissions(spark: SparkSession, root: str) -> DataFrame:
     return new
 
 
-def merge_run_outcomes(spark: SparkSession, root: str) -> DataFrame:
+def merge_run_outcomes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply worker reports; writes the updated model_runs and task_runs."""
     outcomes = read_table(spark, root, "run_outcomes")
     models = history.apply_outcomes(_models(spark, root), outcomes, "model")
     tasks = history.apply_outcomes(_tasks(spark, root), outcomes, "task")
-    out = new_work_dir(spark, "merged-runs")
+    out = out or new_work_dir(spark, "merged-runs")
     _write(models, f"{out}/model_runs")
     _write(tasks, f"{out}/task_runs")
     return history.run_states(spark.read.parquet(f"{out}/model_runs"),
                               spark.read.parquet(f"{out}/task_runs"))
 
 
-def apply_delete_requests(spark: SparkSession, root: str) -> DataFrame:
+def apply_delete_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Delete requested models with their tasks, and requested tasks; files are left alone."""
     requests = read_table(spark, root, "delete_requests")
     models = history.delete_models(_models(spark, root), requests)
     tasks = history.delete_tasks(_tasks(spark, root), requests)
-    out = new_work_dir(spark, "kept-runs")
+    out = out or new_work_dir(spark, "kept-runs")
     _write(models, f"{out}/model_runs")
     _write(tasks, f"{out}/task_runs")
     kept_models = spark.read.parquet(f"{out}/model_runs")
@@ -523,11 +528,11 @@ def next_model_runs(models: DataFrame, submissions: DataFrame, outcomes: DataFra
     return history.delete_models(updated, requests)
 
 
-def refresh_model_history(spark: SparkSession, root: str) -> DataFrame:
+def refresh_model_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The next model run table, written in one job to a new folder and read back."""
     nxt = next_model_runs(_models(spark, root), read_table(spark, root, "submissions"),
                           read_table(spark, root, "run_outcomes"),
                           read_table(spark, root, "delete_requests"))
-    out = new_work_dir(spark, "model-runs")
+    out = out or new_work_dir(spark, "model-runs")
     _write(nxt, out)
     return spark.read.parquet(out)
