@@ -25,3 +25,18 @@ def test_round_trip_and_pruning(spark):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(user_id" in plan
     assert sorted(map(tuple, one.collect())) == sorted(r for r in rows if r[0] == "007")
+
+
+def test_line_positions_when_a_file_is_split_across_tasks(spark):
+    # Made-up lines for the test: one 2,000-line file of varying line lengths.
+    rows = [("9", "train", "big.txt", 0, i, "x" * (i % 37) + str(i)) for i in range(2000)]
+    store = os.path.join(tempfile.mkdtemp(prefix="store-"), "s")
+    write_text_store(spark.createDataFrame(rows, SCHEMA), store)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        back = read_text_store(spark, store)
+        assert back.rdd.getNumPartitions() > 10
+        assert sorted(map(tuple, back.collect())) == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
