@@ -11,9 +11,10 @@ from trainyard.operators import gmm, isotonic, kmeans
 from trainyard.plans import models
 
 
-@pytest.fixture(scope="module")
-def kmeans_parts(spark, sf0001):
-    rows, points, centers = models.fit_kmeans_all(models.read_lines(spark, sf0001))
+@pytest.fixture(scope="module", params=["sf0001", "odd"])
+def kmeans_parts(spark, request):
+    folder = request.getfixturevalue(request.param)
+    rows, points, centers = models.fit_kmeans_all(models.read_lines(spark, folder))
     return rows.toPandas(), centers.toPandas()
 
 
