@@ -89,11 +89,12 @@ def _accuracy_ok(df: pd.DataFrame, slack: float):
         assert acc >= majority - slack
 
 
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
 @pytest.mark.parametrize("job,slack", [(models.logistic_regression_fit, 0.01),
                                        (models.decision_tree_fit, 0.0),
                                        (models.random_forest_fit, 0.01)])
-def test_classifier_accuracy(spark, sf0001, job, slack):
-    df = job(spark, sf0001).toPandas()
+def test_classifier_accuracy(spark, request, folder, job, slack):
+    df = job(spark, request.getfixturevalue(folder)).toPandas()
     assert len(df) > 0
     _accuracy_ok(df, slack)
     if "probability" in df:
