@@ -143,3 +143,10 @@ def test_record_outcomes_touches_only_processed_runs(spark):
     assert (rows[1].status, rows[1].ended_at, rows[1].model_path) == (
         1, done, "models/KMeans/model_id=1")
     assert rows[2] == runs.where("model_id = 2").first()
+
+
+def test_report_filters_and_columns_reach_the_scan(spark, sf0001):
+    plan = history.usable_runs(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(status,1)" in plan
+    scan = [line for line in plan.splitlines() if "FileScan" in line][0]
+    assert "comment" not in scan and "train_dataset" not in scan
