@@ -54,9 +54,11 @@ def test_job_matches_sql(spark, request, folder, name, job, sql):
     assert ok, (name, n, m)
 
 
-def test_history_documents(spark, sf0001):
-    con = duck(sf0001)
-    docs = {r["user_id"]: json.loads(r["doc"]) for r in history.user_model_history(spark, sf0001)
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_history_documents(spark, request, folder):
+    sf = request.getfixturevalue(folder)
+    con = duck(sf)
+    docs = {r["user_id"]: json.loads(r["doc"]) for r in history.user_model_history(spark, sf)
             .collect()}
     runs = con.execute("SELECT user_id, model_id, status, strftime(submitted_at, "
                        "'%Y-%m-%d %H:%M:%S') FROM model_runs ORDER BY model_id").fetchall()
