@@ -23,5 +23,12 @@ def hash_marks(df: DataFrame, column: str) -> np.ndarray:
     return np.unpackbits(table.view(np.uint8), bitorder="little")
 
 
+def marks_of(hashes: np.ndarray) -> np.ndarray:
+    """The same marks for hashes (uint64) at hand."""
+    marks = np.zeros(1 << TABLE_BITS, dtype=np.uint8)
+    marks[(hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)] = 1
+    return marks
+
+
 def may_hold(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return marks[(hashes.view(np.uint64) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)].astype(bool)

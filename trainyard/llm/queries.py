@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.llm import curve_shards, decontamination, line_duplicates, near_duplicates, vector_search
+from trainyard.llm import curve_shards, decontamination, languages, line_duplicates, near_duplicates, toxicity, url_filter, vector_search
 
 N_SHARDS = 40
 
@@ -52,3 +52,37 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     """Drop lines that repeat an earlier line, up to two edits, from every document."""
     kept = line_duplicates.drop_repeated_lines(_table(spark, root, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "text", F.coalesce(F.size("gone"), F.lit(0)).alias("n_dropped"))
+
+
+def _fold(parts: int):
+    """A stable split of the documents by their id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
+
+
+#: Sites whose pages are known to be wanted or not; everything else is judged by its URL.
+URL_RULES = [
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+]
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return url_filter.judge_urls(_table(spark, root, "pages"), URL_RULES)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict every document's language; a quarter of the documents is held out from learning."""
+    docs = _table(spark, root, "documents")
+    found = languages.identify_languages(docs, learn_from=_fold(4) != 2)
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document for toxicity; a fifth of the documents is held out from learning."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    labels = _table(spark, root, "labels").where(_fold(5) != 0).select("doc_id", "toxic")
+    scored = toxicity.score_toxicity(docs, docs.join(labels, "doc_id"))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
