@@ -6,10 +6,16 @@ operator to its table and returns one row per document, page or match.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.llm import curve_shards, decontamination, languages, line_duplicates, near_duplicates, toxicity, url_filter, vector_search
+from trainyard.llm import (
+    curve_shards, decontamination, languages, line_duplicates, near_duplicates, sentencepieces,
+    token_grammar, tokenizer_files, toxicity, url_filter, vector_search,
+)
+from trainyard.session import new_work_dir
 
 N_SHARDS = 40
 
@@ -86,3 +92,19 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     labels = _table(spark, root, "labels").where(_fold(5) != 0).select("doc_id", "toxic")
     scored = toxicity.score_toxicity(docs, docs.join(labels, "doc_id"))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def sentencepiece_tokens(spark: SparkSession, root: str, model: str = "piece_bpe_32k.model") -> DataFrame:
+    """Encode every document, decode the ids again and say whether the text came back."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], model)
+    coded = sentencepieces.decode(sentencepieces.encode(_table(spark, root, "documents").select("doc_id", "text"), path), path)
+    return coded.select("doc_id", F.size("ids").alias("n_tokens"), "ids",
+                        (F.col("decoded") == F.coalesce(F.translate("text", sentencepieces.MARK, " "), F.lit(""))).alias("round_trip"))
+
+
+def token_blocks(spark: SparkSession, root: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    """Write all documents' token ids as compressed blocks and read them back."""
+    encoder = tokenizer_files.text_encoder(spark, os.path.join(os.environ["TOKENIZER_DIR"], tokenizer))
+    path = new_work_dir(spark, "token-blocks")
+    token_grammar.write_tokens(_table(spark, root, "documents"), path, encoder, end_id=1)
+    return token_grammar.token_digests(spark.read.parquet(path))

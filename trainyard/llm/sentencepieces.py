@@ -1,16 +1,18 @@
 """SentencePiece models run by the tokenizers library.
 
 The model file is a protobuf message: pieces with scores, and the settings of normaliser and
-trainer. ``load`` rebuilds all of it (character map, white-space rules, the mark for spaces,
-unigram scores or merge order, byte fallback) and gives the same ids as the original library,
-which ``same_ids`` checks.
+trainer. ``build`` rebuilds all of it (character map, white-space rules, the mark for spaces,
+unigram scores or merge order, byte fallback) for the tokenizers library, whose ids are checked
+against those of the model's own library.
 """
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +21,13 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from trainyard.llm.hashing import text_slices
+from trainyard.llm.word_encoding import PartEncoder
+
 MARK = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNIGRAM, BPE = 1, 2
 
-#: Characters handed to the encoder at once.
-BATCH_CHARS = 1 << 20
-
-
 def _merges(pieces: dict[str, tuple[int, float]]) -> list[tuple[str, str]]:
     """Every pair that makes a piece, best score first; equal scores by the parts' ids."""
     out = []
@@ -38,8 +39,16 @@ def _merges(pieces: dict[str, tuple[int, float]]) -> list[tuple[str, str]]:
     return [(left, right) for *_, left, right in sorted(out)]
 
 
-def build(message: bytes) -> Tokenizer:
-    """The tokenizer that a serialised SentencePiece model describes."""
+def splits_at_spaces(spec) -> bool:
+    """Whether no piece reaches from a word into the space after it, so words can be encoded one by one."""
+    return not any(re.search(f"[^{MARK}]{MARK}", p.piece) for p in spec.pieces if p.type in (NORMAL, USER_DEFINED))
+
+
+def build(message: bytes, dummy_prefix: bool = True) -> Tokenizer:
+    """The tokenizer that a serialised SentencePiece model describes.
+
+    Without ``dummy_prefix`` no space is put before a text, whatever the model says.
+    """
     spec = sentencepiece_model_pb2.ModelProto()
     spec.ParseFromString(message)
     rules, trainer = spec.normalizer_spec, spec.trainer_spec
@@ -56,11 +65,133 @@ def build(message: bytes) -> Tokenizer:
     steps = [normalizers.Precompiled(rules.precompiled_charsmap)] if rules.precompiled_charsmap else []
     if rules.remove_extra_whitespaces:
         steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")]
-    steps += [normalizers.Prepend(" ")] * rules.add_dummy_prefix + [normalizers.Replace(" ", MARK)]
+    steps += [normalizers.Prepend(" ")] * (rules.add_dummy_prefix and dummy_prefix) + [normalizers.Replace(" ", MARK)]
     out.normalizer = normalizers.Sequence(steps)
-    if not any(re.search(f"[^{MARK}]{MARK}", p.piece) for p in spec.pieces if p.type in (NORMAL, USER_DEFINED)):
-        # No piece reaches from a word into the space after it: words can be encoded one by one.
+    if splits_at_spaces(spec):
         out.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARK}+[^{MARK}]*"), "isolated")
     ends = [decoders.Strip(" ", 1, 0)] * rules.add_dummy_prefix
     out.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(), *ends])
     return out
+
+
+@lru_cache(maxsize=4)
+def _load(path: str) -> tuple[Callable, np.ndarray, np.ndarray]:
+    """(encoder of text columns, bytes of all pieces, where each piece begins in them).
+
+    Kept by each worker process, with the words it has met.
+    """
+    with open(path, "rb") as file:
+        message = file.read()
+    original = SentencePieceProcessor(model_proto=message)
+    spec = sentencepiece_model_pb2.ModelProto()
+    spec.ParseFromString(message)
+    surfaces = [_surface(p, spec.trainer_spec.unk_surface) for p in spec.pieces]
+    begins = np.concatenate([[0], np.cumsum([len(s) for s in surfaces])])
+    rules = spec.normalizer_spec
+    if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not splits_at_spaces(spec):
+        whole = build(message)
+
+        def by_text(texts) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+            for row, data, offsets in text_slices(texts):
+                raw = data.tobytes()
+                strings = [raw[a:b].decode() for a, b in pairwise(offsets)]
+                ids = _verified(strings, [e.ids for e in whole.encode_batch_fast(strings, add_special_tokens=False)], original.encode(strings))
+                yield row, np.array([len(x) for x in ids]), np.fromiter((i for x in ids for i in x), np.uint32)
+        return by_text, np.frombuffer(b"".join(surfaces), np.uint8), begins
+
+    lead = " " if rules.add_dummy_prefix else ""
+    tokenizer = build(message, dummy_prefix=False)
+
+    def encode(parts: list[str]) -> list[list[int]]:
+        ids = [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        # The original adds the leading space itself, but not to an empty text.
+        same = [k for k, p in enumerate(parts) if len(p) > len(lead) and p.startswith(lead)]
+        checked = _verified([parts[k] for k in same], [ids[k] for k in same], original.encode([parts[k][len(lead):] for k in same]))
+        for k, x in zip(same, checked, strict=True):
+            ids[k] = x
+        return ids
+
+    space = np.zeros(256, dtype=bool)
+    space[0x20] = True
+    return PartEncoder(encode, space, lead.encode()), np.frombuffer(b"".join(surfaces), np.uint8), begins
+
+
+def _surface(piece, unknown: str) -> bytes:
+    """The text that a piece stands for."""
+    if piece.type == BYTE:
+        return bytes([int(piece.piece[3:5], 16)])
+    if piece.type == UNKNOWN:
+        return unknown.encode()
+    return piece.piece.replace(MARK, " ").encode() if piece.type in (NORMAL, USER_DEFINED) else b""
+
+
+def _verified(texts: list[str], ids: list[list[int]], expected: list[list[int]]) -> list[list[int]]:
+    """``ids`` if the original library agrees on every text."""
+    for text, ours, theirs in zip(texts, ids, expected, strict=True):
+        if ours != theirs:
+            raise ValueError(f"the rebuilt tokenizer disagrees with the model's own library on {text!r}: {ours} and {theirs}")
+    return ids
+
+
+def _encoded(name: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, _, _ = _load(SparkFiles.get(name))
+        for batch in batches:
+            for row, sizes, ids in encode(batch.column("text")):
+                ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+                yield batch.slice(row, len(sizes)).append_column("ids", pa.ListArray.from_arrays(ends, pa.array(ids.astype(np.int32))))
+    return run
+
+
+def _decoded(name: str, lead: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, surfaces, begins = _load(SparkFiles.get(name))
+        for batch in batches:
+            lists = batch.column("ids").fill_null([])
+            ids = lists.flatten().to_numpy()
+            bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(np.int64)
+            step = 1 << 19
+            texts = []
+            for a, b in pairwise(bounds):
+                out = b"".join(_bytes_of(ids[k:min(k + step, b)], surfaces, begins) for k in range(a, b, step))
+                texts.append(out[1:] if lead and out[:1] == b" " else out)
+            yield batch.append_column("decoded", pa.array([t.decode(errors="replace") for t in texts], pa.string()))
+    return run
+
+
+def _bytes_of(ids: np.ndarray, surfaces: np.ndarray, begins: np.ndarray) -> bytes:
+    size = begins[ids + 1] - begins[ids]
+    ends = np.cumsum(size)
+    return surfaces[np.repeat(begins[ids] - (ends - size), size) + np.arange(int(ends[-1]) if len(ends) else 0)].tobytes()
+
+
+def _shipped(df: DataFrame, model_path: str) -> str:
+    """Send the model file to every executor; returns its name there."""
+    df.sparkSession.sparkContext.addFile(model_path)
+    return os.path.basename(model_path)
+
+
+def encode(docs: DataFrame, model_path: str) -> DataFrame:
+    """``docs`` with ids (array of int) added: the token ids of the column text.
+
+    No start or end ids are added. Null and empty texts have no ids. Every distinct word (every
+    text, for models that join words) is also encoded by the model's own library, and a
+    difference stops the job. ``docs`` must not have a column named ids.
+    """
+    name = _shipped(docs, model_path)
+    kinds = ", ".join(f"`{c}` {t}" for c, t in docs.dtypes)
+    return docs.mapInArrow(_encoded(name), f"{kinds}, ids array<int>")
+
+
+def decode(encoded: DataFrame, model_path: str) -> DataFrame:
+    """``encoded`` with the column decoded added: the text that the column ids stands for.
+
+    Bytes that are no UTF-8 become replacement characters; null ids give an empty text. Unless
+    the model changes characters, decoding gives the encoded text back, with the mark for
+    spaces as a space.
+    """
+    name = _shipped(encoded, model_path)
+    kinds = ", ".join(f"`{c}` {t}" for c, t in encoded.dtypes)
+    with open(model_path, "rb") as file:
+        spec = sentencepiece_model_pb2.ModelProto.FromString(file.read())
+    return encoded.mapInArrow(_decoded(name, spec.normalizer_spec.add_dummy_prefix), f"{kinds}, decoded string")
