@@ -117,8 +117,8 @@ def _rarity_checks(width: int, percent: int, buckets: int):
     return run
 
 
-def _repeated_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, points): shingles of each document that other documents have too."""
+def _repeated_points(buckets: int):
+    """Blobs of (document, points) by bucket of documents: shingles that other documents have too."""
     def settle(rows):
         hashes = np.concatenate([np.frombuffer(h, np.uint64) for h, _ in rows])
         owners = np.concatenate([np.frombuffer(o, np.int64) for _, o in rows])
@@ -126,22 +126,62 @@ def _repeated_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         shared = np.bincount(place[owners == -2], minlength=len(count)) > 0
         return np.unique(owners[((count > 1) | shared)[place] & (owners >= 0)], return_counts=True)
 
-    def out(ids, points):
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(points.astype(np.int64))], ["doc_id", "points"])
+    def packed(found):
+        ids, points = (np.concatenate(x) for x in zip(*found, strict=True))
+        ids, place = np.unique(ids, return_inverse=True)
+        points = np.bincount(place, points, len(ids)).astype(np.int64)
+        bucket = ids % buckets
+        order = np.argsort(bucket, kind="stable")
+        ids, points = ids[order], points[order]
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        full = np.flatnonzero(np.diff(cuts))
+        return pa.RecordBatch.from_arrays([
+            pa.array(full.astype(np.int32)),
+            pa.array([ids[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary()),
+            pa.array([points[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary())], ["bucket", "ids", "points"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, now, found, held = [], None, [], 0
+        for batch in batches:
+            for bucket, hashes, owners, points in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if points:
+                    found.append((np.frombuffer(owners, np.int64), np.frombuffer(points, np.int64)))
+                    held += len(points)
+                if bucket != now and rows:
+                    found.append(settle(rows))
+                    held += 8 * len(found[-1][0])
+                    rows = []
+                now = bucket
+                if hashes:
+                    rows.append((hashes, owners))
+                if held > 1 << 24:
+                    yield packed(found)
+                    found, held = [], 0
+        if rows:
+            found.append(settle(rows))
+        if found:
+            yield packed(found)
+    return run
+
+
+def _points_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, points) from the blobs of each bucket."""
+    def total(rows):
+        ids = np.concatenate([np.frombuffer(i, np.int64) for i, _ in rows])
+        points = np.concatenate([np.frombuffer(p, np.int64) for _, p in rows])
+        ids, place = np.unique(ids, return_inverse=True)
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.bincount(place, points, len(ids)).astype(np.int64))], ["doc_id", "points"])
 
     rows, now = [], None
     for batch in batches:
-        for bucket, hashes, owners, points in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if points:
-                yield out(np.frombuffer(owners, np.int64), np.frombuffer(points, np.int64))
+        for bucket, ids, points in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if bucket != now and rows:
-                yield out(*settle(rows))
+                yield total(rows)
                 rows = []
             now = bucket
-            if hashes:
-                rows.append((hashes, owners))
+            rows.append((ids, points))
     if rows:
-        yield out(*settle(rows))
+        yield total(rows)
 
 
 def _set_rows(width: int):
@@ -171,8 +211,9 @@ def _possible_partners(docs: DataFrame, classes: DataFrame, width: int, percent:
     buckets = 4 * shuffle_width(docs.sparkSession)
     points = (docs.mapInArrow(_rarity_checks(width, percent, buckets), "bucket int, hashes binary, owners binary, points binary")
               .repartition(buckets // 4, "bucket").sortWithinPartitions("bucket")
-              .mapInArrow(_repeated_points, "doc_id long, points long")
-              .groupBy("doc_id").agg(F.sum("points").alias("points")))
+              .mapInArrow(_repeated_points(buckets), "bucket int, ids binary, points binary")
+              .repartition(buckets // 4, "bucket").sortWithinPartitions("bucket")
+              .mapInArrow(_points_by_document, "doc_id long, points long"))
     enough = F.col("points") >= F.greatest(F.lit(1), F.floor(F.col("n_shingles") / 8))
     kept = classes.join(points, classes.node == points.doc_id).where(enough).select("node")
     return staged(docs.join(kept, docs.doc_id == kept.node).select("node", "text")
