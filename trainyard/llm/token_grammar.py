@@ -32,7 +32,7 @@ BLOCK_TOKENS = 2_000_000
 #: How often pairs are replaced, how many different ones each time, and how frequent they are.
 ROUNDS, PAIRS, LEAST = 6, 8192, 12
 
-_TABLE_BITS = 20
+_TABLE_BITS = 17
 
 
 class Block(NamedTuple):

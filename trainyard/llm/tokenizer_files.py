@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import string
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from itertools import pairwise
@@ -23,15 +25,26 @@ def drops_white_space(tokenizer: Tokenizer) -> bool:
     return not ids(spaces) and all(ids(f"a{s}b{s}'s{s * 2}1") == ids("a") + ids("b") + ids("'s") + ids("1") for s in spaces)
 
 
+def parts_are_plain(tokenizer: Tokenizer) -> bool:
+    """Whether ASCII letters and punctuation never share a token, and case makes no difference."""
+    def ids(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+    letters = string.ascii_letters
+    return all(ids(x) == ids(x.lower()) for x in letters) and ids(letters) == ids(letters.lower()) and all(
+        ids(f"{x}{p}") == ids(x) + ids(p) and (p == "'" or ids(f"{p}{x}") == ids(p) + ids(x)) for x in letters for p in string.punctuation)
+
+
 @lru_cache(maxsize=4)
 def _load(name: str) -> Callable:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
 
     def encode(texts: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     if drops_white_space(tokenizer):
-        return PartEncoder(encode, ~SPACED)
+        added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        return PartEncoder(encode, ~SPACED, plain=parts_are_plain(tokenizer), whole=added)
 
     def by_text(texts) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for row, data, offsets in text_slices(texts):

@@ -1,13 +1,15 @@
 """Token ids of whole text columns, with each distinct word encoded once.
 
 Many tokenizers never join characters across the start of white space. Their ids for a text
-are then those of its parts, each one white space and the word after it. A worker process
-keeps the ids of parts it has seen, so repeated words cost a lookup.
+are then those of its parts, each one white space and the word after it. Some also keep ASCII
+letters apart from ASCII punctuation, and do not tell A-Z from a-z. A worker process keeps the
+ids of parts it has seen, so repeated words cost a lookup.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import string
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
@@ -16,6 +18,9 @@ from trainyard.llm.hashing import Sums, text_slices
 #: Parts kept by a worker process; when there are more, it starts anew with those in use.
 MOST_PARTS = 1_500_000
 
+#: 1 for ASCII letters, 2 for ASCII punctuation, 0 for all else.
+_KINDS = np.array([1 if chr(c).isalpha() else 2 if chr(c) in string.punctuation else 0 for c in range(128)] + [0] * 128, dtype=np.uint8)
+
 #: Gets the texts of parts, gives the ids of each.
 Encode = Callable[[list[str]], list[list[int]]]
 
@@ -23,9 +28,14 @@ Encode = Callable[[list[str]], list[list[int]]]
 class PartEncoder:
     """Encodes texts part by part with ``encode``; ``space`` marks the bytes that start a part."""
 
-    def __init__(self, encode: Encode, space: np.ndarray, lead: bytes = b""):
-        """``lead`` is put before every text that is not empty."""
+    def __init__(self, encode: Encode, space: np.ndarray, lead: bytes = b"", plain: bool = False, whole: Sequence[str] = ()):
+        """``lead`` is put before every text that is not empty.
+
+        ``plain``: letters and punctuation are apart, and case does not matter. Slices with one
+        of the strings in ``whole``, which the tokenizer treats as one, are cut at white space only.
+        """
         self.encode, self.space, self.lead = encode, space, np.frombuffer(lead, np.uint8)
+        self.plain, self.whole = plain, [w.encode() for w in whole]
         self._forget()
 
     def _forget(self) -> None:
@@ -58,9 +68,14 @@ class PartEncoder:
             begins = space.copy()
             begins[1:] &= ~space[:-1]
             begins[offsets[:-1][n > 0]] = True
+            plain = self.plain and not any(w in data.tobytes() for w in self.whole)
+            if plain:
+                # An apostrophe stays with the letters after it: both may make one token.
+                kind = _KINDS[data]
+                begins[1:] |= (kind[:-1] != kind[1:]) & (kind[:-1] > 0) & (kind[1:] > 0) & (data[:-1] != 0x27)
             start = np.flatnonzero(begins)
             end = np.append(start[1:], len(data))[:len(start)]
-            key = Sums(data).hash(start, end)
+            key = Sums(data, fold=plain).hash(start, end, int(plain))
             distinct, where, back = np.unique(key, return_index=True, return_inverse=True)
             if len(self.keys) > MOST_PARTS:
                 self._forget()
