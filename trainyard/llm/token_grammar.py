@@ -60,21 +60,22 @@ def compress(ids: np.ndarray, doc_ids: np.ndarray, sizes: np.ndarray) -> Block:
         holder = np.full(1 << _TABLE_BITS, -1)
         free_pairs = ~last[:-1]
         holder[slot[free_pairs]] = pair[free_pairs]
-        mine = free_pairs & (holder[slot] == pair)
-        count = np.bincount(slot[mine], minlength=1 << _TABLE_BITS)
+        mine = np.flatnonzero(free_pairs & (holder[slot] == pair))
+        slot = slot[mine]
+        count = np.bincount(slot, minlength=1 << _TABLE_BITS)
         chosen = np.flatnonzero(count >= LEAST)
         chosen = chosen[np.argsort(-count[chosen], kind="stable")][:PAIRS]
         if not len(chosen):
             break
         new = np.full(1 << _TABLE_BITS, -1)
         new[chosen] = len(lengths) + np.arange(len(chosen))
-        rule = np.where(mine, new[slot], -1)
-        hit = rule >= 0
+        rule = new[slot]
+        at, rule = mine[rule >= 0], rule[rule >= 0]
         # In a run of overlapping pairs every second one is replaced.
-        place = np.arange(len(hit))
-        begin = np.maximum.accumulate(np.where(hit & ~np.concatenate([[False], hit[:-1]]), place, 0))
-        at = np.flatnonzero(hit & ((place - begin) % 2 == 0))
-        symbols[at] = rule[at]
+        place = np.arange(len(at))
+        begin = np.maximum.accumulate(np.where(np.concatenate([[True], np.diff(at) != 1]), place, 0))
+        at, rule = at[(place - begin) % 2 == 0], rule[(place - begin) % 2 == 0]
+        symbols[at] = rule
         last[at] = last[at + 1]
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
@@ -104,26 +105,36 @@ def from_bytes(data: bytes) -> Block:
     return Block(docs[:, 0], docs[:, 1], docs[:, 2], rules, np.frombuffer(data, "<u4", n_symbols, at + 12 * n_rules).astype(np.int64), int(free))
 
 
-def expand(block: Block, symbols: np.ndarray) -> np.ndarray:
-    """The token ids that symbols stand for."""
+def _unfold(rules: np.ndarray, free: int, symbols: np.ndarray) -> np.ndarray:
+    """Replace symbols by their rules' parts until only token ids are left."""
     while True:
-        rule = symbols - block.free
-        nested = rule >= 0
+        nested = symbols >= free
         if not nested.any():
             return symbols
         at = np.arange(len(symbols)) + np.cumsum(nested) - nested
         out = np.empty(len(symbols) + int(nested.sum()), dtype=np.int64)
         out[at[~nested]] = symbols[~nested]
-        out[at[nested]] = block.rules[rule[nested], 0]
-        out[at[nested] + 1] = block.rules[rule[nested], 1]
+        out[at[nested]] = rules[symbols[nested] - free, 0]
+        out[at[nested] + 1] = rules[symbols[nested] - free, 1]
         symbols = out
 
 
+def expand(block: Block, symbols: np.ndarray) -> np.ndarray:
+    """The token ids that symbols stand for."""
+    used, place = np.unique(symbols, return_inverse=True) if len(symbols) < len(block.rules) else (
+        np.arange(block.free + len(block.rules)), symbols)
+    size = np.append(np.ones(block.free, np.int64), block.rules[:, 2])[used]
+    texts = _unfold(block.rules, block.free, used)
+    begin, size = (np.cumsum(size) - size)[place], size[place]
+    ends = np.cumsum(size)
+    return texts[np.repeat(begin - (ends - size), size) + np.arange(int(ends[-1]) if len(ends) else 0)]
+
+
 def read_tokens(block: Block, document: int, start: int, stop: int) -> np.ndarray:
     """Tokens start to stop of one document of a block; only what holds them is expanded."""
     end = len(block.symbols) if document + 1 == len(block.begins) else block.begins[document + 1]
     symbols = block.symbols[block.begins[document]:end]
-    sizes = np.where(symbols >= block.free, np.append(block.rules[:, 2], 1)[symbols - block.free], 1)
+    sizes = np.append(np.ones(block.free, np.int64), block.rules[:, 2])[symbols]
     ends = np.cumsum(sizes)
     start, stop = max(0, start), min(stop, int(block.sizes[document]))
     if start >= stop:
