@@ -101,3 +101,12 @@ def test_parse_filter_not_inlined(spark, sf0001):
     df = datasets.parse_dense_features(spark, sf0001).where(F.col("ok"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("regexp_replace(value") <= 3
+
+
+def test_very_wide_and_odd_rows_do_not_stop_the_job(spark):
+    wide = "1 " + " ".join(f"{k}:0.5" for k in range(1, 50001))
+    plain = "0 " + " ".join(["2.5"] * 50000)
+    odd = "1 1:4 99999999999:5 3:6"  # made up: a middle index that fits no int
+    lines = spark.createDataFrame([(wide,), (plain,), (odd,)], "value string")
+    rows = parse_lines(lines).select("width", "ok").collect()
+    assert [(r["width"], r["ok"]) for r in rows] == [(50000, True), (50000, True), (None, False)]

@@ -81,3 +81,24 @@ def test_rerun_on_new_table_trains_nothing(spark, root):
     assert updated.count() == 11
     updated.write.parquet(f"{again_root}/model_runs.parquet")
     assert service.train_queued_models(spark, again_root, out=f"{work}/second").count() == 0
+
+
+def test_scored_lines_are_read_back_by_task(spark, root):
+    import tempfile
+    out = tempfile.mkdtemp(prefix="scored-") + "/run"
+    done = {r.task_id: r for r in service.score_queued_tasks(spark, root, out=out).collect()}
+    rows = service.task_results(spark, f"{out}/results", 100).collect()
+    assert len(rows) == done[100].n_scored > 0
+    assert all(r.label in (0.0, 1.0) and r.prediction in (0.0, 1.0) for r in rows)
+    assert service.task_results(spark, f"{out}/results", 12345).count() == 0
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    from trainyard.functions.runs import format_time
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("SELECT timestamp_ntz'2026-03-08 02:30:00' AS t").select(format_time("t").alias("t")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row.t == "2026-03-08 02:30:00"

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from trainyard.functions.text import col_of
 from trainyard.schemas import ALGORITHMS, CLASSIFIERS
 
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 
 def status_label(status) -> Column:
     """0 is running, 1 succeeded; any other code or NULL is shown as failed."""
@@ -48,5 +46,5 @@ def result_location(root: str, user_id, task_id) -> Column:
 
 
 def format_time(ts) -> Column:
-    """A time as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(col_of(ts), TIME_FORMAT)
+    """A time without zone as ``yyyy-MM-dd HH:mm:ss``, as stored, whatever the session's zone."""
+    return F.substring(col_of(ts).cast("timestamp_ntz").cast("string"), 1, 19)

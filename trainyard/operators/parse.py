@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from trainyard.functions.text import NUMBER, all_finite, normalise_ws
 
-_DENSE = f"^{NUMBER}(?: {NUMBER})*$"
-_INDEXED = f"^{NUMBER}(?: [0-9]+:{NUMBER})+$"
+# Possessive repetition: the matcher never steps back into a row, so rows of any width match
+# without using up the stack.
+_DENSE = f"^{NUMBER}(?: {NUMBER})*+$"
+_INDEXED = f"^{NUMBER}(?: [0-9]+:{NUMBER})++$"
 _LABEL = f"^{NUMBER}$"
 _INDEX_TOKEN = r" ([0-9]+):"
 
@@ -57,7 +59,7 @@ def parse_lines(lines: DataFrame, value: str = "value", has_label: bool = True,
     last_idx = F.regexp_extract(norm, r" 0*([0-9]{1,9}):[^ ]*$", 1)
     may_be_ordered = (first_idx == "1") & (last_idx == n_tokens.cast("string"))
     indices = F.when(may_be_ordered,
-                     F.regexp_extract_all(norm, F.lit(_INDEX_TOKEN), 1).cast("array<int>"))
+                     F.regexp_extract_all(norm, F.lit(_INDEX_TOKEN), 1).try_cast("array<int>"))
     df = df.select("*", F.when(F.col("_indexed"), indices).alias("_idx"))
     in_order = F.coalesce(F.col("_idx") == F.sequence(F.lit(1), F.size("_idx")), F.lit(False))
     df = df.select("*", in_order.alias("_in_order"))

@@ -33,14 +33,15 @@ def key_schema(df: DataFrame, columns: list[str]) -> str:
 
 
 def partial_sums(df: DataFrame, key: list[str], terms: list[str],
-                 compute: Callable[[pd.DataFrame], dict[str, np.ndarray]],
-                 carry: list[str] | None = None) -> DataFrame:
+                 compute: Callable[[pd.DataFrame], dict[str, np.ndarray] | None],
+                 carry: list[str] | None = None, largest: tuple[str, ...] = ()) -> DataFrame:
     """Sum numpy-computed ``terms`` per dataset.
 
     ``compute(group)`` receives the rows of one dataset within one batch and
-    returns one flat array per term; the result has one row per dataset with
+    returns one flat array per term, or None to leave the group out; the result has one row per dataset with
     each term summed over all of its rows.  ``carry`` columns (constant per
-    dataset, such as the current parameters) are passed through.
+    dataset, such as the current parameters) are passed through.  Terms named
+    in ``largest`` have one value, of which the greatest is kept.
     """
     carry = carry or []
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
@@ -54,6 +55,8 @@ def partial_sums(df: DataFrame, key: list[str], terms: list[str],
             rows = []
             for k, group in pdf.groupby(key, sort=False, dropna=False):
                 out = compute(group)
+                if out is None:
+                    continue
                 first = group.iloc[0]
                 rows.append({**{c: first[c] for c in key + carry},
                              **{t: np.asarray(out[t], dtype=float).ravel().tolist() for t in terms}})
@@ -61,7 +64,8 @@ def partial_sums(df: DataFrame, key: list[str], terms: list[str],
 
     parts = df.mapInPandas(run, schema)
     aggs = [F.first(c).alias(c) for c in carry]
-    aggs += [vector_to_array(Summarizer.sum(array_to_vector(F.col(t)))).alias(t) for t in terms]
+    aggs += [F.max(t).alias(t) for t in largest]
+    aggs += [vector_to_array(Summarizer.sum(array_to_vector(F.col(t)))).alias(t) for t in terms if t not in largest]
     return parts.groupBy(*key).agg(*aggs)
 
 

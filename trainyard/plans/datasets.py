@@ -184,6 +184,7 @@ WHERE t.status = 0
 
 
 TASK_RESULT_SCHEMA = "chunk int, line_no bigint, value string, task_id bigint"
+SCORED_RESULT_SCHEMA = "chunk int, line_no bigint, label double, prediction double, task_id bigint"
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -275,9 +276,10 @@ def write_task_results(results: DataFrame, out: str) -> None:
      .partitionBy("task_id").parquet(out))
 
 
-def read_task_results(spark: SparkSession, out: str, task_id: int | None = None) -> DataFrame:
+def read_task_results(spark: SparkSession, out: str, task_id: int | None = None,
+                      schema: str = TASK_RESULT_SCHEMA) -> DataFrame:
     """Read written results back; one task's results are read from its folder only."""
-    df = spark.read.schema(TASK_RESULT_SCHEMA).parquet(out)
+    df = spark.read.schema(schema).parquet(out)
     if task_id is not None:
         df = df.where(F.col("task_id") == F.lit(task_id))
     return df
