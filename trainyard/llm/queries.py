@@ -90,7 +90,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Score every document for toxicity; a fifth of the documents is held out from learning."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     labels = _table(spark, root, "labels").where(_fold(5) != 0).select("doc_id", "toxic")
-    scored = toxicity.score_toxicity(docs, docs.join(labels, "doc_id"))
+    scored = toxicity.score_toxicity(docs, toxicity.labelled_texts(docs, labels))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

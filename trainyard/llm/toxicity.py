@@ -45,6 +45,9 @@ MOST_BEGINNINGS = 20_000
 #: At most so many toxic and so many other labelled documents are learned from.
 SAMPLE_TOXIC, SAMPLE_OTHER = 2500, 5000
 
+#: At most about so many labels are looked at, evenly over all of them.
+MOST_LABELS = 25_000
+
 #: Starting point of the calibration: constant, sum, highest clause, share of the text.
 PRIOR = np.array([-4.0, 1.0, 1.0, 1.0])
 
@@ -252,10 +255,19 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     return _with_features(docs, lexicon).withColumn("score", 1 / (1 + F.exp(-line))).drop("harm", "worst", "share")
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """text and toxic of a bounded, even share of the labels (doc_id, toxic).
+
+    The share is small enough to be sent to every task, so no text is shuffled.
+    """
+    share = min(1.0, MOST_LABELS / max(1, labels.count()))
+    few = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).select("doc_id", "toxic")
+    return docs.select("doc_id", "text").join(F.broadcast(few), "doc_id").select("text", "toxic")
+
+
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that score below 0.5, with all their columns.
 
     ``labels`` has doc_id and toxic for some of them.
     """
-    known = labels.select("doc_id", "toxic").join(docs.select("doc_id", "text"), "doc_id")
-    return score_toxicity(docs, known).where("score < 0.5").drop("score")
+    return score_toxicity(docs, labelled_texts(docs, labels)).where("score < 0.5").drop("score")
