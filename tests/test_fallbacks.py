@@ -1,12 +1,11 @@
-"""The all-in-Spark paths used when parameters are too large to broadcast
-give the same fits as the broadcast paths."""
+"""Fits are the same however many datasets are fitted together."""
 
 from __future__ import annotations
 
 import numpy as np
 import pytest
 
-from trainyard.operators import gmm, kmeans, logistic, trees
+from trainyard.operators import gmm, kmeans, logistic, partials, trees
 from trainyard.plans import models
 
 
@@ -23,38 +22,24 @@ def _by_key(df, cols):
     return {(r.user_id, r.name): tuple(r[c] for c in cols) for r in df.collect()}
 
 
-def test_kmeans_paths_agree(prepared, monkeypatch):
-    points, centers, _ = prepared
-    fast = _by_key(centers, ["c0", "c1"])
-    monkeypatch.setattr(kmeans, "BROADCAST_LIMIT_BYTES", 0)
-    slow = _by_key(kmeans.fit_two_means(points, models.TRAIN_KEY), ["c0", "c1"])
-    assert fast.keys() == slow.keys()
-    for k in fast:
-        for a, b in zip(fast[k], slow[k]):
-            assert np.allclose(a, b, rtol=1e-9, atol=1e-9)
-
-
-def test_logistic_paths_agree(prepared, monkeypatch):
-    _, _, lpoints = prepared
-    fast = _by_key(logistic.fit_logistic(lpoints, models.TRAIN_KEY), ["beta"])
-    monkeypatch.setattr(logistic, "BROADCAST_LIMIT_BYTES", 0)
-    slow = _by_key(logistic.fit_logistic(lpoints, models.TRAIN_KEY), ["beta"])
-    assert fast.keys() == slow.keys()
-    for k in fast:
-        assert np.allclose(fast[k][0], slow[k][0], rtol=1e-4, atol=1e-6)
-
-
-def test_gmm_paths_reach_stationary_points(prepared, spark, monkeypatch):
-    points, centers, _ = prepared
-    monkeypatch.setattr(gmm, "BROADCAST_LIMIT_BYTES", 0)
-    slow = gmm.fit_gmm(points, centers, models.TRAIN_KEY)
-    moved = [r.moved for r in slow.collect()]
-    assert moved and max(moved) < 1e-3
+def test_fits_do_not_depend_on_the_groups_they_run_in(prepared, monkeypatch):
+    points, centers, lpoints = prepared
+    key = models.TRAIN_KEY
+    jobs = [(lambda: kmeans.fit_two_means(points, key), ["c0", "c1"], 1e-9),
+            (lambda: logistic.fit_logistic(lpoints, key), ["beta"], 1e-6),
+            (lambda: gmm.fit_gmm(points, centers, key), ["params"], 1e-2)]
+    together = [_by_key(fit(), cols) for fit, cols, _ in jobs]
+    numbers = points.groupBy(*key).count().count() * 30
+    monkeypatch.setattr(partials, "DRIVER_NUMBERS", numbers)
+    for (fit, cols, slack), expected in zip(jobs, together):
+        found = _by_key(fit(), cols)
+        assert found.keys() == expected.keys()
+        for k in found:
+            for a, b in zip(found[k], expected[k]):
+                assert np.allclose(a, b, rtol=slack, atol=slack * np.max(np.abs(b)))
 
 
 def test_tree_binning_paths_agree(prepared, monkeypatch):
-    import trainyard.operators.partials as partials
-
     _, _, lpoints = prepared
     key = models.TRAIN_KEY
     fast = sorted(map(tuple, trees.bin_features(lpoints, key, max_bins=4).collect()))

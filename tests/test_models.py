@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from trainyard.operators import gmm, isotonic, kmeans
+from trainyard.operators import gmm, isotonic, kmeans, logistic
 from trainyard.plans import models
 
 
@@ -82,6 +82,47 @@ def test_gmm_laws(spark, sf0001):
         assert np.max(np.abs(r2 - r)) < 1e-3
 
 
+def _points(spark, groups):
+    rows = [(name, [float(v) for v in x], 1.0) for name, data in groups.items() for x in data]
+    return spark.createDataFrame(rows, "name string, x array<double>, w double")
+
+
+def test_kmeans_goes_on_until_nothing_moves(spark):
+    # Made-up normal points, on which the centres need more than 100 steps to settle.
+    x = np.random.default_rng(0).normal(size=(20000, 2))
+    c = kmeans.fit_two_means(_points(spark, {"a": x}), ["name"]).first()
+    near = ((x - c.c1) ** 2).sum(axis=1) < ((x - c.c0) ** 2).sum(axis=1)
+    assert np.allclose(x[~near].mean(axis=0), c.c0) and np.allclose(x[near].mean(axis=0), c.c1)
+
+
+def test_mixtures_at_any_scale_beside_one_that_fails(spark):
+    # Made-up groups: seconds since 1970, tiny numbers, and numbers whose squares overflow.
+    rng = np.random.default_rng(1)
+    two = np.concatenate([rng.normal(0, 1, (60, 2)), rng.normal(12, 1, (40, 2))])
+    data = {"times": 1.7e9 + two, "tiny": 1e-4 * two, "huge": 1e200 * two}
+    points = _points(spark, data)
+    found = {r.name: r.params for r in gmm.fit_gmm(points, kmeans.fit_two_means(points, ["name"]), ["name"]).collect()}
+    assert {"times", "tiny"} <= set(found)
+    for name in ("times", "tiny"):
+        r = gmm.responsibilities(data[name], np.asarray(found[name]))
+        assert sorted((r[:, 0] > 0.5)[:60]) in ([False] * 60, [True] * 60)
+        assert ((r[:, 0] > 0.5)[60:] != (r[0, 0] > 0.5)).all()
+
+
+def test_logistic_regression_at_any_scale(spark):
+    # Made-up labels that depend on the first feature, once in its own unit and once with an offset.
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(400, 2))
+    label = (rng.random(400) < 1 / (1 + np.exp(-2 * x[:, 0]))).astype(float)
+    rows = [(name, [float(v) for v in shift + unit * p], 1 - y, y)
+            for name, shift, unit in (("plain", 0, 1), ("times", 1.7e9, 1000)) for p, y in zip(x, label.tolist())]
+    points = spark.createDataFrame(rows, "name string, x array<double>, n0 double, n1 double")
+    beta = {r.name: np.asarray(r.beta) for r in logistic.fit_logistic(points, ["name"]).collect()}
+    assert np.allclose(beta["plain"][1:], 1000 * beta["times"][1:], rtol=1e-3, atol=1e-4)
+    p = 1 / (1 + np.exp(-(beta["plain"][0] + x @ beta["plain"][1:])))
+    assert abs(p.sum() - label.sum()) < 1e-3 and np.abs(x.T @ (label - p)).max() < 1e-2
+
+
 def _accuracy_ok(df: pd.DataFrame, slack: float):
     for _, g in df.groupby(["user_id", "name"]):
         acc = (g.prediction == g.label).mean()

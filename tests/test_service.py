@@ -22,6 +22,7 @@ def root(spark):
         ("u1", "train", "one.txt"): ["0 1 1", "1 1 1", "0 1 1"],
         ("u1", "train", "bad.txt"): ["0 1 2", "x 1 2"],
         ("u1", "train", "three.txt"): ["2 1 2", "0 3 4"],
+        ("u1", "train", "huge.txt"): ["0 1e200 2", "1 5e200 6", "0 3e200 1", "1 2e200 9"],
         ("u1", "test", "good_test.txt"): ["0 1 2", "1 5 6"],
         ("u1", "test", "wide_test.txt"): ["0 1 2 3"],
     }
@@ -32,6 +33,7 @@ def root(spark):
         (5, "u1", "SVM", "good.txt"), (6, "u1", "kmeans", "good.txt"),
         (7, "u1", "KMeans", "missing.txt"), (8, "u1", "RandomForest", "good.txt"),
         (9, "u1", "LogisticRegression", "good.txt"), (10, "u1", None, "good.txt"),
+        (11, "u1", "GaussianMixture", "huge.txt"), (12, "u1", "GaussianMixture", "good.txt"),
     ]
     model_rows = [(i, u, a, d, None, T0, None, 0, 0, None) for i, u, a, d in models]
     model_rows.append((20, "u1", "KMeans", "good.txt", None, T0, T0, 1, 0, "store/u1/model/20"))
@@ -48,9 +50,9 @@ def root(spark):
 
 def test_train_queued_models(spark, root):
     got = {r.model_id: r for r in service.train_queued_models(spark, root).collect()}
-    assert set(got) == set(range(1, 11))
+    assert set(got) == set(range(1, 13))
     ok = {k for k, r in got.items() if r.status == 1}
-    assert ok == {1, 8, 9}
+    assert ok == {1, 8, 9, 12}, "a fit that overflows fails alone"
     assert all(r.status == 2 for k, r in got.items() if k not in ok)
     assert (got[1].n_rows, got[1].width) == (4, 2)
     assert got[7].n_rows == 0 and got[7].width is None
@@ -72,13 +74,13 @@ def test_score_queued_tasks(spark, root):
 def test_rerun_on_new_table_trains_nothing(spark, root):
     work = tempfile.mkdtemp(prefix="service-out-")
     first = service.train_queued_models(spark, root, out=f"{work}/first")
-    assert first.count() == 10
+    assert first.count() == 12
     again_root = f"{work}/tables"
     spark.read.parquet(f"{root}/dataset_lines.parquet").write.parquet(
         f"{again_root}/dataset_lines.parquet")
     updated = spark.read.parquet(f"{work}/first/model_runs")
     assert updated.where("status = 0").count() == 0
-    assert updated.count() == 11
+    assert updated.count() == 13
     updated.write.parquet(f"{again_root}/model_runs.parquet")
     assert service.train_queued_models(spark, again_root, out=f"{work}/second").count() == 0
 

@@ -38,11 +38,6 @@ def trim_ws(value) -> Column:
     return F.regexp_replace(col_of(value), r"^[\t\r\n ]+|[\t\r\n ]+$", "")
 
 
-def is_number_text(token) -> Column:
-    """True when the token is written as a number (finiteness checked apart)."""
-    return col_of(token).rlike(f"^{NUMBER}$")
-
-
 def is_finite(x) -> Column:
     """True for a double that is neither infinite nor NaN."""
     x = col_of(x)

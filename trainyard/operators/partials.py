@@ -12,6 +12,7 @@ shuffled and no dataset, however big, is handled by one task.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trainyard.session import materialize
+
 
 def stack(column: pd.Series) -> np.ndarray:
     """A pandas column of equal-length arrays as a 2-D float matrix."""
@@ -32,6 +35,11 @@ def key_schema(df: DataFrame, columns: list[str]) -> str:
     return ", ".join(f"`{c}` {types[c]}" for c in columns)
 
 
+def _sendable(values: np.ndarray) -> list[float]:
+    """A flat list; what is not a number counts as infinite, because pandas would make it null."""
+    return np.nan_to_num(np.asarray(values, dtype=float).ravel(), nan=np.inf, posinf=np.inf, neginf=-np.inf).tolist()
+
+
 def partial_sums(df: DataFrame, key: list[str], terms: list[str],
                  compute: Callable[[pd.DataFrame], dict[str, np.ndarray] | None],
                  carry: list[str] | None = None, largest: tuple[str, ...] = ()) -> DataFrame:
@@ -59,7 +67,7 @@ def partial_sums(df: DataFrame, key: list[str], terms: list[str],
                     continue
                 first = group.iloc[0]
                 rows.append({**{c: first[c] for c in key + carry},
-                             **{t: np.asarray(out[t], dtype=float).ravel().tolist() for t in terms}})
+                             **{t: _sendable(out[t]) for t in terms}})
             yield pd.DataFrame(rows, columns=key + carry + terms)
 
     parts = df.mapInPandas(run, schema)
@@ -69,6 +77,27 @@ def partial_sums(df: DataFrame, key: list[str], terms: list[str],
     return parts.groupBy(*key).agg(*aggs)
 
 
+#: Numbers (parameters and sums of all datasets) that the driver holds at once while fitting.
+DRIVER_NUMBERS = 8_000_000
+
+
+def fit_in_groups(points: DataFrame, key: list[str], numbers: Callable,
+                  fit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``fit(points)`` for all datasets, in as many groups of datasets as the driver's memory asks for.
+
+    ``numbers(width)`` says how many numbers a dataset of that width needs. A dataset is fitted
+    in the same way whatever its group, so results do not depend on how many datasets there are.
+    """
+    widths = points.groupBy(*key).agg(F.max(F.size("x")).cast("double").alias("_w"))
+    total = widths.agg(F.sum(numbers(F.col("_w")))).first()[0] or 0
+    groups = int(total // DRIVER_NUMBERS) + 1
+    if groups == 1:
+        return fit(points)
+    group = F.pmod(F.xxhash64(*key), F.lit(groups))
+    return reduce(DataFrame.unionByName,
+                  [fit(materialize(points.where(group == g), "fit-group")) for g in range(groups)])
+
+
 # Largest parameter table shipped to every task as a broadcast variable.
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 

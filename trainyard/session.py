@@ -26,14 +26,6 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write below the shared work folder."""
-    root = work_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
-    return root
-
-
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder for one run of one job."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
