@@ -75,18 +75,22 @@ def build(message: bytes, dummy_prefix: bool = True) -> Tokenizer:
 
 
 @lru_cache(maxsize=4)
-def _load(path: str) -> tuple[Callable, np.ndarray, np.ndarray]:
-    """(encoder of text columns, bytes of all pieces, where each piece begins in them).
+def _piece_bytes(path: str) -> tuple[np.ndarray, np.ndarray]:
+    """(bytes of all pieces, where each piece begins in them): all that decoding needs."""
+    with open(path, "rb") as file:
+        spec = sentencepiece_model_pb2.ModelProto.FromString(file.read())
+    surfaces = [_surface(p, spec.trainer_spec.unk_surface) for p in spec.pieces]
+    return np.frombuffer(b"".join(surfaces), np.uint8), np.concatenate([[0], np.cumsum([len(s) for s in surfaces])])
 
-    Kept by each worker process, with the words it has met.
-    """
+
+@lru_cache(maxsize=4)
+def _encoder(path: str) -> Callable:
+    """Encoder of text columns, kept by each worker process with the words it has met."""
     with open(path, "rb") as file:
         message = file.read()
     original = SentencePieceProcessor(model_proto=message)
     spec = sentencepiece_model_pb2.ModelProto()
     spec.ParseFromString(message)
-    surfaces = [_surface(p, spec.trainer_spec.unk_surface) for p in spec.pieces]
-    begins = np.concatenate([[0], np.cumsum([len(s) for s in surfaces])])
     rules = spec.normalizer_spec
     if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not splits_at_spaces(spec):
         whole = build(message)
@@ -97,7 +101,7 @@ def _load(path: str) -> tuple[Callable, np.ndarray, np.ndarray]:
                 strings = [raw[a:b].decode() for a, b in pairwise(offsets)]
                 ids = _verified(strings, [e.ids for e in whole.encode_batch_fast(strings, add_special_tokens=False)], original.encode(strings))
                 yield row, np.array([len(x) for x in ids]), np.fromiter((i for x in ids for i in x), np.uint32)
-        return by_text, np.frombuffer(b"".join(surfaces), np.uint8), begins
+        return by_text
 
     lead = " " if rules.add_dummy_prefix else ""
     tokenizer = build(message, dummy_prefix=False)
@@ -113,7 +117,7 @@ def _load(path: str) -> tuple[Callable, np.ndarray, np.ndarray]:
 
     space = np.zeros(256, dtype=bool)
     space[0x20] = True
-    return PartEncoder(encode, space, lead.encode()), np.frombuffer(b"".join(surfaces), np.uint8), begins
+    return PartEncoder(encode, space, lead.encode())
 
 
 def _surface(piece, unknown: str) -> bytes:
@@ -135,7 +139,7 @@ def _verified(texts: list[str], ids: list[list[int]], expected: list[list[int]])
 
 def _encoded(name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, _, _ = _load(SparkFiles.get(name))
+        encode = _encoder(SparkFiles.get(name))
         for batch in batches:
             for row, sizes, ids in encode(batch.column("text")):
                 ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
@@ -145,7 +149,7 @@ def _encoded(name: str):
 
 def _decoded(name: str, lead: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, surfaces, begins = _load(SparkFiles.get(name))
+        surfaces, begins = _piece_bytes(SparkFiles.get(name))
         for batch in batches:
             lists = batch.column("ids").fill_null([])
             ids = lists.flatten().to_numpy()
