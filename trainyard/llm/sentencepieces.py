@@ -28,6 +28,10 @@ MARK = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNIGRAM, BPE = 1, 2
 
+#: About so many ids are decoded at once.
+DECODED_IDS = 1 << 17
+
+
 def _merges(pieces: dict[str, tuple[int, float]]) -> list[tuple[str, str]]:
     """Every pair that makes a piece, best score first; equal scores by the parts' ids."""
     out = []
@@ -154,12 +158,14 @@ def _decoded(name: str, lead: bool):
             lists = batch.column("ids").fill_null([])
             ids = lists.flatten().to_numpy()
             bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(np.int64)
-            step = 1 << 19
-            texts = []
-            for a, b in pairwise(bounds):
-                out = b"".join(_bytes_of(ids[k:min(k + step, b)], surfaces, begins) for k in range(a, b, step))
-                texts.append(out[1:] if lead and out[:1] == b" " else out)
-            yield batch.append_column("decoded", pa.array([t.decode(errors="replace") for t in texts], pa.string()))
+            # Rows go out in small runs, so that neither side holds a whole batch of texts twice.
+            cuts = np.concatenate([[0], np.flatnonzero(np.diff(bounds[1:] // DECODED_IDS)) + 1, [len(lists)]])
+            for first, last in pairwise(cuts.tolist()):
+                texts = []
+                for a, b in pairwise(bounds[first:last + 1]):
+                    out = b"".join(_bytes_of(ids[k:min(k + DECODED_IDS, b)], surfaces, begins) for k in range(a, b, DECODED_IDS))
+                    texts.append((out[1:] if lead and out[:1] == b" " else out).decode(errors="replace"))
+                yield batch.slice(first, last - first).append_column("decoded", pa.array(texts, pa.string()))
     return run
 
 
