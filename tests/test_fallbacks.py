@@ -27,6 +27,7 @@ def test_fits_do_not_depend_on_the_groups_they_run_in(prepared, monkeypatch):
     key = models.TRAIN_KEY
     jobs = [(lambda: kmeans.fit_two_means(points, key), ["c0", "c1"], 1e-9),
             (lambda: logistic.fit_logistic(lpoints, key), ["beta"], 1e-6),
+            (lambda: trees.fit_trees(lpoints, key), ["vote"], 0),
             (lambda: gmm.fit_gmm(points, centers, key), ["params"], 1e-2)]
     together = [_by_key(fit(), cols) for fit, cols, _ in jobs]
     numbers = points.groupBy(*key).count().count() * 30
@@ -39,15 +40,6 @@ def test_fits_do_not_depend_on_the_groups_they_run_in(prepared, monkeypatch):
                 assert np.allclose(a, b, rtol=slack, atol=slack * np.max(np.abs(b)))
 
 
-def test_tree_binning_paths_agree(prepared, monkeypatch):
-    _, _, lpoints = prepared
-    key = models.TRAIN_KEY
-    fast = sorted(map(tuple, trees.bin_features(lpoints, key, max_bins=4).collect()))
-    monkeypatch.setattr(partials, "BROADCAST_LIMIT_BYTES", 0)
-    slow = sorted(map(tuple, trees.bin_features(lpoints, key, max_bins=4).collect()))
-    assert fast == slow
-
-
 def test_fitters_accept_no_datasets(spark):
     key = ["user_id", "name"]
     empty_w = spark.createDataFrame([], "user_id string, name string, x array<double>, w double")
@@ -57,5 +49,4 @@ def test_fitters_accept_no_datasets(spark):
     assert centers.count() == 0
     assert gmm.fit_gmm(empty_w, centers, key).count() == 0
     assert logistic.fit_logistic(empty_l, key).count() == 0
-    splits, leaves = trees.fit_trees(empty_l, key)
-    assert leaves.count() == 0
+    assert trees.fit_trees(empty_l, key).count() == 0

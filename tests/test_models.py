@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from trainyard.operators import gmm, isotonic, kmeans, logistic
+from trainyard.operators import gmm, isotonic, kmeans, logistic, trees
 from trainyard.plans import models
 
 
@@ -169,3 +169,19 @@ def test_isotonic_two_levels_equal_one(spark):
         exp[lo:hi + 1] = bs / bn
     assert np.allclose(got.fitted.to_numpy(), exp)
     assert (got.n_rows == 2).all()
+
+
+def test_trees_by_hand(spark):
+    # Made-up labels: 1 inside a square, so two features and several levels are needed.
+    grid = [(float(i), float(j)) for i in range(6) for j in range(6)]
+    inside = [1 <= i <= 3 and 2 <= j <= 4 for i, j in grid]
+    rows = [("square", list(x), float(not y), float(y)) for x, y in zip(grid, inside)]
+    rows += [("one row", [5.0], 1.0, 3.0), ("same label", [1.0], 2.0, 0.0), ("same label", [2.0], 1.0, 0.0)]
+    points = spark.createDataFrame(rows, "name string, x array<double>, n0 double, n1 double")
+    for n_trees in (1, 10):
+        fitted = trees.fit_trees(points, ["name"], n_trees=n_trees)
+        got = {(r.name, *r.x): r.probability for r in trees.predict(points, fitted, ["name"]).collect()}
+        assert len(got) == len(rows)
+        assert got["one row", 5.0] == 1.0 and got["same label", 1.0] == got["same label", 2.0] == 0.0
+        right = sum((got["square", *x] > 0.5) == y for x, y in zip(grid, inside))
+        assert right == 36 if n_trees == 1 else right >= 32
