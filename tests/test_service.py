@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from trainyard.plans import service
-from trainyard.schemas import DATASET_LINES, MODEL_RUNS, TASK_RUNS
+from trainyard.schemas import DATASET_LINES, DELETE_REQUESTS, MODEL_RUNS, SUBMISSIONS, TASK_RUNS
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, 0)
 
@@ -39,11 +39,22 @@ def root(spark):
     model_rows.append((20, "u1", "KMeans", "good.txt", None, T0, T0, 1, 0, "store/u1/model/20"))
     tasks = [(100, 20, "good.txt"), (101, 20, "good_test.txt"), (102, 20, "wide_test.txt"),
              (103, 99, "good.txt"), (104, 5, "good.txt")]
+    # Two succeeded models of their own for the accuracy report; task 105 is finished.
+    model_rows += [(i, "u1", a, "good.txt", None, T0, T0, 1, 0, f"store/u1/model/{i}")
+                   for i, a in ((21, "DecisionTree"), (22, "RandomForest"))]
+    submissions = [(200, "model", "u1", None, "KMeans", "good.txt", "", T0),
+                   (201, "model", "u1", None, "SVM", "good.txt", "", T0),
+                   (300, "task", "u1", 20, None, "good_test.txt", "", T0),
+                   (301, "task", "u1", 1, None, None, None, T0), (302, "task", "u1", 5, None, None, None, T0)]
+    requests = [(1, "model", 9, None, T0), (2, "task", None, 300, T0)]
     task_rows = [(t, m, "u1", "KMeans", d, None, T0, None, 0, 0, None, None) for t, m, d in tasks]
+    task_rows += [(105 + i, m, "u1", "DecisionTree", "good_test.txt", None, T0, T0, 1, 0, None, "r") for i, m in enumerate((21, 21, 22))]
     folder = os.path.join(tempfile.mkdtemp(prefix="service-tables-"), "tables")
     for name, rows, schema in (("dataset_lines", lines, DATASET_LINES),
                                ("model_runs", model_rows, MODEL_RUNS),
-                               ("task_runs", task_rows, TASK_RUNS)):
+                               ("task_runs", task_rows, TASK_RUNS),
+                               ("submissions", submissions, SUBMISSIONS),
+                               ("delete_requests", requests, DELETE_REQUESTS)):
         spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
     return folder
 
@@ -80,7 +91,7 @@ def test_rerun_on_new_table_trains_nothing(spark, root):
         f"{again_root}/dataset_lines.parquet")
     updated = spark.read.parquet(f"{work}/first/model_runs")
     assert updated.where("status = 0").count() == 0
-    assert updated.count() == 13
+    assert updated.count() == 15
     updated.write.parquet(f"{again_root}/model_runs.parquet")
     assert service.train_queued_models(spark, again_root, out=f"{work}/second").count() == 0
 
@@ -104,3 +115,29 @@ def test_times_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert row.t == "2026-03-08 02:30:00"
+
+
+def test_current_models_score_their_owners_test_datasets(spark, root):
+    rows = service.score_with_saved_models(spark, root).collect()
+    assert {(r.model_id, r["name"], r.line_no) for r in rows} == {(m, "good_test.txt", n) for m in (20, 21, 22) for n in (0, 1)}
+    assert len(rows) == 6
+    assert [r.prediction for r in sorted(rows, key=lambda r: r.line_no) if r.model_id == 21] == [0.0, 1.0]
+
+
+def test_accuracy_on_test_datasets(spark, root):
+    rows = {r.model_id: tuple(r) for r in service.score_test_datasets(spark, root).collect()}
+    assert set(rows) == {21, 22}
+    assert rows[21] == (21, "good_test.txt", 2, 1, 2, 1.0, 1.0)
+
+
+def test_service_cycle_leaves_nothing_waiting(spark, root):
+    work = tempfile.mkdtemp(prefix="service-cycle-")
+    runs = {(r.kind, r.run_id): r.status for r in service.run_service_cycle(spark, root, out=f"{work}/a").collect()}
+    assert set(runs.values()) == {1, 2}
+    assert runs["model", 200] == 1 and runs["model", 201] == 2 and ("model", 9) not in runs
+    assert runs["task", 301] == 1 and runs["task", 100] == 1 and runs["task", 102] == 2
+    assert ("task", 300) not in runs and ("task", 302) not in runs
+    for name in ("dataset_lines", "submissions", "delete_requests"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{work}/a/{name}.parquet")
+    again = service.run_service_cycle(spark, f"{work}/a", out=f"{work}/b").collect()
+    assert {(r.kind, r.run_id): r.status for r in again} == runs
