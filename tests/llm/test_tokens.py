@@ -24,6 +24,7 @@ def test_sentencepiece_ids_and_texts(spark, docs):
     original = SentencePieceProcessor(model_file=path)
     rows = sentencepieces.decode(sentencepieces.encode(docs, path), path).collect()
     assert len(rows) == len(TEXTS)
+    assert sorted(sentencepieces.encode_and_decode(docs, path).collect(), key=lambda r: r["doc_id"]) == sorted(rows, key=lambda r: r["doc_id"])
     for r in rows:
         text = TEXTS[r["doc_id"]] or ""
         assert r["ids"] == original.encode(text)

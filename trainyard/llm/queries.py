@@ -97,7 +97,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def sentencepiece_tokens(spark: SparkSession, root: str, model: str = "piece_bpe_32k.model") -> DataFrame:
     """Encode every document, decode the ids again and say whether the text came back."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], model)
-    coded = sentencepieces.decode(sentencepieces.encode(_table(spark, root, "documents").select("doc_id", "text"), path), path)
+    coded = sentencepieces.encode_and_decode(_table(spark, root, "documents").select("doc_id", "text"), path)
     return coded.select("doc_id", F.size("ids").alias("n_tokens"), "ids",
                         (F.col("decoded") == F.coalesce(F.translate("text", sentencepieces.MARK, " "), F.lit(""))).alias("round_trip"))
 

@@ -181,6 +181,12 @@ def _shipped(df: DataFrame, model_path: str) -> str:
     return os.path.basename(model_path)
 
 
+def _puts_space_first(model_path: str) -> bool:
+    """Whether the model puts a space before every text."""
+    with open(model_path, "rb") as file:
+        return sentencepiece_model_pb2.ModelProto.FromString(file.read()).normalizer_spec.add_dummy_prefix
+
+
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """``docs`` with ids (array of int) added: the token ids of the column text.
 
@@ -202,6 +208,12 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     """
     name = _shipped(encoded, model_path)
     kinds = ", ".join(f"`{c}` {t}" for c, t in encoded.dtypes)
-    with open(model_path, "rb") as file:
-        spec = sentencepiece_model_pb2.ModelProto.FromString(file.read())
-    return encoded.mapInArrow(_decoded(name, spec.normalizer_spec.add_dummy_prefix), f"{kinds}, decoded string")
+    return encoded.mapInArrow(_decoded(name, _puts_space_first(model_path)), f"{kinds}, decoded string")
+
+
+def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
+    """``decode(encode(docs))`` in one worker process a task instead of two."""
+    name = _shipped(docs, model_path)
+    kinds = ", ".join(f"`{c}` {t}" for c, t in docs.dtypes)
+    encoded, decoded = _encoded(name), _decoded(name, _puts_space_first(model_path))
+    return docs.mapInArrow(lambda batches: decoded(encoded(batches)), f"{kinds}, ids array<int>, decoded string")
