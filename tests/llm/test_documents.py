@@ -80,10 +80,16 @@ def test_repeated_lines(spark):
             (4, line.replace("quick brown", "slow")), (5, None), (6, ""), (None, line), (7, line + "\n" + line)]
     found = line_duplicates.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r["doc_id"]: r["text"] for r in found.collect()} == {
-        1: line + "\nshort", 2: "short", 3: "something else that is long enough",
+        1: line + "\nshort", 2: "", 3: "something else that is long enough",
         4: line.replace("quick brown", "slow"), 5: None, 6: "", None: line, 7: ""}
 
 
+def test_short_lines_repeat_only_exactly(spark):
+    rows = [(1, "Menu\n\n  \nHome"), (2, "Menu\n\n  \nhome\nMenu"), (3, "Menus\n\nHome"), (4, "é\nMenu\n")]
+    found = line_duplicates.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == {1: "Menu\n\n  \nHome", 2: "\n  \nhome", 3: "Menus\n", 4: "é\n"}
+
+
 def test_curve_visits_neighbours(spark):
     cells = spark.range(4096).select(*((F.col("id") / 16 ** k).cast("int").alias(f"x{k}") % 16 for k in range(3))).toDF("a", "b", "c")
     rows = np.array(cells.select(curve_shards.curve_index([F.col("a"), F.col("b"), F.col("c")], 4), "a", "b", "c").collect())

@@ -5,7 +5,8 @@ into edits + 1 segments, of which one survives in any linked line, so lines are
 segments: every line offers its own segments, and asks for the substrings that a line of the
 same length or a slightly shorter one could hold at the places that edits allow. Lines that
 meet are compared with a banded bit-parallel edit distance. Of each component of linked lines
-the first line stays, in order of doc_id and line number.
+the first line stays, in order of doc_id and line number. Short lines are linked only when they
+are equal: a few edits turn one into another that says something else.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 
 from trainyard.llm.blocks import linked_components
 from trainyard.llm.filters import hash_marks, may_hold
-from trainyard.llm.hashing import Sums, text_slices
+from trainyard.llm.hashing import SPACED, Sums, text_slices
 from trainyard.llm.storage import shuffle_width, staged
 
-#: Shorter lines (in bytes) are layout rather than content and always stay.
+#: Shorter lines (in bytes) are compared without edits; blank ones among them are layout and stay.
 SHORTEST = 20
 
 #: Bytes of text in one block of the search.
@@ -179,10 +180,14 @@ def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return start, end, owner, np.arange(len(owner)) - first[owner]
 
 
-def _long_lines(batch_column) -> Iterator[tuple[int, np.ndarray, Sums, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _hashed_lines(batch_column, short: bool = False) -> Iterator[tuple[int, np.ndarray, Sums, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Lines of at least SHORTEST bytes; with ``short``, also shorter ones that are not blank."""
     for row, data, offsets in text_slices(batch_column):
         start, end, text, number = _lines(data, offsets)
         keep = end - start >= SHORTEST
+        if short:
+            filled = np.concatenate([[0], np.cumsum(SPACED[data])])
+            keep |= filled[end] > filled[start]
         start, end = start[keep], end[keep]
         sums = Sums(data)
         yield row, data, sums, start, end, text[keep], number[keep], sums.hash(start, end).view(np.int64)
@@ -190,7 +195,7 @@ def _long_lines(batch_column) -> Iterator[tuple[int, np.ndarray, Sums, np.ndarra
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, _, _, _, _, text, number, node in _long_lines(batch.column(1)):
+        for row, _, _, _, _, text, number, node in _hashed_lines(batch.column(1), short=True):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(text + row)), pa.array(number.astype(np.int32)), pa.array(node)], ["doc_id", "line", "node"])
 
@@ -200,7 +205,7 @@ def _key_blobs(edits: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known, keys, nodes = np.zeros(0, np.int64), [], []
-            for _, _, sums, start, end, _, _, node in _long_lines(batch.column(1)):
+            for _, _, sums, start, end, _, _, node in _hashed_lines(batch.column(1)):
                 node, first = np.unique(node, return_index=True)
                 new = ~np.isin(node, known)
                 node, first = node[new], first[new]
@@ -254,7 +259,7 @@ def _wanted_lines(marks: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known = np.zeros(0, np.int64)
-            for _, data, _, start, end, _, _, node in _long_lines(batch.column(1)):
+            for _, data, _, start, end, _, _, node in _hashed_lines(batch.column(1)):
                 node, first = np.unique(node, return_index=True)
                 new = may_hold(marks, node) & ~np.isin(node, known)
                 node, first = node[new], first[new]
@@ -299,7 +304,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     """``docs`` with the lines dropped that repeat an earlier line, up to ``edits`` edits.
 
     All columns stay; ``gone`` is added: the numbers, from 0, of the lines dropped (null: none).
-    Lines of under 20 bytes stay, and so does everything in rows with a null text or doc_id.
+    Lines of under 20 bytes are dropped only when they repeat one exactly, and stay when blank.
+    Everything in rows with a null text or doc_id stays.
     Earlier means a smaller doc_id, then a smaller line number. Rows that repeat a doc_id lose
     the same lines. The input must not have a column named gone.
     """
