@@ -1,7 +1,9 @@
 """Text operators against brute-force versions, on small tables with odd rows made up for the test."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -131,6 +133,29 @@ def test_urls(spark):
     assert rows[0]["verdict"] == "allow" and rows[6]["verdict"] == "block"
 
 
+def test_url_models_count_every_run_apart(spark):
+    # Random hosts, made up for the test: far more distinct runs than a small table could tell apart.
+    rng = random.Random(5)
+    urls = ["http://" + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=60)) + rng.choice([".org/", ".net/", ".com/"]) for _ in range(6000)]
+    rules = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "net", "/")]
+    found = {r["page_id"]: r["difference"] for r in url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()}
+    assert len(found) == len(urls)
+    seen = {}
+    for ending in ("org/", "net/"):
+        seen[ending] = Counter(("^" + u)[max(0, i - k):i + 1] for u in urls if u.endswith(ending) for i in range(len(u) + 1) for k in range(min(i, 4) + 1))
+    for page in range(0, 6000, 300):
+        url, total = "^" + urls[page], {}
+        for ending, n in seen.items():
+            everything = sum(c for run, c in n.items() if len(run) == 1)
+            total[ending] = 0.0
+            for i in range(1, len(url)):
+                chance = 1 / 256
+                for k in range(min(i, 4) + 1):
+                    chance = (n[url[i - k:i + 1]] + 2 * chance) / ((n[url[i - k:i]] if k else everything) + 2)
+                total[ending] += math.log(chance)
+        assert found[page] == pytest.approx((total["org/"] - total["net/"]) / (len(url) - 1), abs=1e-9)
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     odd = spark.createDataFrame([(-1, None, None), (-2, "12 ...", "en"), (-3, "", "fr")], "doc_id long, text string, lang string")

@@ -4,7 +4,8 @@ URLs that a rule allows teach one model, those that a rule blocks the other. Bot
 variable-order Markov models: the chance of a character is estimated from the longest known
 context and smoothed with all shorter ones. A URL without a rule is judged by the difference
 of its log-likelihoods per character, against a threshold set where it separates ruled URLs
-best. Counts cover every ruled URL; they are kept in tables of fixed size.
+best. Counts cover every ruled URL and are kept exactly, in a Spark table with a row for each
+distinct run of characters; blocks of URLs get the rows of their own runs by a join.
 """
 
 from __future__ import annotations
@@ -17,17 +18,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trainyard.llm.hashing import mix, text_slices
+from trainyard.llm.hashing import text_slices
+from trainyard.llm.storage import staged
 
 #: Longest run of characters that is counted: up to four of context and the one they predict.
 ORDER = 5
-SLOTS = 1 << 17
+
+#: Bits of a run's number that tell its characters; the bits above tell its length.
+RUN_BITS = 9 * ORDER
+
+#: At most 2**BLOCK_BITS URLs are scored at once, with the counts of their runs.
+BLOCK_BITS = 12
 
 #: How many sightings of a context weigh as much as the estimate from shorter contexts.
 SMOOTHING = 2.0
 
 #: Half of the ruled URLs, by a hash of the URL, calibrates the model of the other half.
 FOLDS = 2
+COUNTS = [f"n{k}" for k in range(FOLDS * 2)]  # by fold, blocked before allowed
 
 #: Bounds and steps of the differences among which the threshold is chosen.
 SPREAD, STEPS = 8.0, 1600
@@ -63,70 +71,86 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> tuple[Column
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(slots of the runs of 1 to ORDER characters that end at each place, texts, lengths).
+    """(numbers of the runs of 1 to ORDER characters that end at each place, texts, lengths).
 
-    Every text gets a mark before its first character; a run that would begin earlier has slot -1.
+    Different runs have different numbers. Every text gets a mark before its first character; a
+    run that would begin earlier has number -1.
     """
     n = np.diff(offsets)
     begin = offsets[:-1] + np.arange(len(n))
-    letters = np.insert(data, offsets[:-1], 2).astype(np.uint64) + np.uint64(1)
+    letters = np.insert(data.astype(np.int64) + 1, offsets[:-1], 0)
     text = np.repeat(np.arange(len(n)), n + 1)
     place = np.arange(len(letters)) - begin[text]
-    value, slots = np.zeros(len(letters), np.uint64), np.full((ORDER, len(letters)), -1)
+    value, runs = np.zeros(len(letters), np.int64), np.full((ORDER, len(letters)), -1)
     for k in range(ORDER):
-        value[k:] += letters[:len(letters) - k] << np.uint64(9 * k)
+        value[k:] += letters[:len(letters) - k] << (9 * k)
         ok = place >= k
-        slots[k, ok] = (mix(value[ok] + np.uint64(k << 50)) % np.uint64(SLOTS)).astype(np.int64)
-    return slots, text, n
+        runs[k, ok] = value[ok] + (k << RUN_BITS)
+    return runs, text, n
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(slot, n) by model; a slot's number tells fold, verdict and run length."""
-    total = np.zeros(FOLDS * 2 * ORDER * SLOTS, dtype=np.int64)
+    """(run, model, n) of every slice of (url, model)."""
     for batch in batches:
         model = batch.column(1).to_numpy()
         for row, data, offsets in text_slices(batch.column(0)):
-            slots, text, _ = _runs(data, offsets)
-            for k in range(ORDER):
-                ok = slots[k] >= 0
-                np.add.at(total, (model[row + text[ok]] * ORDER + k) * SLOTS + slots[k, ok], 1)
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
-
-
-def _per_character(counts: np.ndarray, slots: np.ndarray, text: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Mean log-likelihood of each text's characters under the model with these counts."""
-    chance = np.full(slots.shape[1], 1 / 256)
-    context = np.full(slots.shape[1], float(counts[0].sum()))
+            runs, text, _ = _runs(data, offsets)
+            both = (runs * len(COUNTS) + model[row + text])[runs >= 0]
+            both, n = np.unique(both, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(both // len(COUNTS)), pa.array(both % len(COUNTS)), pa.array(n)], ["run", "model", "n"])
+
+
+def _block_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(block, run) of every slice of (url, block), mostly without repeats."""
+    for batch in batches:
+        block = batch.column(1).to_numpy()
+        for row, data, offsets in text_slices(batch.column(0)):
+            runs, text, _ = _runs(data, offsets)
+            for b in np.unique(block[row:row + len(offsets) - 1]):
+                found = np.unique(runs[:, block[row + text] == b])
+                found = found[found >= 0]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), b)), pa.array(found)], ["block", "run"])
+
+
+def _per_character(seen: np.ndarray, total: int, runs: np.ndarray, text: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Mean log-likelihood of each text's characters under the model that saw each run so often."""
+    chance = np.full(runs.shape[1], 1 / 256)
+    context = np.full(runs.shape[1], float(total))
     for k in range(ORDER):
-        ok = slots[k] >= 0
-        seen = np.where(ok, counts[k][slots[k]], 0)
-        chance = np.where(ok, (seen + SMOOTHING * chance) / (context + SMOOTHING), chance)
+        ok = runs[k] >= 0
+        chance = np.where(ok, (seen[k] + SMOOTHING * chance) / (context + SMOOTHING), chance)
         # The next longer run's context is the run of this length that ends one place before.
-        context = np.concatenate([[0.0], seen[:-1].astype(float)])
+        context = np.concatenate([[0.0], seen[k, :-1].astype(float)])
     first = np.concatenate([[True], text[1:] != text[:-1]])
     return np.bincount(text, np.where(first, 0, np.log(np.maximum(chance, 1e-300))), minlength=len(lengths)) / np.maximum(lengths, 1)
 
 
-def _differences(models: dict[int, np.ndarray]):
-    """Adds the difference between the models for allowed and blocked URLs; ``use`` names the pair."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            use = batch.column("use").to_numpy()
-            out = np.zeros(len(use))
-            for row, data, offsets in text_slices(batch.column("url")):
-                slots, text, lengths = _runs(data, offsets)
-                for key, model in models.items():
-                    value = _per_character(model[1], slots, text, lengths) - _per_character(model[0], slots, text, lengths)
-                    mine = use[row:row + len(lengths)] == key
-                    out[row:row + len(lengths)][mine] = value[mine]
-            yield batch.append_column("difference", pa.array(out))
-    return run
-
+def _differences(totals: np.ndarray):
+    """Adds the difference between the models for allowed and blocked URLs to a block of URLs.
 
-def _scored(urls: DataFrame, models: dict[int, np.ndarray]) -> DataFrame:
-    kinds = ", ".join(f"`{c}` {t}" for c, t in urls.dtypes)
-    return urls.mapInArrow(_differences(models), f"{kinds}, difference double")
+    ``difference`` is under the models of all ruled URLs, ``other`` under those of the other folds.
+    """
+    def run(urls: pa.Table, counts: pa.Table) -> pa.Table:
+        counts = counts.sort_by("run")
+        known = np.append(counts["run"].to_numpy(), np.iinfo(np.int64).max)
+        n = np.stack([np.append(counts[c].to_numpy(), 0) for c in COUNTS])
+        fold = urls["fold"].to_numpy()
+        whole, other = np.zeros(len(fold)), np.zeros(len(fold))
+        for row, data, offsets in text_slices(urls["url"]):
+            runs, text, lengths = _runs(data, offsets)
+            at = np.searchsorted(known, runs)
+            seen = np.where(known[at] == runs, n[:, at], 0).reshape(FOLDS, 2, *runs.shape)
+            rows = slice(row, row + len(lengths))
+
+            def difference(use: list[int]) -> np.ndarray:
+                blocked, allowed = (_per_character(seen[use, v].sum(axis=0), totals[use, v].sum(), runs, text, lengths) for v in range(2))
+                return allowed - blocked
+
+            whole[rows] = difference(list(range(FOLDS)))
+            for k in range(FOLDS):
+                other[rows] = np.where(fold[rows] == k, difference([f for f in range(FOLDS) if f != k]), other[rows])
+        return urls.append_column("difference", pa.array(whole)).append_column("other", pa.array(other))
+    return run
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -141,21 +165,23 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     urls = (pages.select("page_id", "url").withColumns({"host": host, "path": path})
             .withColumns({"rule": rule, "verdict": verdict, "fold": F.pmod(F.xxhash64("url"), F.lit(FOLDS)).cast("int")}))
+    # Neighbouring rows of a partition share a block, so its size does not depend on the URLs.
+    urls = staged(urls.withColumn("block", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)), "urls")
     model = F.col("fold") * 2 + (F.col("verdict") == "allow").cast("int")
-    rows = (urls.where("verdict is not null").select("url", model.alias("model")).mapInArrow(_counts, "slot long, n long")
-            .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())  # at most a row for each slot
-    counts = np.zeros(FOLDS * 2 * ORDER * SLOTS, dtype=np.int64)
-    counts[rows["slot"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    counts = counts.reshape(FOLDS, 2, ORDER, SLOTS)
-    whole = counts.sum(axis=0)
+    counts = staged(urls.where("verdict is not null").select("url", model.cast("long").alias("model"))
+                    .mapInArrow(_counts, "run long, model long, n long").groupBy("run")
+                    .agg(*(F.sum(F.when(F.col("model") == k, F.col("n")).otherwise(0)).alias(c) for k, c in enumerate(COUNTS))), "character-runs")
+    single = counts.where(F.col("run") < 1 << RUN_BITS).agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in COUNTS)).first()
+    totals = np.array(single, dtype=np.int64).reshape(FOLDS, 2)
+    runs = urls.select("url", "block").mapInArrow(_block_runs, "block long, run long").distinct().join(counts, "run")
+    kinds = ", ".join(f"`{c}` {t}" for c, t in urls.dtypes)
+    scored = staged(urls.groupBy("block").cogroup(runs.groupBy("block"))
+                    .applyInArrow(_differences(totals), f"{kinds}, difference double, other double"), "url-differences")
     threshold = -np.inf
-    if whole[:, 0].sum(axis=1).all():
-        others = {k: whole - counts[k] for k in range(FOLDS)}
-        step = F.least(F.greatest(F.floor((F.col("difference") + SPREAD) * (STEPS / (2 * SPREAD))), F.lit(0)), F.lit(STEPS - 1))
-        tried = (_scored(urls.where("verdict is not null").select("url", "verdict", F.col("fold").alias("use")), others)
-                 .groupBy(step.alias("step"), (F.col("verdict") == "allow").alias("allowed")).count().collect())
+    if totals.sum(axis=0).all():
+        step = F.least(F.greatest(F.floor((F.col("other") + SPREAD) * (STEPS / (2 * SPREAD))), F.lit(0)), F.lit(STEPS - 1))
+        tried = scored.where("verdict is not null").groupBy(step.alias("step"), (F.col("verdict") == "allow").alias("allowed")).count().collect()
         threshold = _best_threshold(tried)
-    scored = _scored(urls.select("page_id", "url", "host", "path", "rule", "verdict", F.lit(-1).alias("use")), {-1: whole})
     own = F.when(F.col("difference") >= F.lit(float(threshold)), "allow").otherwise("block")
     return scored.select("page_id", "host", "path", "rule", F.coalesce("verdict", own).alias("verdict"), "difference")
 
