@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trainyard.llm import curve_shards, decontamination, languages, line_duplicates, near_duplicates, toxicity, url_filter, vector_search
+from trainyard.llm import curve_shards, decontamination, languages, line_duplicates, near_duplicates, queries, toxicity, url_filter, vector_search
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +108,24 @@ def test_shards_are_even(spark):
     assert curve_shards.shard_along_curve(rows.limit(0), 7, ["kind"], "id").count() == 0
 
 
+def test_shard_files_hold_whole_documents(spark, data_dir, tmp_path):
+    found = queries.curve_ordered_shards(spark, f"{data_dir}/sf0.001")
+    files = found.inputFiles()
+    assert {int(re.search(r"/shard=(\d+)/", f)[1]) for f in files} == set(range(queries.N_SHARDS))
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    stored = spark.read.parquet(files[0].split("/shard=")[0])
+    assert stored.count() == docs.count() and stored.select(docs.columns).exceptAll(docs).isEmpty()
+    assert found.select("doc_id", "text_crc32").exceptAll(docs.selectExpr("doc_id", "crc32(cast(coalesce(text, '') as binary))")).isEmpty()
+
+    rows = spark.createDataFrame([(i, "x" * i) for i in range(101)], "id long, kind string")
+    sharded = curve_shards.shard_along_curve(rows, 3, ["id"], "id")
+    back = curve_shards.write_shards(sharded, str(tmp_path / "shards"), file_rows=10)
+    assert sorted(back.collect()) == sorted(sharded.collect())
+    slots = back.groupBy("shard", F.regexp_extract(F.input_file_name(), r"slots=(\d+)", 1).cast("int").alias("part")).agg(F.min("slot"), F.max("slot")).collect()
+    assert len(slots) == 12 and all(part * 10 <= low <= high < part * 10 + 10 for _, part, low, high in slots)
+    assert curve_shards.write_shards(sharded.limit(0), str(tmp_path / "none")).count() == 0
+
+
 def test_threshold_search_is_exact():
     rng = np.random.default_rng(3)
     vectors = rng.integers(-5, 6, (300, 6))

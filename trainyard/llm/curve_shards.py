@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from trainyard.llm.storage import shuffle_width, staged
 
+#: At most so many rows of a shard lie in one folder of files.
+FILE_ROWS = 50_000
+
 
 def _curve_tables(dims: int) -> tuple[list[int], list[int]]:
     """For every orientation of the curve in a cell and every sub-cell: the sub-cell's place
@@ -107,6 +110,14 @@ def shard_along_curve(df: DataFrame, n_shards: int, dims: list[str], tie: str, b
             .withColumn("shard", F.col("shard").cast("int")).drop("part", "before", "number", "rank"))
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write each shard as its own folder ``shard=N`` of Parquet files, rows in slot order."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(sharded: DataFrame, path: str, file_rows: int = FILE_ROWS) -> DataFrame:
+    """Write each shard as its own folder of Parquet files and read them all back.
+
+    A shard's files lie in ``shard=N/slots=K``: slots K * file_rows and up, rows in slot order.
+    Tasks write what they hold, so no shard has to pass through one task. The input must not
+    have a column named slots.
+    """
+    ranged = sharded.withColumn("slots", F.expr(f"slot div {file_rows}"))
+    (ranged.sortWithinPartitions("shard", "slots", "slot").write.option("compression", "zstd")
+     .partitionBy("shard", "slots").parquet(path))
+    return sharded.sparkSession.read.schema(ranged.schema).parquet(path).select(*sharded.columns)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.llm import (
@@ -30,15 +30,22 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def curve_ordered_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Deal all documents into 40 shards of equal row count, along a curve through their metadata."""
-    docs = _table(spark, root, "documents").select(
-        "doc_id", "source", "lang", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
-    return shards_digest(curve_shards.shard_along_curve(docs, N_SHARDS, ["source", "lang", "size", "doc_id"], tie="doc_id"))
+    """Write all documents as 40 shards of equal row count, along a curve through their metadata.
+
+    The rows describe the documents as read back from the shard files.
+    """
+    docs = _table(spark, root, "documents").withColumn("size", _stored_size())
+    sharded = curve_shards.shard_along_curve(docs, N_SHARDS, ["source", "lang", "size", "doc_id"], tie="doc_id")
+    return shards_digest(curve_shards.write_shards(sharded.drop("size"), new_work_dir(spark, "shards")))
+
+
+def _stored_size() -> Column:
+    return (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long")
 
 
 def shards_digest(sharded: DataFrame) -> DataFrame:
-    return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    return sharded.select("doc_id", _stored_size().alias("size"), checksum.alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
                           F.lit(None).cast("int").alias("grown_shard"), "curve")
 
 
