@@ -189,6 +189,19 @@ def test_languages_and_toxicity_on_held_out_rows(spark, data_dir):
     assert scored.where("doc_id < 0 and score < 0.5").count() == 3
 
 
+def test_every_language_can_be_found(spark):
+    # 230 languages made up for the test, each with words of its own.
+    rng = random.Random(9)
+    rows = []
+    for k in range(230):
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(12)]
+        rows += [(k * 8 + i, " ".join(rng.choices(words, k=60)), f"l{k}") for i in range(8)]
+    found = languages.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("doc_id") % 4 != 0)
+    predicted = {r["doc_id"]: r["lang_pred"] for r in found.collect()}
+    assert len(set(predicted.values())) == 230
+    assert sum(predicted[i] == lang for i, _, lang in rows if i % 4 == 0) > 0.95 * 460
+
+
 def test_clause_machine_weighs_context():
     machine = toxicity.clause_machine()
 

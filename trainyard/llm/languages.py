@@ -4,6 +4,9 @@ Every language has a codeword of bits. For each bit a linear classifier over cha
 trigrams is fitted, which tells the languages with that bit from the others. A text's language
 is the one whose codeword fits the classifiers' outputs with the least loss; the lead over the
 second best is its score, so texts between two languages can be told by a low one.
+
+The classifiers are ridge regressions, solved by conjugate gradients: Spark adds up the products
+that each step needs over the sampled rows, and only weights and their sums reach the driver.
 """
 
 from __future__ import annotations
@@ -17,14 +20,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.llm.hashing import text_slices
+from trainyard.llm.storage import staged
 
 FEATURES = 1 << 13
 
 #: At most so many rows of each language are learned from, those with the smallest hash.
 SAMPLE_PER_LANGUAGE = 400
 
-#: At most so many languages are told apart, the most frequent ones.
-MOST_LANGUAGES = 200
+#: Weight of the penalty, and the share of the right-hand side at which the solution is close enough.
+PENALTY, CLOSE = 0.1, 1e-3
+
+#: Each bit is fitted on all sampled rows and on those outside each half, which tell its worth.
+FITS = 3
+
+#: Rows multiplied at once, and parts in which sums are added up.
+ROWS, PARTS = 256, 16
 
 UNKNOWN = "und"
 
@@ -43,16 +53,96 @@ def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return (value * np.uint32(2246822519) >> np.uint32(19))[use].astype(np.int64), text[use]
 
 
-def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """lang and the trigram frequencies of each text, scaled to length one."""
+def _profiles(names: list[str]):
+    """label (place in ``names``), half, and the trigram frequencies of each text, scaled to length one."""
+    label = {name: k for k, name in enumerate(names)}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = np.array([label[x] for x in batch.column(0).to_pylist()], dtype=np.int32)
+            for row, data, offsets in text_slices(batch.column(1)):
+                feature, text = _trigrams(data, offsets)
+                n = len(offsets) - 1
+                key, count = np.unique(text * FEATURES + feature, return_counts=True)
+                value = np.sqrt(count / np.maximum(np.bincount(key // FEATURES, count, minlength=n), 1)[key // FEATURES]).astype(np.float32)
+                cuts = np.searchsorted(key, np.arange(n + 1) * FEATURES)
+                feature = (key % FEATURES).astype(np.int16)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(labels[row:row + n]), batch.column(2).slice(row, n),
+                    pa.array([feature[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                    pa.array([value[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], ["label", "half", "features", "shares"])
+    return run
+
+
+def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(labels, halves, trigram frequencies) of ROWS rows at a time."""
     for batch in batches:
-        for row, data, offsets in text_slices(batch.column(1)):
-            feature, text = _trigrams(data, offsets)
-            n = len(offsets) - 1
-            counts = np.sqrt(np.bincount(text * FEATURES + feature, minlength=n * FEATURES).reshape(n, FEATURES)).astype(np.float32)
-            counts /= np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, n), pa.array([c.tobytes() for c in counts], pa.binary())], ["lang", "profile"])
+        for first in range(0, batch.num_rows, ROWS):
+            part = batch.slice(first, ROWS)
+            x = np.zeros((part.num_rows, FEATURES))
+            for k, (features, shares) in enumerate(zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True)):
+                x[k, np.frombuffer(features, np.int16)] = np.frombuffer(shares, np.float32)
+            yield part.column(0).to_numpy(), part.column(1).to_numpy(), x
+
+
+def _products(words: np.ndarray, weights: np.ndarray | None):
+    """Sums over rows of their frequencies times their outputs: the codewords' bits without weights."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((FEATURES, FITS * words.shape[1]))
+        for label, half, x in _matrices(batches):
+            outputs = np.tile(words[label], FITS) if weights is None else x @ weights
+            learns = np.stack([half >= 0, half != 0, half != 1], axis=1)
+            total += x.T @ (outputs * np.repeat(learns, words.shape[1], axis=1))
+        yield pa.RecordBatch.from_arrays([
+            pa.array(np.arange(PARTS, dtype=np.int32)), pa.array([t.tobytes() for t in np.split(total, PARTS)], pa.binary())], ["part", "sums"])
+    return run
+
+
+def _added(table: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(x.as_py()) for x in table["sums"])
+    return pa.table({"part": table["part"].slice(0, 1), "sums": pa.array([total.tobytes()], pa.binary())})
+
+
+def _summed(rows: DataFrame, words: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+    kind = "part int, sums binary"
+    parts = rows.mapInArrow(_products(words, weights), kind).groupBy("part").applyInArrow(_added, kind).collect()  # PARTS rows
+    return np.concatenate([np.frombuffer(p["sums"]) for p in sorted(parts)]).reshape(FEATURES, -1)
+
+
+def _solved(rows: DataFrame, words: np.ndarray) -> np.ndarray:
+    """Ridge weights (feature, fit and bit) by conjugate gradients, all columns side by side."""
+    rest = _summed(rows, words)
+    weights, way, size = np.zeros_like(rest), rest.copy(), (rest ** 2).sum(axis=0)
+    goal = CLOSE ** 2 * size
+    while (size > goal).any():
+        product = _summed(rows, words, way) + PENALTY * way
+        step = np.where(size > goal, size / np.maximum((way * product).sum(axis=0), 1e-300), 0)
+        weights += step * way
+        rest -= step * product
+        before, size = size, (rest ** 2).sum(axis=0)
+        way = rest + size / np.maximum(before, 1e-300) * way
+    return weights
+
+
+def _mistakes(words: np.ndarray, weights: np.ndarray):
+    """(bit, wrong, n): how often the fit without a row's half gets each of its bits wrong."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = words.shape[1]
+        for label, half, x in _matrices(batches):
+            outputs = (x @ weights).reshape(len(x), FITS, bits)[np.arange(len(x)), 1 + half]
+            wrong = (outputs * words[label] <= 0).sum(axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(bits)), pa.array(wrong), pa.array(np.full(bits, len(x)))], ["bit", "wrong", "n"])
+    return run
+
+
+def _sample(rows: DataFrame) -> DataFrame:
+    """SAMPLE_PER_LANGUAGE rows of each language, or all it has: those with the smallest hash."""
+    counts = rows.groupBy("lang").agg(F.count("*").alias("n"))
+    # The share that gives twice the sample is kept first, so only few hashes are sorted.
+    few = rows.select("lang", "order").join(F.broadcast(counts), "lang").where(F.col("order") / 2.0 ** 64 + 0.5 <= 2 * SAMPLE_PER_LANGUAGE / F.col("n"))
+    last = few.groupBy("lang").agg(F.sort_array(F.collect_list("order")).alias("orders")).select(
+        "lang", F.coalesce(F.get("orders", F.lit(SAMPLE_PER_LANGUAGE - 1)), F.array_max("orders")).alias("last"))
+    return rows.join(F.broadcast(last), "lang").where(F.col("order") <= F.col("last"))
 
 
 def codewords(n: int) -> np.ndarray:
@@ -70,28 +160,19 @@ def codewords(n: int) -> np.ndarray:
 def fit(rows: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
     """(languages, codewords, weights, weight of each bit) from labelled rows (lang, text, order).
 
-    Bounded by SAMPLE_PER_LANGUAGE and MOST_LANGUAGES; texts are used whole.
+    All languages are told apart; texts are used whole.
     """
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
-    names = sorted(r["lang"] for r in counts)
+    names = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
     if not names:
         return [], np.zeros((0, 1)), np.zeros((FEATURES, 1)), np.ones(1)
-    # The share that gives twice the sample is kept first, so only few rows are sorted.
-    share = {r["lang"]: min(1.0, 2 * SAMPLE_PER_LANGUAGE / r["count"]) for r in counts}
-    keep = F.lit(False)
-    for name, part in share.items():
-        keep = keep | ((F.col("lang") == name) & (F.pmod("order", F.lit(1 << 20)) < int(part * (1 << 20)) + 1))
-    taken = rows.where(keep).select("lang", "text").mapInArrow(_profiles, "lang string, profile binary").toPandas()
-    taken = taken.groupby("lang").head(SAMPLE_PER_LANGUAGE)
-    x = np.stack([np.frombuffer(p, np.float32) for p in taken["profile"]]).astype(np.float64)
-    y = codewords(len(names))[np.searchsorted(names, taken["lang"])]
-    # Ridge regression through the rows' inner products; each row left out once tells a bit's worth.
-    inner = x @ x.T
-    inverse = np.linalg.inv(inner + 0.1 * np.eye(len(x)))
-    dual = inverse @ y
-    left_out = y - dual / np.diag(inverse)[:, None]
-    worth = np.maximum(1 - 2 * ((left_out * y) <= 0).mean(axis=0), 0.01)
-    return names, codewords(len(names)), x.T @ dual, worth / worth.sum()
+    words = codewords(len(names))
+    half = F.col("order").bitwiseAND(1).cast("int")
+    taken = staged(_sample(rows).select("lang", "text", half.alias("half"))
+                   .mapInArrow(_profiles(names), "label int, half int, features binary, shares binary"), "language-profiles")
+    weights = _solved(taken, words)
+    wrong = taken.mapInArrow(_mistakes(words, weights), "bit long, wrong long, n long").groupBy("bit").agg(F.sum("wrong"), F.sum("n")).collect()
+    worth = np.array([max(1 - 2 * w / n, 0.01) for _, w, n in sorted(wrong)])
+    return names, words, weights[:, :words.shape[1]], worth / worth.sum()
 
 
 def _predictions(names: list[str], words: np.ndarray, weights: np.ndarray, worth: np.ndarray):
@@ -105,7 +186,7 @@ def _predictions(names: list[str], words: np.ndarray, weights: np.ndarray, worth
                 text, feature, size = key // FEATURES, key % FEATURES, np.sqrt(count)
                 norm = np.maximum(np.sqrt(np.bincount(text, count, minlength=n)), 1e-9)
                 outputs = np.stack([np.bincount(text, size * w[feature], minlength=n) for w in weights.T], axis=1) / norm[:, None]
-                loss = np.stack([(worth * np.maximum(0, 1 - word * outputs) ** 2).sum(axis=1) for word in words], axis=1) if names else np.zeros((n, 1))
+                loss = (worth * np.maximum(0, 1 - outputs) ** 2) @ (words.T > 0) + (worth * np.maximum(0, 1 + outputs) ** 2) @ (words.T < 0) if names else np.zeros((n, 1))
                 fit_ = np.exp(-8 * (loss - loss.min(axis=1, keepdims=True)))
                 best, score = loss.argmin(axis=1), 1 / fit_.sum(axis=1)
                 known = letters[row:row + n] & bool(names)
