@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from trainyard.operators import gmm, isotonic, kmeans, logistic, trees
@@ -185,3 +188,27 @@ def test_trees_by_hand(spark):
         assert got["one row", 5.0] == 1.0 and got["same label", 1.0] == got["same label", 2.0] == 0.0
         right = sum((got["square", *x] > 0.5) == y for x, y in zip(grid, inside))
         assert right == 36 if n_trees == 1 else right >= 32
+
+
+def test_isotonic_fit_over_many_parts(spark, monkeypatch):
+    whole = isotonic.pool
+
+    def bounded(sums, counts):
+        assert len(sums) <= 200, "one task pools too many blocks"
+        return whole(sums, counts)
+
+    monkeypatch.setattr(isotonic, "pool", bounded)
+    cloudpickle.register_pickle_by_value(isotonic)  # so that workers get the bounded version
+    rng = random.Random(3)
+    rows = [("rising", float(i), float(i)) for i in range(400)] + [("falling", float(i), float(-i)) for i in range(150)]
+    rows += [("noisy", float(i), i / 50 + rng.gauss(0, 1)) for i in range(400)] + [("drop", float(i), float(i if i < 99 else -5000)) for i in range(100)]
+    pairs = spark.createDataFrame(rows, "name string, feature double, label double")
+    try:
+        found = {(r["name"], r["feature"]): r["fitted"] for r in isotonic.fit_isotonic(pairs, ["name"], buckets=21).collect()}
+    finally:
+        cloudpickle.unregister_pickle_by_value(isotonic)
+    assert len(found) == len(rows)
+    for name in ("rising", "falling", "noisy", "drop"):
+        labels = [y for n, _, y in rows if n == name]
+        for low, high, total, n in whole(labels, [1] * len(labels)):
+            assert all(abs(found[name, float(i)] - total / n) < 1e-9 for i in range(low, high + 1))

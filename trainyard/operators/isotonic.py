@@ -1,24 +1,29 @@
 """Isotonic (non-decreasing) least-squares regression for many datasets at once.
 
 Rows are first reduced to one row per (dataset, feature value) with the sum
-and count of labels.  Pool-adjacent-violators then runs in two levels:
+and count of labels.  Pool-adjacent-violators then runs in parts:
 
-1. each dataset's feature range is cut into buckets at approximate
-   quantiles, and every bucket is pooled on its own (``applyInPandas`` per
-   dataset and bucket);
-2. the blocks that come out are pooled again per dataset, in feature order.
+1. all values are cut, in order, into parts of bounded size, and each
+   dataset's share of a part is pooled on its own;
+2. where the last block of one part and the first of the next violate the
+   order, these two parts are pooled together, until no border is violated.
 
-Pooling adjacent violators is order-independent, so the second pass yields
-the exact least-squares fit; it only handles blocks, which are far fewer than
-rows once the first pass has merged the violators.
+Pooling adjacent violators is order-independent, so this yields the exact
+least-squares fit, and no task holds more than two parts.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trainyard.session import materialize
+
+#: About so many feature values make a part.
+PART_ROWS = 100_000
+
 
 def pool(sums: list[float], counts: list[float]) -> list[tuple[int, int, float, float]]:
     """Pool adjacent violators over ordered (sum, count) cells.
@@ -36,54 +41,74 @@ def pool(sums: list[float], counts: list[float]) -> list[tuple[int, int, float,
     return [(int(b[0]), int(b[1]), b[2], b[3]) for b in blocks]
 
 
-def _first_level(key: list[str]):
+def _pooled(key: list[str]):
+    """Pool neighbouring blocks; a merged block keeps the part and the lowest value of its first."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("feature")
-        blocks = pool(pdf["sy"].tolist(), pdf["n"].tolist())
-        block_of = [0] * len(pdf)
-        sums, counts = [0.0] * len(pdf), [0.0] * len(pdf)
-        for b, (lo, hi, s, n) in enumerate(blocks):
-            for i in range(lo, hi + 1):
-                block_of[i], sums[i], counts[i] = b, s, n
-        out = pdf[key + ["bucket", "feature", "n"]].copy()
-        out["block"] = block_of
-        out["block_sum"] = sums
-        out["block_n"] = counts
+        pdf = pdf.sort_values("low")
+        blocks = pool(pdf["total"].tolist(), pdf["n"].tolist())
+        out = pdf.iloc[[b[0] for b in blocks]][key + ["part", "low"]].copy()
+        out["total"] = [b[2] for b in blocks]
+        out["n"] = [b[3] for b in blocks]
         return out
     return run
 
 
-def _second_level(key: list[str]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["bucket", "block"])
-        blocks = pool(pdf["block_sum"].tolist(), pdf["block_n"].tolist())
-        fitted = [0.0] * len(pdf)
-        for lo, hi, s, n in blocks:
-            for i in range(lo, hi + 1):
-                fitted[i] = s / n
-        out = pdf[key + ["bucket", "block"]].copy()
-        out["fitted"] = fitted
+def _fitted(key: list[str]):
+    """Give each feature value the level of the last block that begins at or below it."""
+    def run(cells: pd.DataFrame, levels: pd.DataFrame) -> pd.DataFrame:
+        levels = levels.sort_values("low")
+        at = np.searchsorted(levels["low"].to_numpy(), cells["low"].to_numpy(), side="right") - 1
+        out = cells[key].copy()
+        out["feature"] = cells["low"]
+        out["fitted"] = levels["level"].to_numpy()[at]
+        out["n_rows"] = cells["n"].astype("int64")
         return out
     return run
 
 
-def fit_isotonic(pairs: DataFrame, key: list[str], buckets: int = 16) -> DataFrame:
-    """``key, feature, fitted, n_rows`` for every distinct feature value of each dataset."""
-    cells = pairs.groupBy(*key, "feature").agg(F.sum("label").alias("sy"),
-                                               F.count(F.lit(1)).alias("n"))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = cells.groupBy(*key).agg(F.percentile_approx("feature", probs, 1000).alias("_b"))
-    cells = (cells.join(bounds, key)
-             .withColumn("bucket", F.size(F.filter("_b", lambda b: b < F.col("feature"))))
-             .drop("_b"))
+def _borders(blocks: DataFrame, key: list[str]) -> DataFrame:
+    """Each dataset's parts in order, with the part before and whether the border to it is violated."""
+    ends = blocks.groupBy(*key, "part").agg(F.min_by(F.struct("total", "n"), "low").alias("first"),
+                                            F.max_by(F.struct("total", "n"), "low").alias("last"))
+    order = Window.partitionBy(*key).orderBy("part")
+    before = F.lag("last").over(order)
+    left, right = before["total"] * F.col("first.n"), F.col("first.total") * before["n"]
+    return ends.select(*key, "part", F.lag("part").over(order).alias("previous"),
+                       (F.row_number().over(order) % 2).alias("side"),
+                       ((left >= right) & ~F.isnan(left) & ~F.isnan(right)).alias("violated"))
+
+
+def fit_isotonic(pairs: DataFrame, key: list[str], buckets: int | None = None) -> DataFrame:
+    """``key, feature, fitted, n_rows`` for every distinct feature value of each dataset.
+
+    ``buckets``: the least number of parts; by default that of the session's shuffles.
+    """
+    spark = pairs.sparkSession
+    cells = materialize(pairs.groupBy(*key, F.col("feature").alias("low")).agg(
+        F.sum("label").cast("double").alias("total"), F.count(F.lit(1)).cast("double").alias("n")), "isotonic-values")
+    parts = max(buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200")), -(-cells.count() // PART_ROWS))
+    cells = materialize(cells.repartitionByRange(parts, *key, "low").withColumn("part", F.spark_partition_id()), "isotonic-parts")
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                            for f in pairs.schema.fields if f.name in key)
-    first = cells.groupBy(*key, "bucket").applyInPandas(
-        _first_level(key),
-        f"{key_schema}, bucket int, feature double, n long, block int, block_sum double, "
-        f"block_n double")
-    blocks = first.select(*key, "bucket", "block", "block_sum", "block_n").distinct()
-    second = blocks.groupBy(*key).applyInPandas(
-        _second_level(key), f"{key_schema}, bucket int, block int, fitted double")
-    return (first.join(second, [*key, "bucket", "block"])
-            .select(*key, "feature", "fitted", F.col("n").alias("n_rows")))
+    block_schema = f"{key_schema}, part int, low double, total double, n double"
+    blocks = materialize(cells.groupBy(*key, "part").applyInPandas(_pooled(key), block_schema), "isotonic-blocks")
+    while True:
+        violated = materialize(_borders(blocks, key).where("violated"), "isotonic-borders")
+        sides = violated.groupBy("side").count().orderBy(F.desc("count"), "side").collect()
+        if not sides:
+            break
+        # Borders on one side only, so that no part is in two pairs.
+        pairs_now = violated.where(F.col("side") == sides[0]["side"]).select(
+            *key, F.col("part").alias("pair"), F.explode(F.array("previous", "part")).alias("part"))
+        marked = blocks.join(pairs_now, [*key, "part"], "left")
+        merged = marked.where("pair is not null").groupBy(*key, "pair").applyInPandas(_pooled(key), block_schema)
+        blocks = materialize(marked.where("pair is null").select(*blocks.columns).unionByName(merged), "isotonic-blocks")
+    # A part may begin within a block of an earlier one.
+    level = F.col("total") / F.col("n")
+    last = blocks.groupBy(*key, "part").agg(F.max_by(level, "low").alias("last"))
+    earlier = Window.partitionBy(*key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    begun = (cells.select(*key, "part").distinct().join(last, [*key, "part"], "left")
+             .select(*key, "part", F.lit(float("-inf")).alias("low"), F.last("last", ignorenulls=True).over(earlier).alias("level")))
+    levels = blocks.select(*key, "part", "low", level.alias("level")).unionByName(begun.where("level is not null"))
+    return (cells.groupBy(*key, "part").cogroup(levels.groupBy(*key, "part"))
+            .applyInPandas(_fitted(key), f"{key_schema}, feature double, fitted double, n_rows long"))
