@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.llm import (
-    curve_shards, decontamination, languages, line_duplicates, near_duplicates, sentencepieces,
+    curve_shards, decontamination, languages, line_duplicates, near_duplicates, personal_data, sentencepieces,
     token_grammar, tokenizer_files, toxicity, url_filter, vector_search,
 )
 from trainyard.session import new_work_dir
@@ -101,6 +101,11 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Find emails, addresses, card and phone numbers in every document."""
+    return personal_data.personal_data_digest(personal_data.find_personal_data(_table(spark, root, "documents")))
+
+
 def sentencepiece_tokens(spark: SparkSession, root: str, model: str = "piece_bpe_32k.model") -> DataFrame:
     """Encode every document, decode the ids again and say whether the text came back."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], model)
