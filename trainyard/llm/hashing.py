@@ -3,7 +3,8 @@
 Every operator that compares word sequences uses these helpers inside its tasks.
 A text column is cut into slices of about ``SLICE_BYTES`` (a longer text is a slice of
 its own), so the arrays below stay small however many rows a batch holds. Hashes have
-64 bits: two different word sequences get the same value about once in 10**19 pairs.
+64 bits. Up to ``PIECE`` bytes are hashed as one polynomial; longer parts as the sum of their
+scrambled pieces, since long repetitive strings can have equal polynomials.
 """
 
 from __future__ import annotations
@@ -17,8 +18,11 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 18
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Bytes hashed as one polynomial, at most.
+PIECE = 32
+
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 #: Words are runs of anything but the six ASCII white-space characters.
 SPACED = np.ones(256, dtype=bool)
@@ -86,12 +90,24 @@ class Sums:
         """``fold``: A-Z count as a-z."""
         up, self.down = _power_tables(len(data) + 1)
         self.total = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum((_BYTE_VALUES[_LOWER] if fold else _BYTE_VALUES)[data] * up[:len(data)], out=self.total[1:])
+        np.cumsum((_BYTE_VALUES[LOWER] if fold else _BYTE_VALUES)[data] * up[:len(data)], out=self.total[1:])
 
     def hash(self, start: np.ndarray, end: np.ndarray, extra: int | np.ndarray = 0) -> np.ndarray:
         """Hash of bytes start to end; ``extra`` (a number or one for each) sets kinds apart."""
-        size = (end - start).astype(np.uint64) + np.asarray(extra, dtype=np.uint64) * np.uint64(0x9FB21C651E98DF25)
-        return mix((self.total[end] - self.total[start]) * self.down[start] + size)
+        size = end - start
+        value = self._polynomial(start, np.minimum(end, start + PIECE))
+        long = np.flatnonzero(size > PIECE)
+        if len(long):
+            count = -(-size[long] // PIECE)
+            first = np.cumsum(count) - count
+            number = np.arange(int(count.sum())) - np.repeat(first, count)
+            begin = np.repeat(start[long], count) + number * PIECE
+            pieces = self._polynomial(begin, np.minimum(begin + PIECE, np.repeat(end[long], count)))
+            value[long] = np.add.reduceat(mix(pieces + number.astype(np.uint64) * np.uint64(_BASE)), first)
+        return mix(value + size.astype(np.uint64) + np.asarray(extra, dtype=np.uint64) * np.uint64(0x9FB21C651E98DF25))
+
+    def _polynomial(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (self.total[end] - self.total[start]) * self.down[start]
 
 
 class Words(NamedTuple):

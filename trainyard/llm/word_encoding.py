@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
-from trainyard.llm.hashing import Sums, text_slices
+from trainyard.llm.hashing import LOWER, Sums, text_slices
 
 #: Parts kept by a worker process; when there are more, it starts anew with those in use.
 MOST_PARTS = 1_500_000
@@ -44,6 +44,9 @@ class PartEncoder:
         self.size = np.zeros(0, np.int64)
         self.ids = np.zeros(1 << 16, np.uint32)
         self.used = 0
+        self.place = np.zeros(0, np.int64)
+        self.texts = np.zeros(1 << 16, np.uint8)
+        self.held = 0
 
     def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
         ids = self.encode(texts)
@@ -54,8 +57,22 @@ class PartEncoder:
         self.ids[self.used:self.used + total] = np.fromiter((i for x in ids for i in x), np.uint32, total)
         first = self.used + np.cumsum(size) - size
         self.used += total
-        place = np.searchsorted(self.keys, keys)
-        self.keys, self.first, self.size = (np.insert(a, place, b) for a, b in ((self.keys, keys), (self.first, first), (self.size, size)))
+        letters = [t.encode() for t in texts]
+        length = np.array([len(t) for t in letters], dtype=np.int64)
+        total = int(length.sum())
+        while self.held + total > len(self.texts):
+            self.texts = np.concatenate([self.texts, np.zeros_like(self.texts)])
+        self.texts[self.held:self.held + total] = np.frombuffer(b"".join(letters), np.uint8)
+        place = self.held + np.cumsum(length) - length
+        self.held += total
+        where = np.searchsorted(self.keys, keys)
+        self.keys, self.first, self.size, self.place = (
+            np.insert(a, where, b) for a, b in ((self.keys, keys), (self.first, first), (self.size, size), (self.place, place)))
+
+    def _as_known(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, place: np.ndarray, fold: bool) -> bool:
+        """Whether every part has the text that its hash was learnt with."""
+        kept = self.texts[np.minimum(np.arange(len(data)) + np.repeat(place - start, end - start), len(self.texts) - 1)]
+        return bool(((kept == data) if not fold else (LOWER[kept] == LOWER[data])).all())
 
     def __call__(self, texts) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(first row, number of ids of each text, ids) for slices of a text column."""
@@ -87,8 +104,14 @@ class PartEncoder:
                 raw = data.tobytes()
                 self._learn(distinct[new], [raw[start[i]:end[i]].decode() for i in where[new]])
                 at = np.searchsorted(self.keys, distinct)
-            first, size = self.first[at][back], self.size[at][back]
-            ends = np.cumsum(size)
-            ids = self.ids[np.repeat(first - (ends - size), size) + np.arange(int(ends[-1]) if len(ends) else 0)]
+            if self._as_known(data, start, end, self.place[at][back], plain):
+                first, size = self.first[at][back], self.size[at][back]
+                ends = np.cumsum(size)
+                ids = self.ids[np.repeat(first - (ends - size), size) + np.arange(int(ends[-1]) if len(ends) else 0)]
+            else:  # two different parts have one hash
+                raw = data.tobytes()
+                coded = self.encode([raw[a:b].decode() for a, b in zip(start, end, strict=True)])
+                ends = np.cumsum([len(x) for x in coded])
+                ids = np.fromiter((i for x in coded for i in x), np.uint32, int(ends[-1]))
             bounds = np.concatenate([[0], ends])[np.searchsorted(start, offsets)]
             yield row, np.diff(bounds), ids
