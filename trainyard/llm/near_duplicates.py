@@ -79,13 +79,13 @@ def _rarity_checks(width: int, percent: int, buckets: int):
     """Blobs of (hash, document) by bucket, for shingles seen once in a batch.
 
     A shingle that several documents of the batch have needs no further check: the documents
-    get their point at once (blobs without hashes), and one entry without document stands for
-    it. A shingle of very many documents thus costs one entry a batch.
+    get their point at once (blobs without hashes), and the hash is sent once, as a common one. A
+    shingle of very many documents thus costs one entry a batch. ``batches`` have no null ids.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = 0
         for batch in batches:
-            ids = np.asarray(batch.column(0).fill_null(-1))
+            ids = np.asarray(batch.column(0))
             owners, hashes = [], []
             for first, sizes, values in shingle_sets(batch.column(1), width):
                 starts = np.cumsum(sizes) - sizes
@@ -101,30 +101,32 @@ def _rarity_checks(width: int, percent: int, buckets: int):
             first = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]])) if len(value) else np.zeros(0, np.int64)
             count = np.diff(np.append(first, len(value)))
             local, points = np.unique(owner[np.repeat(count > 1, count)], return_counts=True)
-            sent, owner = value[first], np.where(count > 1, -2, owner[first])
+            sent, owner, common = value[first], owner[first], count > 1
             bucket = (sent % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            sent, owner, bucket = sent[order], owner[order], bucket[order]
+            order = np.lexsort((common, bucket))  # of each bucket, the common ones last
+            sent, owner, bucket, common = sent[order], owner[order], bucket[order], common[order]
             cuts = np.searchsorted(bucket, np.arange(buckets + 1))
             full = np.flatnonzero(np.diff(cuts))
+            middle = cuts[1:] - np.bincount(bucket[common], minlength=buckets)
             turn += 1
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.append(full, turn % buckets).astype(np.int32)),
-                pa.array([*(sent[cuts[i]:cuts[i + 1]].tobytes() for i in full), b""], pa.binary()),
-                pa.array([*(owner[cuts[i]:cuts[i + 1]].tobytes() for i in full), local.tobytes()], pa.binary()),
+                pa.array([*(sent[cuts[i]:middle[i]].tobytes() for i in full), b""], pa.binary()),
+                pa.array([*(owner[cuts[i]:middle[i]].tobytes() for i in full), local.tobytes()], pa.binary()),
+                pa.array([*(sent[middle[i]:cuts[i + 1]].tobytes() for i in full), b""], pa.binary()),
                 pa.array([*(b"" for _ in full), points.astype(np.int64).tobytes()], pa.binary()),
-            ], ["bucket", "hashes", "owners", "points"])
+            ], ["bucket", "hashes", "owners", "common", "points"])
     return run
 
 
 def _repeated_points(buckets: int):
     """Blobs of (document, points) by bucket of documents: shingles that other documents have too."""
     def settle(rows):
-        hashes = np.concatenate([np.frombuffer(h, np.uint64) for h, _ in rows])
-        owners = np.concatenate([np.frombuffer(o, np.int64) for _, o in rows])
-        _, place, count = np.unique(hashes, return_inverse=True, return_counts=True)
-        shared = np.bincount(place[owners == -2], minlength=len(count)) > 0
-        return np.unique(owners[((count > 1) | shared)[place] & (owners >= 0)], return_counts=True)
+        hashes = np.concatenate([np.frombuffer(h, np.uint64) for h, _, _ in rows])
+        owners = np.concatenate([np.frombuffer(o, np.int64) for _, o, _ in rows])
+        common = np.unique(np.concatenate([np.frombuffer(c, np.uint64) for _, _, c in rows]))
+        _, place, count = np.unique(np.concatenate([hashes, common]), return_inverse=True, return_counts=True)
+        return np.unique(owners[(count > 1)[place[:len(hashes)]]], return_counts=True)
 
     def packed(found):
         ids, points = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -143,7 +145,7 @@ def _repeated_points(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, now, found, held = [], None, [], 0
         for batch in batches:
-            for bucket, hashes, owners, points in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for bucket, hashes, owners, common, points in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if points:
                     found.append((np.frombuffer(owners, np.int64), np.frombuffer(points, np.int64)))
                     held += len(points)
@@ -152,8 +154,8 @@ def _repeated_points(buckets: int):
                     held += 8 * len(found[-1][0])
                     rows = []
                 now = bucket
-                if hashes:
-                    rows.append((hashes, owners))
+                if hashes or common:
+                    rows.append((hashes, owners, common))
                 if held > 1 << 24:
                     yield packed(found)
                     found, held = [], 0
@@ -209,7 +211,8 @@ def _search(percent: int):
 def _possible_partners(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """(node, shingles) of the classes that may have a partner."""
     buckets = 4 * shuffle_width(docs.sparkSession)
-    points = (docs.mapInArrow(_rarity_checks(width, percent, buckets), "bucket int, hashes binary, owners binary, points binary")
+    points = (docs.where("doc_id is not null")
+              .mapInArrow(_rarity_checks(width, percent, buckets), "bucket int, hashes binary, owners binary, common binary, points binary")
               .repartition(buckets // 4, "bucket").sortWithinPartitions("bucket")
               .mapInArrow(_repeated_points(buckets), "bucket int, ids binary, points binary")
               .repartition(buckets // 4, "bucket").sortWithinPartitions("bucket")
