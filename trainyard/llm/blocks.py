@@ -1,4 +1,4 @@
-"""Connected components of similar items, searched in blocks of bounded size.
+"""Similar items and their connected components, searched in blocks of bounded size.
 
 The caller knows groups such that similar items have one in common. Small groups are packed
 together and large ones cut, and each block is searched by itself. Of a group that was cut,
@@ -40,6 +40,50 @@ def _spanning_links(search: Search):
     return run
 
 
+def _placed(groups: DataFrame, block_size: int) -> DataFrame:
+    """Each member of a group of several with the block (name, part) that it lies in; part is -1 in blocks of small groups."""
+    groups = staged(groups.select("group", "node", "size"), "search-groups")
+    sizes = groups.groupBy("group").agg(F.sum("size").alias("total"), F.count("*").alias("members")).where("members > 1")
+    packs = 1 + (sizes.agg(F.sum("total")).first()[0] or 0) // block_size
+    cut, parts = F.col("total") > block_size, F.ceil(F.col("total") / block_size)
+    part = F.when(cut, F.pmod(F.xxhash64("node"), parts)).otherwise(F.lit(-1))
+    name = F.when(cut, F.col("group")).otherwise(F.pmod(F.xxhash64("group"), F.lit(packs)))
+    return staged(groups.join(sizes, "group").select("group", "node", "size", parts.alias("parts"), name.alias("name"), part.alias("part")), "search-blocks")
+
+
+def _other_blocks(asking: DataFrame, large: DataFrame, block_size: int) -> DataFrame:
+    """Rows for searches of ``asking`` members of groups that were cut in the groups' other blocks."""
+    rounds = asking.groupBy("group").agg(F.ceil(F.sum("size") / block_size).alias("rounds"))
+    asks = (asking.join(rounds, "group").withColumn("round", F.pmod(F.xxhash64("node", F.lit(1)), "rounds"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("other <> part")
+            .select("group", F.col("other").alias("part"), "round", "node", F.lit(True).alias("asks"), F.lit(False).alias("held")))
+    held = (large.join(rounds, "group").withColumn("round", F.explode(F.sequence(F.lit(0), F.col("rounds") - 1)))
+            .select("group", "part", "round", "node", F.lit(False).alias("asks"), F.lit(True).alias("held")))
+    return asks.unionByName(held)
+
+
+def matched_nodes(groups: DataFrame, data: DataFrame, search: Callable[[pa.Table], pa.Table], block_size: int) -> DataFrame:
+    """The distinct nodes for which ``search`` finds a match in one of their groups.
+
+    ``groups`` as in ``linked_components``; ``data`` has node and what a search needs of it. A
+    search gets these columns, asks and held, and gives the nodes (column node) that ask and
+    match one that is held. Members of large groups that match nothing in their own block are
+    looked for in the group's other blocks.
+    """
+    placed = _placed(groups, block_size)
+
+    def searched(rows: DataFrame, *key: str) -> DataFrame:
+        return rows.join(data, "node").groupBy(*key).applyInArrow(search, "node long").distinct()
+
+    roles = {"asks": F.lit(True), "held": F.lit(True)}
+    found = staged(searched(placed.select("name", "part", "node").distinct().withColumns(roles), "name", "part"), "matches")
+    large = placed.where("part >= 0")
+    if large.isEmpty():
+        return found
+    asking = staged(large.join(found, "node", "left_anti").select("group", "node", "size", "parts", "part"), "open-searches")
+    return found.unionByName(searched(_other_blocks(asking, large, block_size), "group", "part", "round")).distinct()
+
+
 def linked_components(groups: DataFrame, data: DataFrame, search: Search, block_size: int) -> DataFrame:
     """(node, component) of every node that has a similar one; see the module's description.
 
@@ -47,13 +91,7 @@ def linked_components(groups: DataFrame, data: DataFrame, search: Search, block_
     column, what a search needs of the node. A block's sizes add up to about ``block_size``.
     """
     data = data.toDF("node", "data")
-    groups = staged(groups.select("group", "node", "size"), "search-groups")
-    sizes = groups.groupBy("group").agg(F.sum("size").alias("total"), F.count("*").alias("members")).where("members > 1")
-    packs = 1 + (sizes.agg(F.sum("total")).first()[0] or 0) // block_size
-    cut, parts = F.col("total") > block_size, F.ceil(F.col("total") / block_size)
-    part = F.when(cut, F.pmod(F.xxhash64("node"), parts)).otherwise(F.lit(-1))
-    name = F.when(cut, F.col("group")).otherwise(F.pmod(F.xxhash64("group"), F.lit(packs)))
-    placed = staged(groups.join(sizes, "group").select("group", "node", "size", parts.alias("parts"), name.alias("name"), part.alias("part")), "search-blocks")
+    placed = _placed(groups, block_size)
 
     def searched(rows: DataFrame, *key: str) -> DataFrame:
         return rows.join(data, "node").groupBy(*key).applyInArrow(_spanning_links(search), "a long, b long")
@@ -68,10 +106,4 @@ def linked_components(groups: DataFrame, data: DataFrame, search: Search, block_
     main = (known.groupBy("group", "component").agg(F.count("*").alias("n"))
             .groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("main")))
     asking = staged(known.join(main, "group").where("component <> main").select("group", "node", "size", "parts", "part"), "open-searches")
-    rounds = asking.groupBy("group").agg(F.ceil(F.sum("size") / block_size).alias("rounds"))
-    asks = (asking.join(rounds, "group").withColumn("round", F.pmod(F.xxhash64("node", F.lit(1)), "rounds"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("other <> part")
-            .select("group", F.col("other").alias("part"), "round", "node", F.lit(True).alias("asks"), F.lit(False).alias("held")))
-    held = (large.join(rounds, "group").withColumn("round", F.explode(F.sequence(F.lit(0), F.col("rounds") - 1)))
-            .select("group", "part", "round", "node", F.lit(False).alias("asks"), F.lit(True).alias("held")))
-    return component_labels(links.unionByName(searched(asks.unionByName(held), "group", "part", "round")))
+    return component_labels(links.unionByName(searched(_other_blocks(asking, large, block_size), "group", "part", "round")))

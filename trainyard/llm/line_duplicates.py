@@ -1,12 +1,12 @@
 """Repeated lines across documents, up to a few edits.
 
-Two lines are linked when they differ by at most ``edits`` edits of one byte. A line is split
-into edits + 1 segments, of which one survives in any linked line, so lines are looked up by
-segments: every line offers its own segments, and asks for the substrings that a line of the
-same length or a slightly shorter one could hold at the places that edits allow. Lines that
-meet are compared with a banded bit-parallel edit distance. Of each component of linked lines
-the first line stays, in order of doc_id and line number. Short lines are linked only when they
-are equal: a few edits turn one into another that says something else.
+A line is a repeat when some earlier line, in order of doc_id and line number, differs from it
+by at most ``edits`` edits of one byte. A line is split into edits + 1 segments, of which one
+survives in any line so near, so lines are looked up by segments: every line offers its own
+segments, and asks for the substrings that a line of the same length or a slightly shorter one
+could hold at the places that edits allow. Lines that meet are compared with a banded
+bit-parallel edit distance. Short lines are repeats only when they are equal: a few edits turn
+one into another that says something else.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trainyard.llm.blocks import linked_components
+from trainyard.llm.blocks import matched_nodes
 from trainyard.llm.filters import hash_marks, may_hold
 from trainyard.llm.hashing import SPACED, Sums, text_slices
 from trainyard.llm.storage import shuffle_width, staged
@@ -129,38 +129,47 @@ def _letters(texts: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarra
 
 
 def _search(edits: int):
-    """Pairs of lines in a block that share a key, compared in portions."""
-    def run(nodes: np.ndarray, asks: np.ndarray, held: np.ndarray, lines: pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray]]:
-        lines = lines.combine_chunks().cast(pa.large_binary())
+    """The lines of a block that repeat an earlier one, among those that share a key."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("doc_id", "ascending"), ("line", "ascending")])
+        asks, held = (table[c].to_numpy(zero_copy_only=False) for c in ("asks", "held"))
+        lines = table["data"].combine_chunks().cast(pa.large_binary())
         offsets = np.frombuffer(lines.buffers()[1], np.int64, len(lines) + lines.offset + 1)[lines.offset:]
         texts = np.frombuffer(lines.buffers()[2], np.uint8) if lines.buffers()[2] else np.zeros(0, np.uint8)
         start, end = offsets[:-1], offsets[1:]
         letters = _letters(texts[offsets[0]:offsets[-1]], start, end)
         line, key = segment_keys(Sums(texts[:offsets[-1]]), start, end, edits)
-        order = np.argsort(key, kind="stable")
+        order = np.lexsort((line, key))
         line, key = line[order], key[order]
         kinds = np.unique(key[(key & np.uint64(1)) == 1])  # offered; the same key less one is asked for
         offer, offer_end = np.searchsorted(key, kinds), np.searchsorted(key, kinds, side="right")
         ask = np.searchsorted(key, kinds - np.uint64(1))
         n_ask = offer - ask
+        gone = np.zeros(len(table), dtype=bool)
+
+        def compare(a: np.ndarray, b: np.ndarray) -> None:
+            first, second = np.minimum(a, b), np.maximum(a, b)
+            keep = (first != second) & held[first] & asks[second] & ~gone[second]
+            pairs = np.unique(first[keep] * len(table) + second[keep])
+            first, second = pairs // len(table), pairs % len(table)
+            for k in range(0, len(pairs), PAIRS):
+                x, y = first[k:k + PAIRS], second[k:k + PAIRS]
+                near = ~gone[y] & (np.abs(letters[x] - letters[y]).sum(axis=1) <= 2 * edits)
+                x, y = x[near], y[near]
+                gone[y[within_edits(texts, start, end, x, y, edits)]] = True
+
+        # Most repeats are near the first line that they meet; these need no more tests.
+        group = np.repeat(np.arange(len(kinds)), n_ask)
+        if len(group):
+            place = np.arange(len(group)) - np.repeat(np.cumsum(n_ask) - n_ask, n_ask)
+            compare(line[ask[group] + place], line[offer[group]])
         pairs = np.concatenate([[0], np.cumsum(n_ask * (offer_end - offer))])
-        label = np.arange(len(nodes))
         for begin in range(0, int(pairs[-1]), PAIRS * 20):
             place = np.arange(begin, min(begin + PAIRS * 20, int(pairs[-1])))
             group = np.searchsorted(pairs, place, side="right") - 1
             place -= pairs[group]
-            a, b = line[ask[group] + place % n_ask[group]], line[offer[group] + place // n_ask[group]]
-            keep = (a != b) & (label[a] != label[b]) & ((asks[a] & held[b]) | (asks[b] & held[a]))
-            a, b = np.unique(np.stack([np.minimum(a, b)[keep], np.maximum(a, b)[keep]]), axis=1) if keep.any() else (a[:0], b[:0])
-            for k in range(0, len(a), PAIRS):
-                x, y = a[k:k + PAIRS], b[k:k + PAIRS]
-                near = (label[x] != label[y]) & (np.abs(letters[x] - letters[y]).sum(axis=1) <= 2 * edits)
-                x, y = x[near], y[near]
-                near = within_edits(texts, start, end, x, y, edits)
-                for i, j in zip(x[near], y[near], strict=True):
-                    if label[i] != label[j]:
-                        label[label == label[j]] = label[i]
-                        yield i, np.array([j])
+            compare(line[ask[group] + place % n_ask[group]], line[offer[group] + place // n_ask[group]])
+        return table.select(["node"]).filter(pa.array(gone))
     return run
 
 
@@ -292,17 +301,21 @@ def repeated_lines(docs: DataFrame, edits: int = 2, block_bytes: int = BLOCK_BYT
                  .mapInArrow(_meetings, "group long, node long").distinct(), "line-groups")
     texts = staged(docs.mapInArrow(_wanted_lines(hash_marks(met, "node")), "node long, data binary").dropDuplicates(["node"]), "line-texts")
     sized = met.join(texts.select("node", F.octet_length("data").alias("size")), "node")
-    labels = linked_components(sized, texts, _search(edits), block_bytes)
-    alike = firsts.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    heads = alike.groupBy("component").agg(F.min("first").alias("head"), F.sum("n").alias("n")).where("n > 1")
-    known = alike.join(heads.select("component", "head"), "component").select("node", "head")
-    return (lines.join(known, "node").where(place != F.col("head"))
+    placed = texts.join(firsts.select("node", "first.doc_id", "first.line"), "node")
+    near = matched_nodes(sized, placed, _search(edits), block_bytes).withColumn("near", F.lit(True))
+    # Of equal lines the first one stays, unless it is itself a repeat.
+    known = (firsts.join(near, "node", "left").where("near or n > 1")
+             .select("node", F.when(F.col("near").isNull(), F.col("first")).alias("stays")))
+    return (lines.join(known, "node").where(F.col("stays").isNull() | (place != F.col("stays")))
             .groupBy("doc_id").agg(F.collect_list("line").alias("gone")))
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     """``docs`` with the lines dropped that repeat an earlier line, up to ``edits`` edits.
 
+    An earlier line counts whether or not it is itself dropped; a line that only later lines, or
+    none, are near to always stays.
+
     All columns stay; ``gone`` is added: the numbers, from 0, of the lines dropped (null: none).
     Lines of under 20 bytes are dropped only when they repeat one exactly, and stay when blank.
     Everything in rows with a null text or doc_id stays.
