@@ -98,15 +98,41 @@ def test_kmeans_goes_on_until_nothing_moves(spark):
     assert np.allclose(x[~near].mean(axis=0), c.c0) and np.allclose(x[near].mean(axis=0), c.c1)
 
 
-def test_mixtures_at_any_scale_beside_one_that_fails(spark):
+def test_nearest_centres_of_huge_and_tiny_numbers(spark):
+    # Made-up numbers whose squares overflow or vanish.
+    data = {"huge": np.array([[0.0], [2.9e200], [3e200]]), "tiny": np.array([[0.0], [2.9e-200], [3e-200]])}
+    points = _points(spark, data)
+    centers = kmeans.fit_two_means(points, ["name"])
+    assert {(r.name, r.x[0]): r.cluster for r in kmeans.cluster_rows(points, centers, ["name"]).collect()} == {
+        (name, float(x[0])): int(k > 0) for name, rows in data.items() for k, x in enumerate(rows)}
+
+
+def test_logistic_regression_is_no_worse_than_the_frequent_label(spark):
+    # Made-up labels that have little to do with the features.
+    rng = np.random.default_rng(5)
+    rows, most = [], {}
+    for d in range(120):
+        x, y = rng.normal(size=(rng.integers(8, 30), 2)) * 10.0 ** rng.integers(-200, 200), rng.random(30) < 0.4
+        y = y[:len(x)]
+        rows += [(d, [float(v) for v in a], float(1 - b), float(b)) for a, b in zip(x, y)]
+        most[d] = max(y.mean(), 1 - y.mean())
+    points = spark.createDataFrame(rows, "name int, x array<double>, n0 double, n1 double")
+    beta = logistic.fit_logistic(points, ["name"])
+    p = logistic.probability(F.col("beta"), F.col("x"))
+    right = points.join(beta, "name").groupBy("name").agg(F.avg(F.when(p > 0.5, F.col("n1")).otherwise(F.col("n0"))).alias("a"))
+    found = {r["name"]: r.a for r in right.collect()}
+    assert set(found) == set(most) and all(found[d] >= most[d] - 0.01 for d in most)
+
+
+def test_mixtures_at_any_scale(spark):
     # Made-up groups: seconds since 1970, tiny numbers, and numbers whose squares overflow.
     rng = np.random.default_rng(1)
     two = np.concatenate([rng.normal(0, 1, (60, 2)), rng.normal(12, 1, (40, 2))])
     data = {"times": 1.7e9 + two, "tiny": 1e-4 * two, "huge": 1e200 * two}
     points = _points(spark, data)
     found = {r.name: r.params for r in gmm.fit_gmm(points, kmeans.fit_two_means(points, ["name"]), ["name"]).collect()}
-    assert {"times", "tiny"} <= set(found)
-    for name in ("times", "tiny"):
+    assert set(found) == set(data)
+    for name in data:
         r = gmm.responsibilities(data[name], np.asarray(found[name]))
         assert sorted((r[:, 0] > 0.5)[:60]) in ([False] * 60, [True] * 60)
         assert ((r[:, 0] > 0.5)[60:] != (r[0, 0] > 0.5)).all()

@@ -63,7 +63,7 @@ def test_train_queued_models(spark, root):
     got = {r.model_id: r for r in service.train_queued_models(spark, root).collect()}
     assert set(got) == set(range(1, 13))
     ok = {k for k, r in got.items() if r.status == 1}
-    assert ok == {1, 8, 9, 12}, "a fit that overflows fails alone"
+    assert ok == {1, 8, 9, 11, 12}, "numbers of any size can be fitted"
     assert all(r.status == 2 for k, r in got.items() if k not in ok)
     assert (got[1].n_rows, got[1].width) == (4, 2)
     assert got[7].n_rows == 0 and got[7].width is None

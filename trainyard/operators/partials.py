@@ -35,9 +35,33 @@ def key_schema(df: DataFrame, columns: list[str]) -> str:
     return ", ".join(f"`{c}` {types[c]}" for c in columns)
 
 
-def _sendable(values: np.ndarray) -> list[float]:
-    """A flat list; what is not a number counts as infinite, because pandas would make it null."""
-    return np.nan_to_num(np.asarray(values, dtype=float).ravel(), nan=np.inf, posinf=np.inf, neginf=-np.inf).tolist()
+def _sendable(values: np.ndarray) -> np.ndarray:
+    """A flat array; what is not a number counts as infinite, because pandas would make it null."""
+    return np.nan_to_num(np.asarray(values, dtype=float).ravel(), nan=np.inf, posinf=np.inf, neginf=-np.inf)
+
+
+def collected(df: DataFrame) -> list[dict]:
+    """The rows of a small table as dicts; arrays of numbers come as numpy arrays."""
+    table = df.toArrow()
+    columns = [[v.values.to_numpy(zero_copy_only=False) for v in c] if str(c.type).startswith("list") else c.to_pylist() for c in table.columns]
+    return [dict(zip(table.column_names, row, strict=True)) for row in zip(*columns, strict=True)]
+
+
+def feature_units(points: DataFrame, key: list[str]) -> DataFrame:
+    """Per dataset, a power of two of the size of each feature's largest value (_unit).
+
+    Features divided by these neither overflow nor vanish when squared, and lose no digit.
+    """
+    x = array_to_vector(F.col("x"))
+    ends = [vector_to_array(f(x)).alias(n) for f, n in ((Summarizer.max, "_high"), (Summarizer.min, "_low"))]
+    size = F.zip_with("_high", "_low", lambda a, b: F.greatest(F.abs(a), F.abs(b))).alias("_size")
+    power = F.transform("_size", lambda m: F.when(m > 0, F.pow(F.lit(2.0), F.floor(F.log2(m)))).otherwise(F.lit(1.0)))
+    return points.groupBy(*key).agg(*ends).select(*key, size).select(*key, power.alias("_unit"))
+
+
+def in_units(column: str):
+    """An array of features divided by the units of ``feature_units``."""
+    return F.zip_with(column, "_unit", lambda x, u: x / u).alias(column)
 
 
 def partial_sums(df: DataFrame, key: list[str], terms: list[str],

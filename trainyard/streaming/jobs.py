@@ -131,10 +131,10 @@ def run_scoring(spark: SparkSession, source: str, centers: DataFrame, out: str,
     width = len(model["c0"])
     parsed = parse_lines(read_stream(spark, source, "dataset_lines", max_files_per_trigger))
     fits = F.col("ok") & (F.col("width") == width)
-    from trainyard.operators.vectors import sq_dist
+    from trainyard.operators.kmeans import assign
 
     scored = parsed.withColumn(
-        "cluster", F.when(fits, F.when(sq_dist("x", c1) < sq_dist("x", c0), 1).otherwise(0)))
+        "cluster", F.when(fits, assign("x", c0, c1)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
