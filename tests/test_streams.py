@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trainyard.operators import history, profiles
 from trainyard.operators.parse import parse_lines
+from trainyard.sources.run_tables import read_runs
 from trainyard.sources.tables import read_table
 from trainyard.streaming import jobs
 
@@ -66,9 +67,7 @@ def test_outcome_merge_any_batching(spark, sf0001):
     jobs.run_outcome_merge(spark, land + "/*", models, tasks, out, ckpt)
     _land(early, land, 1)
     m_dir, t_dir = jobs.run_outcome_merge(spark, land + "/*", models, tasks, out, ckpt)
-    from trainyard.schemas import MODEL_RUNS, TASK_RUNS
-    got = history.run_states(jobs.latest_batch(spark, m_dir, MODEL_RUNS),
-                             jobs.latest_batch(spark, t_dir, TASK_RUNS))
+    got = history.run_states(read_runs(spark, m_dir, "model"), read_runs(spark, t_dir, "task"))
     exp = history.run_states(history.apply_outcomes(models, reports, "model"),
                              history.apply_outcomes(tasks, reports, "task"))
     assert _bag(got, exp.columns) == _bag(exp, exp.columns)
@@ -76,19 +75,21 @@ def test_outcome_merge_any_batching(spark, sf0001):
 
 def test_submissions_recorded_once(spark, odd):
     subs = read_table(spark, odd, "submissions")
-    models = read_table(spark, odd, "model_runs")
+    models, tasks = read_table(spark, odd, "model_runs"), read_table(spark, odd, "task_runs")
     work = tempfile.mkdtemp(prefix="stream-subs-")
     land, out, ckpt = (os.path.join(work, d) for d in ("land", "out", "ckpt"))
     _land(subs, land, 0)
-    jobs.run_submission_recorder(spark, land + "/*", models, out, ckpt)
+    jobs.run_submission_recorder(spark, land + "/*", models, tasks, out, ckpt)
     # The same submissions delivered again after a restart.
     _land(subs, land, 1)
-    jobs.run_submission_recorder(spark, land + "/*", models, out, ckpt)
-    got = jobs.recorded_runs(spark, out)
+    m_dir, t_dir = jobs.run_submission_recorder(spark, land + "/*", models, tasks, out, ckpt)
+    got = jobs.recorded_runs(spark, m_dir, t_dir)
     assert got.groupBy("kind", "run_id").count().where("count > 1").count() == 0
     n_models = history.model_runs_from_submissions(subs).count()
     n_tasks = history.task_runs_from_submissions(subs, models).count()
     assert got.count() == n_models + n_tasks
+    assert read_runs(spark, m_dir, "model").count() == models.count() + n_models
+    assert read_runs(spark, t_dir, "task").count() == tasks.count() + n_tasks
 
 
 def test_scoring_stream_equals_batch_across_restart(spark, sf0001):
@@ -114,3 +115,16 @@ def test_scoring_stream_equals_batch_across_restart(spark, sf0001):
     assert _bag(got, cols) == _bag(exp, cols)
     rejected = spark.read.parquet(rejected_dir)
     assert rejected.count() + got.count() == parse_lines(lines).count()
+
+
+def test_no_line_is_scored_without_a_usable_dataset(spark):
+    from trainyard.plans.streams import stream_score_dataset_lines
+    from trainyard.schemas import DATASET_LINES
+
+    # Made-up datasets for the test: one with a bad line, ten whose rows are all equal.
+    rows = [("u", "train", "bad.txt", 0, 0, "1 2"), ("u", "train", "bad.txt", 0, 1, "x")]
+    rows += [("u", "train", f"{n}.txt", 0, i, "0 1 1") for n in range(10) for i in range(2)]
+    root = tempfile.mkdtemp(prefix="stream-unusable-")
+    spark.createDataFrame(rows, DATASET_LINES).write.parquet(f"{root}/dataset_lines.parquet")
+    got = stream_score_dataset_lines(spark, root)
+    assert got.count() == 0 and got.columns[-1] == "cluster"

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.operators import kmeans
+from trainyard.operators.history import run_states
 from trainyard.plans.models import TRAIN_KEY
 from trainyard.schemas import POSITION_COLUMNS
-from trainyard.session import new_work_dir
+from trainyard.session import materialize, new_work_dir
+from trainyard.sources.run_tables import read_runs
 from trainyard.sources.tables import read_lines, read_table
 from trainyard.streaming import jobs
 
@@ -57,12 +59,14 @@ def stream_quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(bad).drop("batch")
 
 
-def largest_clean_training_model(lines: DataFrame, batch: int = 8) -> DataFrame:
+def largest_clean_training_model(lines: DataFrame, batch: int = 8) -> DataFrame | None:
     """2-means centres of the largest clean training dataset (ties: smallest owner, name).
 
     Training datasets are ranked by line count without parsing anything;
-    only the leading candidates, a few at a time, are parsed and checked, so
-    the usual case parses one dataset rather than the whole store.
+    only the leading candidates are parsed and checked, so the usual case
+    parses a few datasets rather than the whole store. Each further look takes
+    eight times as many, so there are few looks at any size. None if no
+    dataset qualifies.
     """
     from trainyard.plans.models import parsed_training_rows, training_datasets
 
@@ -71,50 +75,48 @@ def largest_clean_training_model(lines: DataFrame, batch: int = 8) -> DataFrame:
               .orderBy(F.desc("_lines"), "user_id", "name"))
     offset = 0
     while True:
-        candidates = ranked.offset(offset).limit(batch).select(*TRAIN_KEY, "_lines")
-        names = candidates.collect()
-        if not names:
-            raise ValueError("no training dataset qualifies for a 2-cluster fit")
-        chosen = lines.join(candidates.select(*TRAIN_KEY), TRAIN_KEY, "left_semi")
-        parsed = parsed_training_rows(chosen)
-        clean = training_datasets(parsed).where(F.col("clusterable")).select(*TRAIN_KEY).collect()
-        clean_keys = {(r.user_id, r.name) for r in clean}
-        best = next(((r.user_id, r.name) for r in names if (r.user_id, r.name) in clean_keys), None)
+        candidates = materialize(ranked.offset(offset).limit(batch), "model-candidates")
+        if candidates.isEmpty():
+            return None
+        parsed = parsed_training_rows(lines.join(candidates.select(*TRAIN_KEY), TRAIN_KEY, "left_semi"))
+        best = (training_datasets(parsed).where("clusterable").join(candidates, TRAIN_KEY)
+                .orderBy(F.desc("_lines"), "user_id", "name").first())
         if best is not None:
-            rows = parsed.where((F.col("user_id") == best[0]) & (F.col("name") == best[1]))
+            rows = parsed.where((F.col("user_id") == best["user_id"]) & (F.col("name") == best["name"]))
             return kmeans.fit_two_means(kmeans.weighted_points(rows, TRAIN_KEY), TRAIN_KEY)
-        offset += batch
+        offset, batch = offset + batch, batch * 8
 
 
 def stream_score_dataset_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Landing lines scored with one fixed 2-means model; rejected lines go to a side output."""
+    """Landing lines scored with one fixed 2-means model; rejected lines go to a side output.
+
+    Without a training dataset that can be clustered there is no model, and no line is scored.
+    """
     work = new_work_dir(spark, "score-stream")
+    schema = ("user_id string, split string, name string, chunk int, line_no bigint, "
+              "cluster int, batch bigint")
     centers = largest_clean_training_model(read_lines(spark, root))
+    if centers is None:
+        return spark.createDataFrame([], schema).drop("batch")
     scored, _ = jobs.run_scoring(spark, stream_source(root, "dataset_lines"), centers,
                                  f"{work}/out", f"{work}/checkpoint")
-    schema = ("user_id string, split string, name string, chunk int, line_no bigint, "
-              "cluster int, batch bigint")
     return spark.read.schema(schema).parquet(scored).drop("batch").select(*POSITION_COLUMNS,
                                                                           "cluster")
 
 
 def stream_merge_run_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Run states kept current from the stream of worker reports."""
-    from trainyard.operators.history import run_states
-    from trainyard.schemas import MODEL_RUNS, TASK_RUNS
-
     work = new_work_dir(spark, "outcome-stream")
     models, tasks = read_table(spark, root, "model_runs"), read_table(spark, root, "task_runs")
     m_out, t_out = jobs.run_outcome_merge(spark, stream_source(root, "run_outcomes"), models,
                                           tasks, f"{work}/out", f"{work}/checkpoint")
-    return run_states(jobs.latest_batch(spark, m_out, MODEL_RUNS),
-                      jobs.latest_batch(spark, t_out, TASK_RUNS))
+    return run_states(read_runs(spark, m_out, "model"), read_runs(spark, t_out, "task"))
 
 
 def stream_record_submissions(spark: SparkSession, root: str) -> DataFrame:
-    """Submissions recorded once each as queued runs as they arrive."""
+    """Submissions appended once each to the run tables as they arrive; returns the appended runs."""
     work = new_work_dir(spark, "submission-stream")
-    models = read_table(spark, root, "model_runs")
-    out = jobs.run_submission_recorder(spark, stream_source(root, "submissions"), models,
-                                       f"{work}/out", f"{work}/checkpoint")
-    return jobs.recorded_runs(spark, out)
+    models, tasks = read_table(spark, root, "model_runs"), read_table(spark, root, "task_runs")
+    m_out, t_out = jobs.run_submission_recorder(spark, stream_source(root, "submissions"), models, tasks,
+                                                f"{work}/out", f"{work}/checkpoint")
+    return jobs.recorded_runs(spark, m_out, t_out)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trainyard.operators import history
 from trainyard.operators.parse import parse_lines
 from trainyard.schemas import DATASET_KEY, POSITION_COLUMNS, TABLES
+from trainyard.sources import run_tables
 
 
 def read_stream(spark: SparkSession, source: str, table: str,
@@ -27,26 +28,6 @@ def run_available(query_builder, checkpoint: str, name: str):
     return q
 
 
-def _batch_writer(out: str):
-    """foreachBatch sink: each micro-batch to its own folder, replaced on replay."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-    return write
-
-
-def read_batches(spark: SparkSession, out: str, schema) -> DataFrame:
-    """Everything a per-batch sink wrote, without the batch column."""
-    from pyspark.sql import types as T
-
-    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(out).drop("batch")
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 # ---------------------------------------------------------------- line counts
 
 def dataset_line_counts_stream(lines: DataFrame) -> DataFrame:
@@ -151,10 +132,27 @@ def run_scoring(spark: SparkSession, source: str, centers: DataFrame, out: str,
     return f"{out}/scored", f"{out}/rejected"
 
 
-# -------------------------------------------------------------- run outcomes
+# -------------------------------------------------------------- run tables
+
+def _keep_run_tables(stream: DataFrame, models: DataFrame, tasks: DataFrame, out: str, checkpoint: str,
+                     name: str, change) -> tuple[str, str]:
+    """Run ``change(batch, tables, version)`` for each batch on run tables that start as ``models`` and ``tasks``."""
+    tables = {"model": f"{out}/model_runs", "task": f"{out}/task_runs"}
+    first = {"model": models, "task": tasks}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            for kind, table in tables.items():
+                run_tables.store_runs(first[kind], table, kind)
+        batch = batch.persist()
+        change(batch, tables, batch_id + 1)
+        batch.unpersist()
 
-WINNER_SCHEMA = ("kind string, run_id bigint, reported_at timestamp_ntz, ended_at timestamp_ntz, "
-                 "status int, artifact_path string, batch bigint")
+    run_available(stream.writeStream.foreachBatch(write), checkpoint, name)
+    for kind, table in tables.items():
+        if not run_tables.is_stored(models.sparkSession, table):  # nothing has landed yet
+            run_tables.store_runs(first[kind], table, kind)
+    return tables["model"], tables["task"]
 
 
 def run_outcome_merge(spark: SparkSession, source: str, models: DataFrame, tasks: DataFrame,
@@ -162,114 +160,44 @@ def run_outcome_merge(spark: SparkSession, source: str, models: DataFrame, tasks
                       max_files_per_trigger: int | None = None) -> tuple[str, str]:
     """Keep model and task runs current from a stream of worker reports.
 
-    State is a cumulative table of each run's winning report, one version
-    per micro-batch (``out/winners/batch=N``): the batch's best report per
-    run is merged with the previous version by taking the maximum by
-    (reported_at, ended_at, status), which does not depend on batching,
-    order or repeats.  A replayed batch rebuilds its own version from the
-    one before it, so nothing is applied twice.  The run tables are then
-    rewritten from the winners (``out/model_runs/batch=N``,
-    ``out/task_runs/batch=N``): Parquet has no in-place update.
+    The tables below ``out`` start as ``models`` and ``tasks``. Every run keeps
+    the report that decided its state, so the result does not depend on
+    batching, order or repeats, and a batch rewrites only the parts of the
+    tables that hold its runs. Read them with ``run_tables.read_runs``.
     """
+    def change(batch: DataFrame, tables: dict[str, str], version: int) -> None:
+        for kind, table in tables.items():
+            run_tables.merge_reports(batch, table, kind, version)
+
     reports = read_stream(spark, source, "run_outcomes", max_files_per_trigger)
-    winners = f"{out}/winners"
+    return _keep_run_tables(reports, models, tasks, out, checkpoint, "outcome_merge", change)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        best = F.max(F.struct("reported_at", "ended_at", "status", "artifact_path"))
-        per_run = (batch.where(((F.col("kind") == "model") & F.col("model_id").isNotNull())
-                               | ((F.col("kind") == "task") & F.col("task_id").isNotNull()))
-                   .select("kind", F.when(F.col("kind") == "model", F.col("model_id"))
-                           .otherwise(F.col("task_id")).alias("run_id"),
-                           "reported_at", "ended_at", "status", "artifact_path"))
-        earlier = _previous_version(spark, winners, batch_id)
-        if earlier is not None:
-            per_run = per_run.unionByName(earlier)
-        current = (per_run.groupBy("kind", "run_id").agg(best.alias("_w"))
-                   .select("kind", "run_id", "_w.reported_at", "_w.ended_at", "_w.status",
-                           "_w.artifact_path"))
-        current.write.mode("overwrite").parquet(f"{winners}/batch={batch_id}")
-        state = spark.read.schema(WINNER_SCHEMA).parquet(winners) \
-            .where(F.col("batch") == batch_id).drop("batch")
-        applied = outcomes_from_winners(state)
-        history.apply_outcomes(models, applied, "model").write.mode("overwrite") \
-            .parquet(f"{out}/model_runs/batch={batch_id}")
-        history.apply_outcomes(tasks, applied, "task").write.mode("overwrite") \
-            .parquet(f"{out}/task_runs/batch={batch_id}")
-
-    run_available(reports.writeStream.foreachBatch(write), checkpoint, "outcome_merge")
-    return f"{out}/model_runs", f"{out}/task_runs"
-
-
-def _previous_version(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """The newest ``batch=N`` version below ``batch_id``, or None before the first."""
-    try:
-        versions = spark.read.schema(WINNER_SCHEMA).parquet(folder)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return None
-        raise
-    # Only the partition column is needed to find the newest earlier version.
-    prev = versions.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-    if prev is None:
-        return None
-    return versions.where(F.col("batch") == prev).drop("batch")
-
-
-def outcomes_from_winners(log: DataFrame) -> DataFrame:
-    """Winner rows (kind, run_id, ...) back in the shape of run_outcomes."""
-    return log.select(
-        "kind",
-        F.when(F.col("kind") == "model", F.col("run_id")).alias("model_id"),
-        F.when(F.col("kind") == "task", F.col("run_id")).alias("task_id"),
-        "status", "ended_at", "artifact_path", "reported_at")
-
-
-def latest_batch(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """The rows of the highest ``batch=N`` folder below ``folder``."""
-    from pyspark.sql import types as T
-
-    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    df = spark.read.schema(full).parquet(folder)
-    top = df.agg(F.max("batch")).first()[0]
-    return df.where(F.col("batch") == top).drop("batch")
-
-
-# ------------------------------------------------------------- submissions
-
-RECORDED_COLUMNS = ["kind", "run_id", "user_id", "dataset", "comment"]
-
-
-def run_submission_recorder(spark: SparkSession, source: str, models: DataFrame, out: str,
-                            checkpoint: str,
-                            max_files_per_trigger: int | None = None) -> str:
-    """Record each submission id once as a queued model or task run.
-
-    Duplicate deliveries are dropped by a stateful ``dropDuplicates`` on the
-    submission id (the state lives in the checkpoint, so a copy arriving in a
-    later batch, or after a restart, is still recognised).  Each batch's new
-    runs are written to its own folders, replaced if the batch is replayed.
-    """
-    subs = read_stream(spark, source, "submissions", max_files_per_trigger) \
-        .dropDuplicates(["submission_id"])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        new_models = history.model_runs_from_submissions(batch)
-        new_tasks = history.task_runs_from_submissions(batch, models)
-        new_models.write.mode("overwrite").parquet(f"{out}/model_runs/batch={batch_id}")
-        new_tasks.write.mode("overwrite").parquet(f"{out}/task_runs/batch={batch_id}")
+def run_submission_recorder(spark: SparkSession, source: str, models: DataFrame, tasks: DataFrame,
+                            out: str, checkpoint: str,
+                            max_files_per_trigger: int | None = None) -> tuple[str, str]:
+    """Append each submission once to the run tables, as a queued model or task run.
 
-    run_available(subs.writeStream.foreachBatch(write), checkpoint, "submissions")
-    return out
+    The tables below ``out`` start as ``models`` and ``tasks``; a task is
+    recorded if its model succeeded in ``models``. Duplicate deliveries are
+    dropped by a stateful ``dropDuplicates`` on the submission id (the state
+    lives in the checkpoint, so a copy arriving in a later batch, or after a
+    restart, is still recognised), and an id that a table holds is not added
+    again. Stored runs are not rewritten.
+    """
+    def change(batch: DataFrame, tables: dict[str, str], version: int) -> None:
+        run_tables.add_runs(history.model_runs_from_submissions(batch), tables["model"], "model", version)
+        run_tables.add_runs(history.task_runs_from_submissions(batch, models), tables["task"], "task", version)
 
+    subs = read_stream(spark, source, "submissions", max_files_per_trigger).dropDuplicates(["submission_id"])
+    return _keep_run_tables(subs, models, tasks, out, checkpoint, "submissions", change)
 
-def recorded_runs(spark: SparkSession, out: str) -> DataFrame:
-    """All runs the submission stream has recorded."""
-    from trainyard.schemas import MODEL_RUNS, TASK_RUNS
 
-    m = read_batches(spark, f"{out}/model_runs", MODEL_RUNS)
-    t = read_batches(spark, f"{out}/task_runs", TASK_RUNS)
+def recorded_runs(spark: SparkSession, model_table: str, task_table: str) -> DataFrame:
+    """All runs the submission stream has recorded: kind, run_id, user_id, dataset, comment."""
+    m = run_tables.read_added_runs(spark, model_table, "model")
+    t = run_tables.read_added_runs(spark, task_table, "task")
     return (m.select(F.lit("model").alias("kind"), F.col("model_id").alias("run_id"), "user_id",
                      F.col("train_dataset").alias("dataset"), "comment")
             .unionByName(t.select(F.lit("task").alias("kind"), F.col("task_id").alias("run_id"),
-                                  "user_id", F.col("input_dataset").alias("dataset"),
-                                  "comment")))
+                                  "user_id", F.col("input_dataset").alias("dataset"), "comment")))
