@@ -34,3 +34,20 @@ def test_job_matches_sql(spark, request, folder, name, job, sql, flags):
     sf = request.getfixturevalue(folder)
     ok, n, m = same_as_sql(job(spark, sf), duck(sf), sql, flag_columns=flags)
     assert ok, (name, n, m)
+
+
+def test_copying_again_clears_a_task_without_lines(spark):
+    import tempfile
+
+    from trainyard.schemas import DATASET_LINES, TASK_RUNS
+
+    # Made-up tables for the test: two queued tasks; later the file of the first is gone.
+    tasks = [(t, 1, "u", "KMeans", f"{t}.txt", None, None, None, 0, 0, None, None) for t in (1, 2)]
+    lines = [("u", "train", f"{t}.txt", 0, i, f"{i} 1") for t in (1, 2) for i in range(3)]
+    out = tempfile.mkdtemp(prefix="copies-")
+    for kept in (lines, lines[3:]):
+        root = tempfile.mkdtemp(prefix="copy-tables-")
+        spark.createDataFrame(tasks, TASK_RUNS).write.parquet(f"{root}/task_runs.parquet")
+        spark.createDataFrame(kept, DATASET_LINES).write.parquet(f"{root}/dataset_lines.parquet")
+        got = datasets.copy_task_inputs_to_results(spark, root, out=out).collect()
+        assert sorted((r.task_id, r.line_no) for r in got) == [(int(n[:-4]), i) for _, _, n, _, i, _ in kept]

@@ -106,6 +106,23 @@ def test_scored_lines_are_read_back_by_task(spark, root):
     assert service.task_results(spark, f"{out}/results", 12345).count() == 0
 
 
+def test_scoring_again_replaces_only_its_own_results(spark, root):
+    out = tempfile.mkdtemp(prefix="scored-again-")
+    service.score_queued_tasks(spark, root, out=out)
+    # Made-up change for the test: task 100 now names a missing file, task 101 is done.
+    tables = tempfile.mkdtemp(prefix="service-later-")
+    for name in ("dataset_lines", "model_runs"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    tasks = spark.read.parquet(f"{root}/task_runs.parquet")
+    tasks.selectExpr(*[{"input_dataset": "if(task_id = 100, 'missing.txt', input_dataset) input_dataset",
+                        "status": "if(task_id = 101, 1, status) status"}.get(c, c) for c in tasks.columns]
+                     ).write.parquet(f"{tables}/task_runs.parquet")
+    again = {r.task_id: r for r in service.score_queued_tasks(spark, tables, out=out).collect()}
+    assert again[100].status == 2 and 101 not in again
+    assert service.task_results(spark, f"{out}/results", 100).count() == 0
+    assert service.task_results(spark, f"{out}/results", 101).count() == 2
+
+
 def test_times_do_not_depend_on_the_session_zone(spark):
     from trainyard.functions.runs import format_time
     zone = spark.conf.get("spark.sql.session.timeZone")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from trainyard.sources import text_store
 from trainyard.sources.text_store import read_text_store, write_text_store
 
 SCHEMA = "user_id string, split string, name string, chunk int, line_no bigint, value string"
@@ -27,7 +28,7 @@ def test_round_trip_and_pruning(spark):
     assert sorted(map(tuple, one.collect())) == sorted(r for r in rows if r[0] == "007")
 
 
-def test_line_positions_when_a_file_is_split_across_tasks(spark):
+def test_line_positions_when_a_file_is_split_across_tasks(spark, monkeypatch):
     # Made-up lines for the test: one 2,000-line file of varying line lengths.
     rows = [("9", "train", "big.txt", 0, i, "x" * (i % 37) + str(i)) for i in range(2000)]
     store = os.path.join(tempfile.mkdtemp(prefix="store-"), "s")
@@ -38,5 +39,8 @@ def test_line_positions_when_a_file_is_split_across_tasks(spark):
         back = read_text_store(spark, store)
         assert back.rdd.getNumPartitions() > 10
         assert sorted(map(tuple, back.collect())) == sorted(rows)
+        assert "Exchange hashpartitioning" not in back._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(text_store, "MOST_SENT_SPLITS", 3)
+        assert sorted(map(tuple, read_text_store(spark, store).collect())) == sorted(rows)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)

@@ -270,8 +270,15 @@ def copy_task_inputs(tasks: DataFrame, lines: DataFrame) -> DataFrame:
     return queued.join(train, ["user_id", "name"]).select("task_id", "chunk", "line_no", "value")
 
 
-def write_task_results(results: DataFrame, out: str) -> None:
-    """Write results partitioned by task id; a rerun replaces only its own tasks."""
+def write_task_results(results: DataFrame, out: str, without_lines: DataFrame | None = None) -> None:
+    """Write results partitioned by task id; a rerun replaces only its own tasks.
+
+    ``without_lines`` names (by ``task_id``) tasks of this run that have no result now. What an
+    earlier run left for them is replaced by a single marked row, which readers pass over.
+    """
+    if without_lines is not None:
+        results = results.withColumn("no_lines", F.lit(None).cast("boolean")).unionByName(
+            without_lines.select("task_id", F.lit(True).alias("no_lines")), allowMissingColumns=True)
     (results.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("task_id").parquet(out))
 
@@ -279,7 +286,7 @@ def write_task_results(results: DataFrame, out: str) -> None:
 def read_task_results(spark: SparkSession, out: str, task_id: int | None = None,
                       schema: str = TASK_RESULT_SCHEMA) -> DataFrame:
     """Read written results back; one task's results are read from its folder only."""
-    df = spark.read.schema(schema).parquet(out)
+    df = spark.read.schema(f"{schema}, no_lines boolean").parquet(out).where("no_lines is null").drop("no_lines")
     if task_id is not None:
         df = df.where(F.col("task_id") == F.lit(task_id))
     return df
@@ -288,8 +295,13 @@ def read_task_results(spark: SparkSession, out: str, task_id: int | None = None,
 def copy_task_inputs_to_results(spark: SparkSession, root: str,
                                 out: str | None = None) -> DataFrame:
     """Each queued task's result as the service produces it today: a copy of its training file,
-    written partitioned by task id and read back."""
+    written partitioned by task id and read back.
+
+    Run again with the same ``out``, the job replaces the results of the tasks queued now, also
+    where a task's file has no lines any more."""
     out = out or new_work_dir(spark, "task-copies")
-    results = copy_task_inputs(read_table(spark, root, "task_runs"), _lines(spark, root))
-    write_task_results(results, out)
+    tasks, lines = read_table(spark, root, "task_runs"), _lines(spark, root)
+    stored = lines.where(F.col("split") == "train").select("user_id", F.col("name").alias("input_dataset")).distinct()
+    missing = tasks.where(F.col("status") == 0).join(stored, ["user_id", "input_dataset"], "left_anti")
+    write_task_results(copy_task_inputs(tasks, lines), out, missing)
     return read_task_results(spark, out).select("task_id", "chunk", "line_no", "value")

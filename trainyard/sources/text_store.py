@@ -11,8 +11,8 @@ owner ids stay strings (``007`` is not read as 7) and chunk numbers are ints.
 Lines are split on ``\\n`` only, so a carriage return before the break stays
 in the value.  Each line gets its 0-based position within its chunk, computed
 in parallel: every split of every file is counted, the counts are turned into
-offsets, and each row adds its place within its split.  No file is read by a
-single task and nothing passes through the driver.
+offsets, and each row adds its place within its split.  The offsets, one row
+per split, are sent to the tasks, so the lines themselves are not shuffled.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trainyard.session import materialize
+
 STORE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
     T.StructField("user_id", T.StringType()),
@@ -31,6 +33,9 @@ STORE_SCHEMA = T.StructType([
 
 _CHUNK = ["user_id", "split", "name", "chunk"]
 
+#: Up to so many splits (50 TB in splits of 128 MB) are sent to every task, at about 200 bytes each.
+MOST_SENT_SPLITS = 400_000
+
 
 def read_text_store(spark: SparkSession, root: str, user_id: str | None = None,
                     split: str | None = None, name: str | None = None) -> DataFrame:
@@ -39,6 +44,9 @@ def read_text_store(spark: SparkSession, root: str, user_id: str | None = None,
     Blank lines are kept.  Passing an owner, split or name filters on the
     folder columns, which Spark turns into partition pruning: only those
     folders are listed and read.
+
+    The lines of each file split are counted at once; a store of more than
+    ``MOST_SENT_SPLITS`` splits is joined to its offsets by a shuffle.
     """
     lines = (spark.read.schema(STORE_SCHEMA).option("lineSep", "\n")
              .option("basePath", root).text(root))
@@ -56,12 +64,13 @@ def read_text_store(spark: SparkSession, root: str, user_id: str | None = None,
               .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")))
     in_chunk = Window.partitionBy(*_CHUNK).orderBy("_file", "_block").rowsBetween(
         Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(in_chunk), F.lit(0)))
-    return (lines.join(splits.select(*_CHUNK, "_file", "_block", "_first", "_offset"),
-                       [*_CHUNK, "_file", "_block"])
-            .select(*_CHUNK,
-                    (F.col("_offset") + F.col("_row") - F.col("_first")).alias("line_no"),
-                    "value"))
+    offsets = materialize(splits.select(
+        "_file", "_block",
+        (F.coalesce(F.sum("_n").over(in_chunk), F.lit(0)) - F.col("_first")).alias("_shift")), "line-offsets")
+    if offsets.count() <= MOST_SENT_SPLITS:
+        offsets = F.broadcast(offsets)
+    return (lines.join(offsets, ["_file", "_block"])
+            .select(*_CHUNK, (F.col("_row") + F.col("_shift")).alias("line_no"), "value"))
 
 
 def write_text_store(lines: DataFrame, root: str) -> None:
