@@ -4,7 +4,7 @@ import os
 
 import numpy as np
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from trainyard.llm import sentencepieces, token_grammar, tokenizer_files
@@ -32,6 +32,41 @@ def test_sentencepiece_ids_and_texts(spark, docs):
         assert r["tokens"] == "x"
 
 
+def _unigram_model(path, byte_fallback, **rules):
+    """A small unigram model written out by hand for the test."""
+    model = sentencepiece_model_pb2.ModelProto()
+    model.trainer_spec.model_type = sentencepieces.UNIGRAM
+    model.trainer_spec.byte_fallback = byte_fallback
+    model.normalizer_spec.name = "identity"
+    for rule, value in {"add_dummy_prefix": True, "remove_extra_whitespaces": False, "escape_whitespaces": True, **rules}.items():
+        setattr(model.normalizer_spec, rule, value)
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3)]
+    pieces += [(f"<0x{b:02X}>", 0.0, sentencepieces.BYTE) for b in range(256)] if byte_fallback else []
+    words = ["▁", "▁a", "a", "b", "▁b", "ab", "s", "<", ">", "▁<", "word", "▁word", "w", "o", "r", "d", ",", "é", "0", "x", "un", "k"]
+    pieces += [(w, -1.37 - 0.731 * k ** 0.9, sentencepieces.NORMAL) for k, w in enumerate(words)]
+    for piece, score, kind in pieces:
+        model.pieces.add(piece=piece, score=score, type=kind)
+    path.write_bytes(model.SerializeToString())
+    return str(path)
+
+
+@pytest.mark.parametrize(("byte_fallback", "tidy"), [(True, False), (False, False), (True, True)])
+def test_unigram_models(spark, docs, tmp_path, byte_fallback, tidy):
+    path = _unigram_model(tmp_path / f"unigram-{byte_fallback}-{tidy}.model", byte_fallback, remove_extra_whitespaces=tidy)
+    original = SentencePieceProcessor(model_file=path)
+    for r in sentencepieces.encode_and_decode(docs, path).collect():
+        assert r["ids"] == original.encode(TEXTS[r["doc_id"]] or "")
+        assert r["decoded"] == original.decode(r["ids"])
+
+
+def test_long_texts_are_decoded_in_whole_characters():
+    within = np.array([False, True])
+    ids = np.tile([0, 1, 1, 1], sentencepieces.DECODED_IDS)[3:]
+    runs = list(sentencepieces._pieces(ids, within))
+    assert len(runs) > 2 and all(run[0] == 0 for run in runs[1:])
+    assert np.array_equal(np.concatenate(runs), ids)
+
+
 def test_token_blocks_read_back(spark, docs, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_grammar.write_tokens(docs, str(tmp_path / "blocks"), tokenizer_files.text_encoder(spark, path), end_id=1)

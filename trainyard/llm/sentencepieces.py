@@ -28,6 +28,8 @@ MARK = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNIGRAM, BPE = 1, 2
 
+BYTE_NAME = re.compile("<0x[0-9A-F]{2}>")
+
 #: About so many ids are decoded at once.
 DECODED_IDS = 1 << 17
 
@@ -58,7 +60,9 @@ def build(message: bytes, dummy_prefix: bool = True) -> Tokenizer:
     rules, trainer = spec.normalizer_spec, spec.trainer_spec
     unknown = next(i for i, p in enumerate(spec.pieces) if p.type == UNKNOWN)
     if trainer.model_type == UNIGRAM:
-        model = models.Unigram([(p.piece, p.score) for p in spec.pieces], unknown, trainer.byte_fallback)
+        # No text holds a plain space by now, so the names given here to pieces that are no text never match.
+        names = [p.piece if p.type in (NORMAL, USER_DEFINED, BYTE) else f" {i}" for i, p in enumerate(spec.pieces)]
+        model = models.Unigram([(n, p.score) for n, p in zip(names, spec.pieces, strict=True)], unknown, trainer.byte_fallback)
     elif trainer.model_type == BPE:
         text = {p.piece: (i, p.score) for i, p in enumerate(spec.pieces) if p.type in (NORMAL, USER_DEFINED)}
         model = models.BPE({p.piece: i for i, p in enumerate(spec.pieces)}, _merges(text),
@@ -68,23 +72,33 @@ def build(message: bytes, dummy_prefix: bool = True) -> Tokenizer:
     out = Tokenizer(model)
     steps = [normalizers.Precompiled(rules.precompiled_charsmap)] if rules.precompiled_charsmap else []
     if rules.remove_extra_whitespaces:
-        steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")]
+        steps += [normalizers.Replace(Regex("^ +| +$"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
     steps += [normalizers.Prepend(" ")] * (rules.add_dummy_prefix and dummy_prefix) + [normalizers.Replace(" ", MARK)]
     out.normalizer = normalizers.Sequence(steps)
     if splits_at_spaces(spec):
         out.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARK}+[^{MARK}]*"), "isolated")
-    ends = [decoders.Strip(" ", 1, 0)] * rules.add_dummy_prefix
-    out.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(), *ends])
+    begin = [] if trainer.byte_fallback else [
+        decoders.Replace(Regex(f"^{re.escape(model.id_to_token(unknown))}$"), trainer.unk_surface)]
+    ends = [decoders.Strip(" ", 1, 0)] * (rules.add_dummy_prefix and dummy_prefix)
+    out.decoder = decoders.Sequence([*begin, decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(), *ends])
     return out
 
 
 @lru_cache(maxsize=4)
-def _piece_bytes(path: str) -> tuple[np.ndarray, np.ndarray]:
-    """(bytes of all pieces, where each piece begins in them): all that decoding needs."""
+def _unprefixed(path: str) -> Tokenizer:
+    """The tokenizer that puts no space before a text, shared by encoding and decoding."""
+    with open(path, "rb") as file:
+        return build(file.read(), dummy_prefix=False)
+
+
+@lru_cache(maxsize=4)
+def _decoder(path: str) -> tuple[Tokenizer, np.ndarray, np.ndarray]:
+    """The tokenizer without a leading space, which ids stand for text, and which continue a character."""
     with open(path, "rb") as file:
         spec = sentencepiece_model_pb2.ModelProto.FromString(file.read())
-    surfaces = [_surface(p, spec.trainer_spec.unk_surface) for p in spec.pieces]
-    return np.frombuffer(b"".join(surfaces), np.uint8), np.concatenate([[0], np.cumsum([len(s) for s in surfaces])])
+    shown = np.array([p.type in (NORMAL, USER_DEFINED, UNKNOWN, BYTE) for p in spec.pieces])
+    within = np.array([p.type == BYTE and 0x80 <= int(p.piece[3:5], 16) < 0xC0 for p in spec.pieces])
+    return _unprefixed(path), shown, within
 
 
 @lru_cache(maxsize=4)
@@ -108,7 +122,7 @@ def _encoder(path: str) -> Callable:
         return by_text
 
     lead = " " if rules.add_dummy_prefix else ""
-    tokenizer = build(message, dummy_prefix=False)
+    tokenizer = _unprefixed(path)
 
     def encode(parts: list[str]) -> list[list[int]]:
         ids = [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
@@ -124,19 +138,16 @@ def _encoder(path: str) -> Callable:
     return PartEncoder(encode, space, lead.encode())
 
 
-def _surface(piece, unknown: str) -> bytes:
-    """The text that a piece stands for."""
-    if piece.type == BYTE:
-        return bytes([int(piece.piece[3:5], 16)])
-    if piece.type == UNKNOWN:
-        return unknown.encode()
-    return piece.piece.replace(MARK, " ").encode() if piece.type in (NORMAL, USER_DEFINED) else b""
-
-
 def _verified(texts: list[str], ids: list[list[int]], expected: list[list[int]]) -> list[list[int]]:
-    """``ids`` if the original library agrees on every text."""
-    for text, ours, theirs in zip(texts, ids, expected, strict=True):
-        if ours != theirs:
+    """``ids`` if the original library agrees on every text.
+
+    A unigram model of the tokenizers library also reads the written name of a byte, like <0x0A>,
+    as that byte; such texts get the original's ids.
+    """
+    for k, (text, ours, theirs) in enumerate(zip(texts, ids, expected, strict=True)):
+        if ours != theirs and BYTE_NAME.search(text):
+            ids[k] = theirs
+        elif ours != theirs:
             raise ValueError(f"the rebuilt tokenizer disagrees with the model's own library on {text!r}: {ours} and {theirs}")
     return ids
 
@@ -153,7 +164,7 @@ def _encoded(name: str):
 
 def _decoded(name: str, lead: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        surfaces, begins = _piece_bytes(SparkFiles.get(name))
+        tokenizer, shown, within = _decoder(SparkFiles.get(name))
         for batch in batches:
             lists = batch.column("ids").fill_null([])
             ids = lists.flatten().to_numpy()
@@ -161,18 +172,26 @@ def _decoded(name: str, lead: bool):
             # Rows go out in small runs, so that neither side holds a whole batch of texts twice.
             cuts = np.concatenate([[0], np.flatnonzero(np.diff(bounds[1:] // DECODED_IDS)) + 1, [len(lists)]])
             for first, last in pairwise(cuts.tolist()):
-                texts = []
-                for a, b in pairwise(bounds[first:last + 1]):
-                    out = b"".join(_bytes_of(ids[k:min(k + DECODED_IDS, b)], surfaces, begins) for k in range(a, b, DECODED_IDS))
-                    texts.append((out[1:] if lead and out[:1] == b" " else out).decode(errors="replace"))
+                rows = [list(_pieces(ids[a:b], within)) for a, b in pairwise(bounds[first:last + 1])]
+                if last - first == 1:  # perhaps one long text
+                    texts = ["".join(tokenizer.decode(piece[shown[piece]].tolist(), False) for piece in rows[0])]
+                else:
+                    found = iter(tokenizer.decode_batch([piece[shown[piece]].tolist() for row in rows for piece in row], False))
+                    texts = ["".join(next(found) for _ in row) for row in rows]
+                texts = [text[1:] if lead and text[:1] == " " else text for text in texts]
                 yield batch.slice(first, last - first).append_column("decoded", pa.array(texts, pa.string()))
     return run
 
 
-def _bytes_of(ids: np.ndarray, surfaces: np.ndarray, begins: np.ndarray) -> bytes:
-    size = begins[ids + 1] - begins[ids]
-    ends = np.cumsum(size)
-    return surfaces[np.repeat(begins[ids] - (ends - size), size) + np.arange(int(ends[-1]) if len(ends) else 0)].tobytes()
+def _pieces(ids: np.ndarray, within: np.ndarray) -> Iterator[np.ndarray]:
+    """The ids of one text in runs of about ``DECODED_IDS`` that part no character's bytes."""
+    start = 0
+    while start < len(ids):
+        stop = start + DECODED_IDS
+        while stop < len(ids) and within[ids[stop]]:
+            stop += 1
+        yield ids[start:stop]
+        start = stop
 
 
 def _shipped(df: DataFrame, model_path: str) -> str:
