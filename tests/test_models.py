@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trainyard.operators import gmm, isotonic, kmeans, logistic, trees
 from trainyard.plans import models
+from trainyard.session import materialize
 
 
 @pytest.fixture(scope="module", params=["sf0001", "odd"])
@@ -238,3 +239,17 @@ def test_isotonic_fit_over_many_parts(spark, monkeypatch):
         labels = [y for n, _, y in rows if n == name]
         for low, high, total, n in whole(labels, [1] * len(labels)):
             assert all(abs(found[name, float(i)] - total / n) < 1e-9 for i in range(low, high + 1))
+
+
+def test_isotonic_rounds_do_not_follow_a_late_drop_part_by_part(spark, monkeypatch):
+    # Made-up labels: a long rise, then a drop that pulls most of it down; beside a rise without any.
+    written = []
+    monkeypatch.setattr(isotonic, "materialize", lambda df, label: written.append(label) or materialize(df, label))
+    labels = [float(i) for i in range(400)] + [-150.0] * 300
+    rows = [("drop", y, float(i)) for i, y in enumerate(labels)] + [("rise", float(i), float(i)) for i in range(300)]
+    found = isotonic.fit_isotonic(spark.createDataFrame(rows, "name string, label double, feature double"), ["name"], buckets=40)
+    fitted = {(r["name"], r["feature"]): r["fitted"] for r in found.collect()}
+    for a, b, total, n in isotonic.pool(labels, [1.0] * len(labels)):
+        assert all(fitted["drop", float(i)] == pytest.approx(total / n) for i in range(a, b + 1))
+    assert all(fitted["rise", float(i)] == i for i in range(300))
+    assert written.count("isotonic-segments") <= 8

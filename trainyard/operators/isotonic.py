@@ -1,19 +1,23 @@
 """Isotonic (non-decreasing) least-squares regression for many datasets at once.
 
 Rows are first reduced to one row per (dataset, feature value) with the sum
-and count of labels.  Pool-adjacent-violators then runs in parts:
+and count of labels.  The fit is then found in parts:
 
 1. all values are cut, in order, into parts of bounded size, and each
-   dataset's share of a part is pooled on its own;
-2. where the last block of one part and the first of the next violate the
-   order, these two parts are pooled together, until no border is violated.
-
-Pooling adjacent violators is order-independent, so this yields the exact
-least-squares fit, and no task holds more than two parts.
+   dataset's share of a part is pooled on its own (pool adjacent violators);
+2. where borders between parts are still violated, the dataset is split at its
+   mean: values fitted below the mean all come before those fitted above it, and
+   the split lies where the running sum of differences from the mean is lowest.
+   Both sides are fitted on their own.  Without such a split, the mean is the fit.
+
+Each round splits all open segments at once, so the rounds grow with the
+logarithm of the parts, and no task holds more than one part.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -24,6 +28,9 @@ from trainyard.session import materialize
 #: About so many feature values make a part.
 PART_ROWS = 100_000
 
+#: Sums this small beside what they add up are rounding errors.
+ROUNDING = 1e-12
+
 
 def pool(sums: list[float], counts: list[float]) -> list[tuple[int, int, float, float]]:
     """Pool adjacent violators over ordered (sum, count) cells.
@@ -42,7 +49,7 @@ def pool(sums: list[float], counts: list[float]) -> list[tuple[int, int, float,
 
 
 def _pooled(key: list[str]):
-    """Pool neighbouring blocks; a merged block keeps the part and the lowest value of its first."""
+    """Pool the values of a part; a block keeps the lowest value of its first."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("low")
         blocks = pool(pdf["total"].tolist(), pdf["n"].tolist())
@@ -66,16 +73,44 @@ def _fitted(key: list[str]):
     return run
 
 
-def _borders(blocks: DataFrame, key: list[str]) -> DataFrame:
-    """Each dataset's parts in order, with the part before and whether the border to it is violated."""
-    ends = blocks.groupBy(*key, "part").agg(F.min_by(F.struct("total", "n"), "low").alias("first"),
-                                            F.max_by(F.struct("total", "n"), "low").alias("last"))
-    order = Window.partitionBy(*key).orderBy("part")
+def _pieces(blocks: DataFrame, segment: list[str]) -> DataFrame:
+    """Each segment's share of each part: the segment's mean, the sum of differences from it in
+    the parts before, and whether any border between the segment's parts is violated."""
+    whole = Window.partitionBy(*segment)
+    order = whole.orderBy("part")
+    ends = blocks.groupBy(*segment, "part").agg(
+        F.sum("total").alias("total"), F.sum("n").alias("n"),
+        F.min_by(F.struct("total", "n"), "low").alias("first"), F.max_by(F.struct("total", "n"), "low").alias("last"))
     before = F.lag("last").over(order)
-    left, right = before["total"] * F.col("first.n"), F.col("first.total") * before["n"]
-    return ends.select(*key, "part", F.lag("part").over(order).alias("previous"),
-                       (F.row_number().over(order) % 2).alias("side"),
-                       ((left >= right) & ~F.isnan(left) & ~F.isnan(right)).alias("violated"))
+    crossed = before["total"] * F.col("first.n") >= F.col("first.total") * before["n"]
+    gap = F.coalesce(F.sum(F.col("total") - F.col("mean") * F.col("n")).over(
+        order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    return (ends.withColumns({"mean": F.sum("total").over(whole) / F.sum("n").over(whole), "crossed": crossed})
+            .select(*segment, "part", "mean", gap.alias("gap"), F.coalesce(F.bool_or("crossed").over(whole), F.lit(False)).alias("violated")))
+
+
+def _levels(blocks: DataFrame, key: list[str]) -> DataFrame:
+    """``key, part, low, level``: the fit from each block's lowest value on."""
+    segment = [*key, "segment"]
+    row = [*key, "part", "low"]
+    waiting, done = blocks.withColumn("segment", F.lit(float("-inf"))), []
+    while True:
+        tried = materialize(waiting.join(_pieces(waiting, segment), [*segment, "part"]), "isotonic-segments")
+        done.append(tried.where(~F.col("violated")).select(*row, (F.col("total") / F.col("n")).alias("level")))
+        tried = tried.where("violated")
+        if tried.isEmpty():
+            break
+        off = F.col("total") - F.col("mean") * F.col("n")
+        so_far = F.col("gap") + F.sum(off).over(Window.partitionBy(*segment, "part").orderBy("low"))
+        lowest = (tried.withColumns({"off": off, "so_far": so_far}).groupBy(*segment, "part")
+                  .agg(F.min_by("low", "so_far").alias("low"), F.min("so_far").alias("so_far"), F.sum(F.abs("off")).alias("size")))
+        whole = Window.partitionBy(*segment)  # a row a part
+        cut = F.when(F.min("so_far").over(whole) < -ROUNDING * F.sum("size").over(whole), F.min_by("low", "so_far").over(whole))
+        tried = materialize(tried.join(lowest.select(*segment, "part", cut.alias("cut")), [*segment, "part"]), "isotonic-cuts")
+        done.append(tried.where("cut is null").select(*row, F.col("mean").alias("level")))
+        after = F.when(F.col("low") > F.col("cut"), F.col("cut")).otherwise(F.col("segment"))
+        waiting = tried.where("cut is not null").select(*row, "total", "n", after.alias("segment"))
+    return reduce(DataFrame.unionByName, done)
 
 
 def fit_isotonic(pairs: DataFrame, key: list[str], buckets: int | None = None) -> DataFrame:
@@ -91,24 +126,7 @@ def fit_isotonic(pairs: DataFrame, key: list[str], buckets: int | None = None) -
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                            for f in pairs.schema.fields if f.name in key)
     block_schema = f"{key_schema}, part int, low double, total double, n double"
-    blocks = materialize(cells.groupBy(*key, "part").applyInPandas(_pooled(key), block_schema), "isotonic-blocks")
-    while True:
-        violated = materialize(_borders(blocks, key).where("violated"), "isotonic-borders")
-        sides = violated.groupBy("side").count().orderBy(F.desc("count"), "side").collect()
-        if not sides:
-            break
-        # Borders on one side only, so that no part is in two pairs.
-        pairs_now = violated.where(F.col("side") == sides[0]["side"]).select(
-            *key, F.col("part").alias("pair"), F.explode(F.array("previous", "part")).alias("part"))
-        marked = blocks.join(pairs_now, [*key, "part"], "left")
-        merged = marked.where("pair is not null").groupBy(*key, "pair").applyInPandas(_pooled(key), block_schema)
-        blocks = materialize(marked.where("pair is null").select(*blocks.columns).unionByName(merged), "isotonic-blocks")
-    # A part may begin within a block of an earlier one.
-    level = F.col("total") / F.col("n")
-    last = blocks.groupBy(*key, "part").agg(F.max_by(level, "low").alias("last"))
-    earlier = Window.partitionBy(*key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    begun = (cells.select(*key, "part").distinct().join(last, [*key, "part"], "left")
-             .select(*key, "part", F.lit(float("-inf")).alias("low"), F.last("last", ignorenulls=True).over(earlier).alias("level")))
-    levels = blocks.select(*key, "part", "low", level.alias("level")).unionByName(begun.where("level is not null"))
+    blocks = cells.groupBy(*key, "part").applyInPandas(_pooled(key), block_schema)
+    levels = _levels(materialize(blocks, "isotonic-blocks"), key)
     return (cells.groupBy(*key, "part").cogroup(levels.groupBy(*key, "part"))
             .applyInPandas(_fitted(key), f"{key_schema}, feature double, fitted double, n_rows long"))
