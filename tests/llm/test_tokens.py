@@ -1,6 +1,7 @@
 """Token encoders and compressed blocks against the libraries themselves."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -91,6 +92,21 @@ def test_any_part_of_a_document_can_be_read():
             assert token_grammar.read_tokens(block, doc, start, stop).tolist() == whole[start:stop].tolist()
 
 
+def test_no_frequent_pair_is_left():
+    rng = np.random.default_rng(6)
+    phrases = [rng.integers(0, 50_000, n) for n in (2, 3, 7, 40, 600)]
+    docs = [np.concatenate([phrases[k] for k in rng.integers(0, 5, 30)]) for _ in range(60)] + [np.full(4000, 9), np.array([], int)]
+    sizes, ids = np.array([len(d) for d in docs]), np.concatenate(docs)
+    block = token_grammar.compress(ids, np.arange(len(docs)), sizes)
+    assert token_grammar.expand(block, block.symbols).tolist() == ids.tolist()
+    assert len(block.symbols) < len(ids) / 50
+    ends = np.append(block.begins, len(block.symbols))
+    left = Counter(pair for a, b in zip(ends[:-1], ends[1:]) for pair in zip(block.symbols[a:b - 1].tolist(), block.symbols[a + 1:b].tolist()))
+    assert max(left.values()) < token_grammar.LEAST
+    for few in (np.array([], int), np.array([5])):
+        assert token_grammar.compress(few, np.arange(1), np.array([len(few)])).symbols.tolist() == few.tolist()
+
+
 def test_empty_table(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

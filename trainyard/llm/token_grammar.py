@@ -1,7 +1,7 @@
 """Token ids as compressed binary blocks, by Re-Pair.
 
-The ids of a run of documents make one block. Again and again, pairs of neighbouring ids that
-are frequent in the block are replaced by new symbols. The block keeps the rules, what is left
+The ids of a run of documents make one block. Pairs of neighbouring ids that are frequent in the
+block are replaced by new symbols, again and again until none is left. The block keeps the rules, what is left
 of the sequence, and where each document begins in it; the lengths that symbols expand to lead
 to any place in a document without decoding what comes before. No pair reaches across
 documents.
@@ -22,17 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trainyard.llm.storage import shuffle_width
+from trainyard.llm.storage import shuffle_width, staged
 
 FORMAT = 1
 
 #: Tokens in a block, apart from one that is a single longer document.
 BLOCK_TOKENS = 2_000_000
 
-#: How often pairs are replaced, how many different ones each time, and how frequent they are.
-ROUNDS, PAIRS, LEAST = 6, 8192, 12
+#: Pairs that occur less often in a block are left as they are.
+LEAST = 12
 
-_TABLE_BITS = 17
+_TABLE_BITS = 18
 
 
 class Block(NamedTuple):
@@ -44,43 +44,46 @@ class Block(NamedTuple):
     free: int             # symbols from here on are rules
 
 
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+
+
+def _frequent(pairs: np.ndarray) -> np.ndarray:
+    """The pairs (negative ones aside) that occur at least LEAST times."""
+    ordered = np.sort(pairs)
+    first = np.flatnonzero(np.diff(ordered, prepend=-2))
+    return ordered[first[(np.diff(first, append=len(ordered)) >= LEAST) & (ordered[first] >= 0)]]
+
+
 def compress(ids: np.ndarray, doc_ids: np.ndarray, sizes: np.ndarray) -> Block:
-    """Replace frequent pairs; ``ids`` are those of all documents in a row."""
+    """Replace frequent pairs until none is left; ``ids`` are those of all documents in a row."""
     free = int(ids.max(initial=0)) + 1
     symbols = ids.astype(np.int64)
     last = np.zeros(len(ids), dtype=bool)  # of its document
     last[np.cumsum(sizes)[sizes > 0] - 1] = True
     rules, lengths = [np.zeros((0, 2), np.int64)], np.ones(free, np.int64)
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
-        pair = (symbols[:-1] << 32) | symbols[1:]
-        slot = ((pair.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
-        # One pair stands for each slot of the table; the others wait for a later round.
-        holder = np.full(1 << _TABLE_BITS, -1)
-        free_pairs = ~last[:-1]
-        holder[slot[free_pairs]] = pair[free_pairs]
-        mine = np.flatnonzero(free_pairs & (holder[slot] == pair))
-        slot = slot[mine]
-        count = np.bincount(slot, minlength=1 << _TABLE_BITS)
-        chosen = np.flatnonzero(count >= LEAST)
-        chosen = chosen[np.argsort(-count[chosen], kind="stable")][:PAIRS]
+    while True:
+        pair = np.where(last[:-1], -1, (symbols[:-1] << 32) | symbols[1:])
+        chosen = _frequent(pair)
         if not len(chosen):
             break
-        new = np.full(1 << _TABLE_BITS, -1)
-        new[chosen] = len(lengths) + np.arange(len(chosen))
-        rule = new[slot]
-        at, rule = mine[rule >= 0], rule[rule >= 0]
+        # Where two pairs share a slot of the table, one waits for the next round.
+        number = np.full(1 << _TABLE_BITS, -1)
+        number[_slots(chosen)] = np.arange(len(chosen))
+        number = number[_slots(pair)]
+        at = np.flatnonzero(number >= 0)
+        at = at[chosen[number[at]] == pair[at]]
         # In a run of overlapping pairs every second one is replaced.
         place = np.arange(len(at))
-        begin = np.maximum.accumulate(np.where(np.concatenate([[True], np.diff(at) != 1]), place, 0))
-        at, rule = at[(place - begin) % 2 == 0], rule[(place - begin) % 2 == 0]
-        symbols[at] = rule
+        begin = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, place, 0))
+        at = at[(place - begin) % 2 == 0]
+        used, rule = np.unique(number[at], return_inverse=True)
+        symbols[at] = len(lengths) + rule
         last[at] = last[at + 1]
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
         symbols, last = symbols[keep], last[keep]
-        parts = np.stack([holder[chosen] >> 32, holder[chosen] & 0xFFFFFFFF], axis=1)
+        parts = np.stack([chosen[used] >> 32, chosen[used] & 0xFFFFFFFF], axis=1)
         rules.append(parts)
         lengths = np.concatenate([lengths, lengths[parts].sum(axis=1)])
     table = np.concatenate(rules)
@@ -218,5 +221,6 @@ def token_digests(files: DataFrame) -> DataFrame:
     starts = (files.select("number", "n_tokens", part.alias("part")).withColumn("earlier", F.coalesce(earlier, F.lit(0)))
               .join(F.broadcast(files.sparkSession.createDataFrame(before, "part long, before long")), "part")
               .select("number", (F.col("before") + F.col("earlier")).alias("start")))
-    return (files.join(starts, "number").select("start", "block")
+    # Stored first, so that Spark knows their size: small ones are sent to the blocks, which then stay where they are.
+    return (files.join(staged(starts, "block-starts"), "number").select("start", "block")
             .mapInArrow(_digests, "doc_id long, start long, n_tokens long, ids_crc32 long"))
