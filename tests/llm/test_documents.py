@@ -202,17 +202,39 @@ def test_every_language_can_be_found(spark):
     assert sum(predicted[i] == lang for i, _, lang in rows if i % 4 == 0) > 0.95 * 460
 
 
-def test_clause_machine_weighs_context():
+def test_clause_machine_tells_contexts():
     machine = toxicity.clause_machine()
 
-    def total(kinds):
-        state, out = 0, 0.0
+    def harm(kinds):
+        state, out = 0, {}
         for kind in kinds:
-            out += machine.weight[state][kind] * machine.factor[state][kind]
+            if machine.weight[state][kind]:
+                out[int(machine.context[state][kind])] = machine.weight[state][kind]
             state = machine.following[state][kind]
         return out
 
-    plain = total([toxicity.INSULT])
-    assert total([toxicity.TARGET, toxicity.INSULT]) > plain > total([toxicity.NEGATION, toxicity.INSULT])
-    assert total([toxicity.REPORT, toxicity.INSULT]) < plain
-    assert total([toxicity.THREAT]) == 0 < total([toxicity.THREAT, toxicity.TARGET])
+    insult, threat, target = toxicity.INSULT, toxicity.THREAT, toxicity.TARGET
+    assert harm([insult]) == {0: 1} and harm([target, insult]) == {toxicity.AIMED: 1}
+    assert harm([toxicity.NEGATION, insult]) == {toxicity.DENIED: 1}
+    assert harm([toxicity.REPORT, target, insult]) == {toxicity.REPORTED | toxicity.AIMED: 1}
+    assert harm([threat]) == {} and harm([threat, target]) == {0: toxicity.LISTED}
+    assert toxicity.worth(np.array([2.0, 3.0, 5.0])).tolist() == [1, 2, 3, 6, 5, 10, 15, 30]
+
+
+def test_context_is_learned_where_it_decides(spark):
+    # Made up for the test: the same insults in every text; only a negation or a reporting verb tells the labels.
+    rng = random.Random(4)
+    insults = toxicity.WORDS[toxicity.INSULT].split()[:12]
+    filler = [f"word{k}" for k in range(40)]
+    rows = []
+    for i in range(1200):
+        word, toxic = rng.choice(insults), i % 2
+        said = f"this is a {word}" if toxic else rng.choice([f"this is not a {word}", f"somebody wrote this is a {word}"])
+        rows.append((i, " ".join(rng.choices(filler, k=8)) + ". " + said + ". " + " ".join(rng.choices(filler, k=8)), toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score_toxicity(docs.where("doc_id % 3 = 0"), docs.where("doc_id % 3 > 0")).toPandas()
+    # Insult weights alone cannot do better than one half here.
+    assert ((scored["score"] >= 0.5) == (scored["toxic"] == 1)).mean() > 0.95
+    labels = docs.select("doc_id", "toxic")
+    kept = toxicity.drop_toxic(docs.select("doc_id", "text", F.lit("own").alias("score")), labels)
+    assert kept.columns == ["doc_id", "text", "score"] and kept.where("score = 'own' and doc_id % 2 = 0").count() > 560

@@ -1,10 +1,10 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
 Every word gets a class: insult, threat, target (who is spoken to or of), negation, reporting
-verb or other. Small transducers read a clause word by word; each multiplies the weight of the
-harm that is said: more when aimed at somebody, less when negated or reported. They are
-composed into one machine, which adds up a clause's score. A document's score is a calibrated
-function of its clauses' scores.
+verb or other. Small transducers read a clause word by word; one weighs insults, one threats, and
+others tell whether the harm is aimed at somebody, negated or reported. They are composed into one
+machine, which adds up a clause's harm by context. What each context makes of harm is learned from
+the labels. A document's score is a calibrated function of its clauses' scores.
 
 Insults are learned as word beginnings with their weights, so inflected forms count too, from
 a bounded sample of labelled documents; the lists below are where it starts.
@@ -48,6 +48,14 @@ SAMPLE_TOXIC, SAMPLE_OTHER = 2500, 5000
 #: At most about so many labels are looked at, evenly over all of them.
 MOST_LABELS = 25_000
 
+#: Contexts of harm, one bit each, and by how much each multiplies it where labels tell nothing else.
+AIMED, DENIED, REPORTED = 1, 2, 4
+FACTORS = np.array([1.5, 0.6, 0.6])
+
+#: Factors tried for a context, and how firmly they are held near FACTORS.
+TRIED = 2.0 ** np.arange(-7, 4)
+FIRMNESS = 0.5
+
 #: Starting point of the calibration: constant, sum, highest clause, share of the text.
 PRIOR = np.array([-4.0, 1.0, 1.0, 1.0])
 
@@ -56,16 +64,16 @@ _CLAUSE_ENDS[[ord(c) for c in ".!?;:\n"]] = 1
 
 
 class Transducer(NamedTuple):
-    """Tables by state and word class: next state, factor on what later parts say, own weight."""
+    """Tables by state and word class: next state, contexts of what is said, own weight."""
 
     following: np.ndarray
-    factor: np.ndarray
+    context: np.ndarray
     weight: np.ndarray
 
 
-def _transducer(states: int, following: Callable[[int, int], int], factor=lambda s, c: 1.0, weight=lambda s, c: 0.0) -> Transducer:
+def _transducer(states: int, following: Callable[[int, int], int], context=lambda s, c: 0, weight=lambda s, c: 0.0) -> Transducer:
     classes = range(6)
-    return Transducer(*(np.array([[f(s, c) for c in classes] for s in range(states)]) for f in (following, factor, weight)))
+    return Transducer(*(np.array([[f(s, c) for c in classes] for s in range(states)]) for f in (following, context, weight)))
 
 
 def within(words_: int, opener: int) -> Callable[[int, int], int]:
@@ -74,27 +82,33 @@ def within(words_: int, opener: int) -> Callable[[int, int], int]:
 
 
 def compose(a: Transducer, b: Transducer) -> Transducer:
-    """Both read the same words; factors multiply and scale the weights of either."""
+    """Both read the same words; the contexts of either hold for the weights of both."""
     pairs = list(product(range(len(a.following)), range(len(b.following))))
     x, y = np.array(pairs).T
-    return Transducer(a.following[x] * len(b.following) + b.following[y], a.factor[x] * b.factor[y],
+    return Transducer(a.following[x] * len(b.following) + b.following[y], a.context[x] | b.context[y],
                       a.weight[x] + b.weight[y])
 
 
 def clause_machine() -> Transducer:
     """The composition of all parts. Insults weigh 1 here, times the word's own weight."""
-    harm = (INSULT, THREAT, TARGET)  # a threat is complete once its target is named
     insult = _transducer(1, lambda s, c: 0, weight=lambda s, c: float(c == INSULT))
+    # A threat is complete once its target is named.
     threat = _transducer(4, within(3, THREAT), weight=lambda s, c: LISTED * (c == TARGET and s > 0))
-    aimed = _transducer(5, within(4, TARGET), factor=lambda s, c: 1.5 if s and c == INSULT else 1.0)
-    denied = _transducer(4, within(3, NEGATION), factor=lambda s, c: 0.6 if s and c in harm else 1.0)
-    quoted = _transducer(2, lambda s, c: int(s or c == REPORT), factor=lambda s, c: 0.6 if s and c in harm else 1.0)
+    aimed = _transducer(5, within(4, TARGET), context=lambda s, c: AIMED * (s > 0 and c == INSULT))
+    denied = _transducer(4, within(3, NEGATION), context=lambda s, c: DENIED * (s > 0))
+    reported = _transducer(2, lambda s, c: int(s or c == REPORT), context=lambda s, c: REPORTED * (s > 0))
     machine = insult
-    for part in (threat, aimed, denied, quoted):
+    for part in (threat, aimed, denied, reported):
         machine = compose(machine, part)
     return machine
 
 
+def worth(factors: np.ndarray) -> np.ndarray:
+    """What harm is multiplied by in each combination of contexts."""
+    held = np.arange(1 << len(factors))[:, None] >> np.arange(len(factors)) & 1
+    return np.prod(factors ** held, axis=1)
+
+
 class Lexicon(NamedTuple):
     keys: np.ndarray      # sorted hashes of word beginnings and whole words
     weights: np.ndarray
@@ -158,12 +172,20 @@ def learn_lexicon(rows: DataFrame) -> Lexicon:
     return _lexicon(np.concatenate([keys, extra]), np.concatenate([told["weight"].to_numpy(float), np.full(len(extra), LISTED)]))
 
 
-def clause_features(lexicon: Lexicon):
-    """Adds what calibration uses of every text: sum, highest clause and share of the text."""
+class Harm(NamedTuple):
+    """Harmful clauses of some texts."""
+
+    text: np.ndarray       # of each clause
+    by_context: np.ndarray  # (clauses, combinations of contexts)
+    n_words: np.ndarray    # of each text
+
+
+def clause_harm(lexicon: Lexicon) -> Callable[[pa.Array], Iterator[tuple[int, Harm]]]:
+    """Finds (first row, harm) of slices of a text column."""
     machine = clause_machine()
     listed = [(kind, _hashes_of(text)) for kind, text in WORDS.items() if kind != INSULT]
     classes = _lexicon(np.concatenate([h for _, h in listed]), np.concatenate([np.full(len(h), k) for k, h in listed]))
-    following, factor, weight = (x.tolist() for x in machine)
+    following, context, weight = (x.tolist() for x in machine)
 
     def lookup(table: Lexicon, which: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         maybe = np.flatnonzero(may_hold(table.marks, hashes))
@@ -171,48 +193,89 @@ def clause_features(lexicon: Lexicon):
         sure = table.keys[at] == hashes[maybe]
         return which[maybe[sure]], table.weights[at[sure]]
 
-    def score(kinds: np.ndarray, insults: np.ndarray) -> float:
-        state, total = 0, 0.0
+    def read(kinds: np.ndarray, insults: np.ndarray) -> list[float]:
+        state, totals = 0, [0.0] * (1 << len(FACTORS))
         for kind, insult in zip(kinds.tolist(), insults.tolist(), strict=True):
             own = weight[state][kind]
             if own:
-                total += own * factor[state][kind] * (insult if kind == INSULT else 1.0)
+                totals[context[state][kind]] += own * (insult if kind == INSULT else 1.0)
             state = following[state][kind]
-        return total
+        return totals
+
+    def run(texts: pa.Array) -> Iterator[tuple[int, Harm]]:
+        for row, data, offsets in text_slices(texts):
+            found = words(row, data, offsets, data_kind())
+            insult = np.zeros(len(found.value))
+            for which, hashes in _beginnings(found):
+                which, weights = lookup(lexicon, which, hashes)
+                np.maximum.at(insult, which, weights)
+            kind = np.zeros(len(insult), dtype=np.int64)
+            which, known = lookup(classes, np.arange(len(insult)), found.value)
+            kind[which] = known
+            kind[insult > 0] = INSULT
+            ends = np.concatenate([[0], np.cumsum(_CLAUSE_ENDS[data])])
+            clause = ends[found.start] + found.text
+            first = np.flatnonzero(np.concatenate([[True], clause[1:] != clause[:-1]])) if len(clause) else np.zeros(0, np.int64)
+            last = np.append(first[1:], len(clause))
+            harmful = np.unique(np.searchsorted(first, np.flatnonzero((kind == INSULT) | (kind == THREAT)), side="right") - 1)
+            totals = [read(kind[a:b], insult[a:b]) for a, b in zip(first[harmful], last[harmful], strict=True)]
+            yield row, Harm(found.text[first[harmful]], np.array(totals).reshape(-1, 1 << len(FACTORS)), np.diff(found.bounds))
+    return run
+
+
+def text_features(harm: Harm, factors: np.ndarray) -> np.ndarray:
+    """What calibration uses of every text: sum, highest clause and share of the text."""
+    out = np.zeros((3, len(harm.n_words)))
+    scores = harm.by_context @ worth(factors)
+    np.add.at(out[0], harm.text, scores)
+    np.maximum.at(out[1], harm.text, scores)
+    out[2] = 100 * out[0] / (harm.n_words + 20)
+    return np.log1p(out).T
+
+
+def _sample_harm(lexicon: Lexicon):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = clause_harm(lexicon)
+        for batch in batches:
+            for row, harm in find(batch.column(0)):
+                ends = np.searchsorted(harm.text, np.arange(len(harm.n_words) + 1)) * harm.by_context.shape[1]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(1).slice(row, len(harm.n_words)), pa.array(harm.n_words),
+                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(harm.by_context.ravel()))], ["toxic", "n_words", "harm"])
+    return run
+
 
+def _scores(lexicon: Lexicon, factors: np.ndarray, weights: np.ndarray):
+    """Adds the score of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = clause_harm(lexicon)
         for batch in batches:
-            out = np.zeros((3, batch.num_rows))
-            for row, data, offsets in text_slices(batch.column("text")):
-                found = words(row, data, offsets, data_kind())
-                insult = np.zeros(len(found.value))
-                for which, hashes in _beginnings(found):
-                    which, weights = lookup(lexicon, which, hashes)
-                    np.maximum.at(insult, which, weights)
-                kind = np.zeros(len(insult), dtype=np.int64)
-                which, known = lookup(classes, np.arange(len(insult)), found.value)
-                kind[which] = known
-                kind[insult > 0] = INSULT
-                ends = np.concatenate([[0], np.cumsum(_CLAUSE_ENDS[data])])
-                clause = ends[found.start] + found.text
-                first = np.flatnonzero(np.concatenate([[True], clause[1:] != clause[:-1]])) if len(clause) else np.zeros(0, np.int64)
-                last = np.append(first[1:], len(clause))
-                harmful = np.unique(np.searchsorted(first, np.flatnonzero((kind == INSULT) | (kind == THREAT)), side="right") - 1)
-                scores = np.array([score(kind[a:b], insult[a:b]) for a, b in zip(first[harmful], last[harmful], strict=True)])
-                text = row + found.text[first[harmful]]
-                np.add.at(out[0], text, scores)
-                np.maximum.at(out[1], text, scores)
-                n_words = np.diff(found.bounds)
-                out[2, row:row + len(n_words)] = 100 * out[0, row:row + len(n_words)] / (n_words + 20)
-            for name, values in zip(("harm", "worst", "share"), np.log1p(out), strict=True):
-                batch = batch.append_column(name, pa.array(values))
-            yield batch
+            lines = [weights[0] + text_features(harm, factors) @ weights[1:] for _, harm in find(batch.column("text"))]
+            yield batch.append_column("score", pa.array(1 / (1 + np.exp(-np.concatenate([np.zeros(0), *lines])))))
     return run
 
 
-def _with_features(df: DataFrame, lexicon: Lexicon) -> DataFrame:
-    kinds = ", ".join(f"`{c}` {t}" for c, t in df.dtypes)
-    return df.mapInArrow(clause_features(lexicon), f"{kinds}, harm double, worst double, share double")
+def learn_factors(harm: Harm, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each context makes of harm, and the calibration: those that make the labels likeliest."""
+    def tried(factors: np.ndarray) -> tuple[float, np.ndarray]:
+        x = text_features(harm, factors)
+        weights = calibrate(x, toxic)
+        line = weights[0] + x @ weights[1:]
+        near = FIRMNESS * (np.log(factors / FACTORS) ** 2).sum() + 0.25 * ((weights - PRIOR) ** 2).sum()
+        return (np.logaddexp(0, line) - toxic * line).sum() + near, weights
+
+    factors = FACTORS
+    least, weights = tried(factors)
+    better = True
+    while better:  # each turn lowers the sum, and there are finitely many factors to try
+        better = False
+        for k in range(len(FACTORS)):
+            for value in TRIED:
+                other = np.where(np.arange(len(FACTORS)) == k, value, factors)
+                loss, found = tried(other)
+                if loss < least - 1e-6:
+                    factors, least, weights, better = other, loss, found, True
+    return factors, weights
 
 
 def calibrate(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -235,10 +298,12 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     ``docs`` has a text, and ``labelled`` text and toxic (0 or 1; other rows are left out). At
     most SAMPLE_TOXIC and SAMPLE_OTHER labelled rows are used, three fifths of them to learn
-    words and the rest to calibrate; without any, the listed words alone decide. Null and empty
-    texts get the score of a text without harm. ``docs`` must not have a column named score,
-    harm, worst or share.
+    words (the MOST_BEGINNINGS most telling word beginnings) and the rest to learn contexts and
+    calibrate; without any, the listed words alone decide. Null and empty texts get the score of
+    a text without harm. ``docs`` must not have a column named score.
     """
+    if "score" in docs.columns:
+        raise ValueError("the documents already have a column named score")
     rows = labelled.where("toxic in (0, 1) and text is not null").select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("order"))
     n = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     part = F.pmod("order", F.lit(1 << 20))
@@ -246,13 +311,16 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     sample = rows.where(limits[0] | limits[1])
     half = F.pmod(F.shiftright("order", 20), F.lit(5))
     lexicon = learn_lexicon(sample.where(half < 3).select("text", "toxic"))
-    tried = _with_features(sample.where(half >= 3).select("text", "toxic"), lexicon).select("harm", "worst", "share", "toxic").toPandas()
+    rest = sample.where(half >= 3).select("text", "toxic")
+    tried = rest.mapInArrow(_sample_harm(lexicon), "toxic int, n_words long, harm array<double>").toPandas()
+    clauses = np.concatenate([np.zeros(0), *tried["harm"]]).reshape(-1, 1 << len(FACTORS))
+    text = np.repeat(np.arange(len(tried)), [len(h) >> len(FACTORS) for h in tried["harm"]])
+    factors, weights = learn_factors(Harm(text, clauses, tried["n_words"].to_numpy()), tried["toxic"].to_numpy(float))
     # Undo the different shares of toxic and other rows in the sample.
     rates = {k: min(1.0, most / max(1, n.get(k, 0))) for k, most in ((1, SAMPLE_TOXIC), (0, SAMPLE_OTHER))}
-    weights = calibrate(tried[["harm", "worst", "share"]].to_numpy(float), tried["toxic"].to_numpy(float))
     weights[0] += np.log(rates[0] / rates[1])
-    line = sum((F.lit(float(w)) * F.col(c) for w, c in zip(weights[1:], ("harm", "worst", "share"), strict=True)), F.lit(float(weights[0])))
-    return _with_features(docs, lexicon).withColumn("score", 1 / (1 + F.exp(-line))).drop("harm", "worst", "share")
+    kinds = ", ".join(f"`{c}` {t}" for c, t in docs.dtypes)
+    return docs.mapInArrow(_scores(lexicon, factors, weights), f"{kinds}, score double")
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -266,8 +334,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that score below 0.5, with all their columns.
+    """The rows of ``docs`` that score below 0.5, with all their columns, one named score included.
 
     ``labels`` has doc_id and toxic for some of them.
     """
-    return score_toxicity(docs, labelled_texts(docs, labels)).where("score < 0.5").drop("score")
+    clash = "score" in docs.columns
+    rows = docs.withColumnRenamed("score", "_own_score") if clash else docs
+    kept = score_toxicity(rows, labelled_texts(docs, labels)).where("score < 0.5").drop("score")
+    return kept.withColumnRenamed("_own_score", "score") if clash else kept
