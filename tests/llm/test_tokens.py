@@ -92,6 +92,19 @@ def test_any_part_of_a_document_can_be_read():
             assert token_grammar.read_tokens(block, doc, start, stop).tolist() == whole[start:stop].tolist()
 
 
+def test_words_encoded_together_get_their_own_ids():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = np.random.default_rng(8)
+    words = ["".join(rng.choice(list("abcTHE'.,01\x00\x1f~<|>"), rng.integers(1, 9))) for _ in range(3000)]
+    words = [" " + w if k % 3 else w for k, w in enumerate(words)] + ["", " ", "\n\t", "é", " ß梦", "<|endoftext|>", "'s", "x" * 900]
+    rng.shuffle(words)
+
+    def encode(texts):
+        return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert tokenizer_files.encode_words(tokenizer, encode)(words) == encode(words)
+    assert tokenizer_files.encode_words(tokenizer, encode)([]) == []
+
+
 def test_no_frequent_pair_is_left():
     rng = np.random.default_rng(6)
     phrases = [rng.integers(0, 50_000, n) for n in (2, 3, 7, 40, 600)]

@@ -49,10 +49,10 @@ def _slots(pairs: np.ndarray) -> np.ndarray:
 
 
 def _frequent(pairs: np.ndarray) -> np.ndarray:
-    """The pairs (negative ones aside) that occur at least LEAST times."""
+    """The pairs that occur at least LEAST times."""
     ordered = np.sort(pairs)
-    first = np.flatnonzero(np.diff(ordered, prepend=-2))
-    return ordered[first[(np.diff(first, append=len(ordered)) >= LEAST) & (ordered[first] >= 0)]]
+    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return ordered[first[np.diff(first, append=len(ordered)) >= LEAST]]
 
 
 def compress(ids: np.ndarray, doc_ids: np.ndarray, sizes: np.ndarray) -> Block:
@@ -62,27 +62,38 @@ def compress(ids: np.ndarray, doc_ids: np.ndarray, sizes: np.ndarray) -> Block:
     last = np.zeros(len(ids), dtype=bool)  # of its document
     last[np.cumsum(sizes)[sizes > 0] - 1] = True
     rules, lengths = [np.zeros((0, 2), np.int64)], np.ones(free, np.int64)
+    at = np.flatnonzero(~last[:-1])
     while True:
-        pair = np.where(last[:-1], -1, (symbols[:-1] << 32) | symbols[1:])
+        pair = (symbols[at] << 32) | symbols[at + 1]
         chosen = _frequent(pair)
         if not len(chosen):
             break
         # Where two pairs share a slot of the table, one waits for the next round.
-        number = np.full(1 << _TABLE_BITS, -1)
+        number = np.full(1 << _TABLE_BITS, -1, np.int32)
         number[_slots(chosen)] = np.arange(len(chosen))
         number = number[_slots(pair)]
-        at = np.flatnonzero(number >= 0)
-        at = at[chosen[number[at]] == pair[at]]
+        hit = np.flatnonzero(number >= 0)
+        at, pair, number = at[hit], pair[hit], number[hit]
+        # Only these pairs, and those with a new symbol, can be frequent in the next round.
+        again = np.zeros(len(symbols) + 1, dtype=bool)
+        again[at] = True
+        same = chosen[number] == pair
+        at, number = at[same], number[same]
         # In a run of overlapping pairs every second one is replaced.
         place = np.arange(len(at))
         begin = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, place, 0))
-        at = at[(place - begin) % 2 == 0]
-        used, rule = np.unique(number[at], return_inverse=True)
-        symbols[at] = len(lengths) + rule
+        even = (place - begin) % 2 == 0
+        at, number = at[even], number[even]
+        used = np.bincount(number, minlength=len(chosen)) > 0
+        symbols[at] = len(lengths) - 1 + np.cumsum(used)[number]
         last[at] = last[at + 1]
+        again[at - 1] = True  # the spare place at the end stands for what is before the first
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
+        # A pair that began in a removed symbol begins in the new one, which is marked.
+        again = again[:-1][keep]
         symbols, last = symbols[keep], last[keep]
+        at = np.flatnonzero(again[:-1] & ~last[:-1])
         parts = np.stack([chosen[used] >> 32, chosen[used] & 0xFFFFFFFF], axis=1)
         rules.append(parts)
         lengths = np.concatenate([lengths, lengths[parts].sum(axis=1)])
