@@ -238,3 +238,11 @@ def test_context_is_learned_where_it_decides(spark):
     labels = docs.select("doc_id", "toxic")
     kept = toxicity.drop_toxic(docs.select("doc_id", "text", F.lit("own").alias("score")), labels)
     assert kept.columns == ["doc_id", "text", "score"] and kept.where("score = 'own' and doc_id % 2 = 0").count() > 560
+
+
+def test_toxicity_without_labels_or_documents(spark):
+    docs = spark.createDataFrame([(1, "you are an idiot, a moron and scum"), (2, None), (3, ""), (4, "a fine day")], "doc_id long, text string")
+    none = spark.createDataFrame([], "text string, toxic int")
+    found = {r["doc_id"]: r["score"] >= 0.5 for r in toxicity.score_toxicity(docs, none).collect()}
+    assert found == {1: True, 2: False, 3: False, 4: False}
+    assert toxicity.score_toxicity(docs.limit(0), none).count() == 0

@@ -314,7 +314,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     rest = sample.where(half >= 3).select("text", "toxic")
     tried = rest.mapInArrow(_sample_harm(lexicon), "toxic int, n_words long, harm array<double>").toPandas()
     clauses = np.concatenate([np.zeros(0), *tried["harm"]]).reshape(-1, 1 << len(FACTORS))
-    text = np.repeat(np.arange(len(tried)), [len(h) >> len(FACTORS) for h in tried["harm"]])
+    text = np.repeat(np.arange(len(tried)), np.array([len(h) >> len(FACTORS) for h in tried["harm"]], dtype=np.int64))
     factors, weights = learn_factors(Harm(text, clauses, tried["n_words"].to_numpy()), tried["toxic"].to_numpy(float))
     # Undo the different shares of toxic and other rows in the sample.
     rates = {k: min(1.0, most / max(1, n.get(k, 0))) for k, most in ((1, SAMPLE_TOXIC), (0, SAMPLE_OTHER))}
