@@ -50,3 +50,26 @@ def test_fitters_accept_no_datasets(spark):
     assert gmm.fit_gmm(empty_w, centers, key).count() == 0
     assert logistic.fit_logistic(empty_l, key).count() == 0
     assert trees.fit_trees(empty_l, key).count() == 0
+
+
+def test_rows_are_packed_by_dataset(spark):
+    # Made-up points of 50 datasets in turn.
+    rows = [(f"d{i % 50}", [float(i), 1.0], float(i % 3)) for i in range(5000)]
+    points = spark.createDataFrame(rows, "name string, x array<double>, w double")
+    packed = partials.packed(points, ["name"])
+    assert packed.count() < 50 + spark.sparkContext.defaultParallelism * 2
+    sums = partials.partial_sums(packed, ["name"], ["s"], lambda k, block: {"s": block["w"] @ block["x"]})
+    expected = {f"d{d}": [sum(w * x[k] for n, x, w in rows if n == f"d{d}") for k in (0, 1)] for d in range(50)}
+    assert {r.name: r.s for r in sums.collect()} == expected
+
+
+def test_rows_get_the_same_cluster_where_centres_are_joined(prepared, monkeypatch):
+    points, centers, _ = prepared
+    key = models.TRAIN_KEY
+
+    def clusters():
+        return {(r.user_id, r.name, tuple(r.x)): r.cluster for r in kmeans.cluster_rows(points, centers, key).collect()}
+
+    sent = clusters()
+    monkeypatch.setattr(partials, "BROADCAST_LIMIT_BYTES", -1)
+    assert sent == clusters()
