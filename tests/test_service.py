@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from trainyard.plans import service
 from trainyard.schemas import DATASET_LINES, DELETE_REQUESTS, MODEL_RUNS, SUBMISSIONS, TASK_RUNS
@@ -158,3 +159,15 @@ def test_service_cycle_leaves_nothing_waiting(spark, root):
         spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{work}/a/{name}.parquet")
     again = service.run_service_cycle(spark, f"{work}/a", out=f"{work}/b").collect()
     assert {(r.kind, r.run_id): r.status for r in again} == runs
+
+
+def test_tasks_with_the_same_dataset_and_model_are_scored_once(spark, root, monkeypatch, tmp_path):
+    lines, runs, tasks = (service.read_table(spark, root, name) for name in ("dataset_lines", "model_runs", "task_runs"))
+    twice = tasks.unionByName(tasks.withColumn("task_id", F.col("task_id") + 1000))
+    trained, saved = service.train_runs(runs.where("status = 1"), lines, f"{tmp_path}/models")
+    scored, score_with = [], service.score_with
+    monkeypatch.setattr(service, "score_with", lambda *given: scored.append(score_with(*given)) or scored[-1])
+    service.score_tasks(twice, runs, trained, saved, lines, f"{tmp_path}/results", f"{tmp_path}/run", T0)
+    assert scored[0].count() == 4 + 2
+    results = service.read_task_results(spark, f"{tmp_path}/results", schema=service.SCORED_RESULT_SCHEMA)
+    assert {r.task_id: r["count"] for r in results.groupBy("task_id").count().collect()} == {100: 4, 101: 2, 1100: 4, 1101: 2}
