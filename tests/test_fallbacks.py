@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from trainyard.operators import gmm, kmeans, logistic, partials, trees
+from trainyard.operators import cluster_count, gmm, kmeans, logistic, partials, trees
 from trainyard.plans import models
 
 
@@ -73,3 +73,34 @@ def test_rows_get_the_same_cluster_where_centres_are_joined(prepared, monkeypatc
     sent = clusters()
     monkeypatch.setattr(partials, "BROADCAST_LIMIT_BYTES", -1)
     assert sent == clusters()
+
+
+def test_a_dataset_is_fitted_alike_by_one_task_and_by_many(prepared, monkeypatch):
+    points, centers, lpoints = prepared
+    key = models.TRAIN_KEY
+    jobs = [(lambda: kmeans.fit_two_means(points, key), ["c0", "c1"], 1e-9),
+            (lambda: kmeans.fit_two_means(points, key, max_iter=10, init="random"), ["c0", "c1", "iterations"], 1e-9),
+            (lambda: logistic.fit_logistic(lpoints, key), ["beta"], 1e-6),
+            (lambda: trees.fit_trees(lpoints, key), ["vote"], 0),
+            (lambda: gmm.fit_gmm(points, centers, key), ["params"], 1e-2),
+            (lambda: cluster_count.fit_cluster_counts(points, key).where("chosen and cluster = 0"), ["k", "center", "silhouette"], 1e-6)]
+    alone = [_by_key(fit(), cols) for fit, cols, _ in jobs]
+    monkeypatch.setattr(partials, "HELD_NUMBERS", -1)
+    for (fit, cols, slack), expected in zip(jobs, alone, strict=True):
+        found = _by_key(fit(), cols)
+        assert found.keys() == expected.keys()
+        for k in found:
+            for a, b in zip(found[k], expected[k], strict=True):
+                assert np.allclose(a, b, rtol=slack, atol=slack * np.max(np.abs(b))), (cols, k)
+
+
+def test_small_datasets_need_no_job_for_each_step(spark):
+    # Made-up numbers without groups: k-means takes many steps to come to rest.
+    x = np.random.default_rng(5).random((3000, 3))
+    points = spark.createDataFrame([("d", row.tolist(), 1.0) for row in x], "name string, x array<double>, w double")
+    spark.sparkContext.setJobGroup("few-jobs", "k-means of one small dataset")
+    steps = kmeans.fit_two_means(points, ["name"]).first().iterations
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("few-jobs")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert steps >= 15
+    assert len(jobs) < 15
