@@ -57,6 +57,27 @@ def test_quarantine_each_line_once(spark, odd):
     assert good.count() == parse_lines(lines).where("ok").count()
 
 
+def test_parsed_batch_is_read_in_small_pieces(spark):
+    """One landed file is one task's to parse, but not one task's to pass on."""
+    work = tempfile.mkdtemp(prefix="stream-pieces-")
+    land, out, ckpt = (os.path.join(work, d) for d in ("land", "out", "ckpt"))
+    value = F.concat_ws(" ", F.lit("1"), *[F.rand(k) for k in range(4)])
+    lines = spark.range(40000).select(F.lit(0).alias("chunk"), F.col("id").alias("line_no"), F.lit("n").alias("name"),
+                                      F.lit("train").alias("split"), F.lit("u").alias("user_id"), value.alias("value"))
+    _land(lines, land, 0)
+    limits = {"parquet.block.size": "300000", "spark.sql.files.maxPartitionBytes": "300000", "spark.sql.files.openCostInBytes": "0"}
+    for name, limit in limits.items():
+        spark.conf.set(name, limit)
+    try:
+        _, good = jobs.run_quarantine(spark, land + "/*", out, ckpt)
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
+    rows = spark.read.parquet(good).groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in rows) == 40000
+    assert len(rows) > 3
+
+
 def test_outcome_merge_any_batching(spark, sf0001):
     models, tasks = read_table(spark, sf0001, "model_runs"), read_table(spark, sf0001, "task_runs")
     reports = read_table(spark, sf0001, "run_outcomes")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trainyard.operators import history
 from trainyard.operators.parse import parse_lines
 from trainyard.schemas import DATASET_KEY, POSITION_COLUMNS, TABLES
+from trainyard.session import materialize
 from trainyard.sources import run_tables
 
 
@@ -79,18 +80,20 @@ def run_quarantine(spark: SparkSession, source: str, out: str, checkpoint: str,
 
     Blank lines go to neither.  Each batch is parsed once and written to both
     outputs under its batch id, so a replayed batch replaces its own files.
+    Parsed lines are stored in between: tasks then read splits of files, whose
+    size has a limit, where a cached partition is as large as what landed.
     """
     parsed = parse_lines(read_stream(spark, source, "dataset_lines", max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        raw = F.when(~F.col("ok"), F.col("value")).alias("value")
+        batch = materialize(batch.select(*POSITION_COLUMNS, raw, "label", "x", "width", "ok", "error"), "parsed-batch")
         (batch.where(~F.col("ok"))
          .select(*POSITION_COLUMNS, "value", F.col("error").alias("reason"))
          .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}"))
         (batch.where(F.col("ok"))
          .select(*POSITION_COLUMNS, "label", "x", "width")
          .write.mode("overwrite").parquet(f"{out}/parsed/batch={batch_id}"))
-        batch.unpersist()
 
     run_available(parsed.writeStream.foreachBatch(write), checkpoint, "quarantine")
     return f"{out}/quarantine", f"{out}/parsed"
