@@ -121,7 +121,7 @@ def run_scoring(spark: SparkSession, source: str, centers: DataFrame, out: str,
         "cluster", F.when(fits, assign("x", c0, c1)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = materialize(batch.select(*POSITION_COLUMNS, "cluster", "error"), "scored-batch")
         (batch.where(F.col("cluster").isNotNull())
          .select(*POSITION_COLUMNS, F.col("cluster").cast("int"))
          .write.mode("overwrite").parquet(f"{out}/scored/batch={batch_id}"))
@@ -129,7 +129,6 @@ def run_scoring(spark: SparkSession, source: str, centers: DataFrame, out: str,
          .select(*POSITION_COLUMNS,
                  F.coalesce(F.col("error"), F.lit("width differs from the model")).alias("reason"))
          .write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}"))
-        batch.unpersist()
 
     run_available(scored.writeStream.foreachBatch(write), checkpoint, "scoring")
     return f"{out}/scored", f"{out}/rejected"
