@@ -155,7 +155,7 @@ def frequent_lines(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
 def feature_quartiles(parsed: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 25th, 50th and 75th percentiles of every feature of clean datasets."""
     clean = clean_datasets(parsed)
-    rows = parsed.join(clean.select(*DATASET_KEY), list(DATASET_KEY), "left_semi")
+    rows = parsed.join(F.broadcast(clean.select(*DATASET_KEY)), list(DATASET_KEY), "left_semi")
     exploded = rows.select(*DATASET_KEY, F.posexplode("x").alias("_pos", "v"))
     return (exploded.groupBy(*DATASET_KEY, (F.col("_pos") + 1).cast("int").alias("f"))
             .agg(F.count(F.lit(1)).alias("n_rows"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trainyard.operators import kmeans
 from trainyard.operators.history import run_states
+from trainyard.operators.partials import rows_of
 from trainyard.plans.models import TRAIN_KEY
 from trainyard.schemas import POSITION_COLUMNS
 from trainyard.session import materialize, new_work_dir
@@ -78,7 +79,7 @@ def largest_clean_training_model(lines: DataFrame, batch: int = 8) -> DataFrame
         candidates = materialize(ranked.offset(offset).limit(batch), "model-candidates")
         if candidates.isEmpty():
             return None
-        parsed = parsed_training_rows(lines.join(candidates.select(*TRAIN_KEY), TRAIN_KEY, "left_semi"))
+        parsed = parsed_training_rows(rows_of(lines, candidates, TRAIN_KEY))
         best = (training_datasets(parsed).where("clusterable").join(candidates, TRAIN_KEY)
                 .orderBy(F.desc("_lines"), "user_id", "name").first())
         if best is not None:
