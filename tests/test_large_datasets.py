@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from trainyard.operators import kmeans, partials
+from trainyard.operators import kmeans, partials, training
 from trainyard.plans import models
 
 
@@ -40,6 +40,12 @@ def test_training_rows_of_one_dataset_are_spread(spark, large_tables):
     assert tasks_with_rows(models.labelled_training_rows(lines)[0]) > 1
 
 
+def test_rows_of_one_model_are_spread(spark, large_tables):
+    wanted = spark.createDataFrame([(1, "7", "train", "a.txt")], "model_id bigint, user_id string, split string, name string")
+    rows = training.dataset_rows(wanted, one_dataset(spark), ["model_id"])
+    assert rows.count() == 2000 and tasks_with_rows(rows) > 1
+
+
 @pytest.mark.parametrize("limit", [partials.BROADCAST_LIMIT_BYTES, 0])
 def test_parameters_meet_their_rows(spark, large_tables, monkeypatch, limit):
     monkeypatch.setattr(partials, "BROADCAST_LIMIT_BYTES", limit)
